@@ -16,30 +16,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.functions.text import ident
+
 # The standard geohash base-32 alphabet (digits and letters without a, i, l, o).
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
 
-def _quantise(value: Column, low: float, span: float, bits: int) -> Column:
+def _bits(precision: int) -> tuple[int, int]:
+    total = 5 * precision
+    return (total + 1) // 2, total // 2
+
+
+def quantise_sql(expr: str, low: float, span: float, bits: int) -> str:
+    """SQL text: the cell index of ``expr`` among ``2^bits`` steps over [low, low+span]."""
     steps = 1 << bits
-    cell = F.floor((value - F.lit(low)) / F.lit(span) * F.lit(float(steps))).cast("long")
-    return F.least(F.greatest(cell, F.lit(0)), F.lit(steps - 1))
+    return (f"least(greatest(CAST(floor((({expr}) - ({low!r}D)) / {span!r}D * {float(steps)!r}D)"
+            f" AS BIGINT), 0L), {steps - 1}L)")
 
 
-def _digits(x: Column, y: Column, precision: int) -> Column:
-    total = 5 * precision
-    lon_bits = (total + 1) // 2
-    lat_bits = total // 2
+def digits_sql(x: str, y: str, precision: int) -> str:
+    """SQL text: the geohash digits of the quantised coordinates ``x`` and ``y``."""
+    lon_bits, lat_bits = _bits(precision)
     chars = []
     for k in range(precision):
-        index = None
+        bits = []
         for j in range(5):
             s = 5 * k + j
             source, width = (x, lon_bits) if s % 2 == 0 else (y, lat_bits)
-            bit = F.shiftleft(F.shiftright(source, width - 1 - s // 2).bitwiseAND(1), 4 - j)
-            index = bit if index is None else index.bitwiseOR(bit)
-        chars.append(F.substring(F.lit(GEOHASH_ALPHABET), index.cast("int") + 1, 1))
-    return F.concat(*chars)
+            bits.append(f"shiftleft(shiftright({source}, {width - 1 - s // 2}) & 1L, {4 - j})")
+        chars.append(f"substring('{GEOHASH_ALPHABET}', CAST(({' | '.join(bits)}) AS INT) + 1, 1)")
+    return "concat(" + ", ".join(chars) + ")"
 
 
 def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "geohash",
@@ -49,26 +55,50 @@ def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "geohash",
     ``out`` is NULL when either coordinate is NULL, or where the optional
     condition ``keep`` does not hold.
     """
-    total = 5 * precision
+    lon_bits, lat_bits = _bits(precision)
     x, y = "__geohash_x", "__geohash_y"
     valid = F.col(lon).isNotNull() & F.col(lat).isNotNull()
     if keep is not None:
         valid = valid & F.coalesce(keep, F.lit(False))
-    staged = (df.withColumn(x, F.when(valid, _quantise(F.col(lon), -180.0, 360.0, (total + 1) // 2)))
-              .withColumn(y, F.when(valid, _quantise(F.col(lat), -90.0, 180.0, total // 2))))
-    return staged.withColumn(out, F.when(F.col(x).isNotNull(),
-                                         _digits(F.col(x), F.col(y), precision))).drop(x, y)
+    staged = df.select(
+        "*",
+        F.when(valid, F.expr(quantise_sql(ident(lon), -180.0, 360.0, lon_bits))).alias(x),
+        F.when(valid, F.expr(quantise_sql(ident(lat), -90.0, 180.0, lat_bits))).alias(y),
+    )
+    digits = F.expr(f"CASE WHEN {x} IS NOT NULL THEN {digits_sql(x, y, precision)} END")
+    return staged.select(*[c for c in df.columns], digits.alias(out))
+
+
+def _digits_column(x: Column, y: Column, precision: int) -> Column:
+    lon_bits, lat_bits = _bits(precision)
+    chars = []
+    for k in range(precision):
+        index = None
+        for j in range(5):
+            s = 5 * k + j
+            source, width = (x, lon_bits) if s % 2 == 0 else (y, lat_bits)
+            bit = F.shiftleft(F.shiftright(source, width - 1 - s // 2).bitwiseAND(1), 4 - j)
+            index = bit if index is None else index.bitwiseOR(bit)
+        chars.append(F.substring(F.lit(GEOHASH_ALPHABET), index.cast("int") + 1, 1))
+    return F.concat(*chars)
 
 
 def geohash(lon: Column | str, lat: Column | str, precision: int = 6) -> Column:
-    """Geohash of (lon, lat) as one expression, for literal or small inputs.
+    """Geohash of (lon, lat) as one Column expression.
 
-    Prefer :func:`with_geohash` on tables: it projects the quantised
-    coordinates once instead of repeating them in every digit.
+    The quantised point is bound once through a lambda variable, so the
+    quantisation is not repeated per digit.  Prefer :func:`with_geohash` on
+    tables, which stays inside whole-stage code generation.
     """
     lon_c = F.col(lon) if isinstance(lon, str) else lon
     lat_c = F.col(lat) if isinstance(lat, str) else lat
-    total = 5 * precision
-    x = _quantise(lon_c, -180.0, 360.0, (total + 1) // 2)
-    y = _quantise(lat_c, -90.0, 180.0, total // 2)
-    return F.when(lon_c.isNotNull() & lat_c.isNotNull(), _digits(x, y, precision))
+    lon_bits, lat_bits = _bits(precision)
+
+    def quantise(value: Column, low: float, span: float, bits: int) -> Column:
+        cell = F.floor((value - F.lit(low)) / F.lit(span) * F.lit(float(1 << bits))).cast("long")
+        return F.least(F.greatest(cell, F.lit(0)), F.lit((1 << bits) - 1))
+
+    point = F.struct(quantise(lon_c, -180.0, 360.0, lon_bits).alias("x"),
+                     quantise(lat_c, -90.0, 180.0, lat_bits).alias("y"))
+    text = F.transform(F.array(point), lambda p: _digits_column(p["x"], p["y"], precision))
+    return F.when(lon_c.isNotNull() & lat_c.isNotNull(), text.getItem(0))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adlens.functions.text import ident
+
 INT_PATTERN = r"\A[+-]?[0-9]+\z"
 DOUBLE_PATTERN = (
     r"\A[\x00-\x20]*[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?)"
@@ -22,30 +24,50 @@ DOUBLE_PATTERN = (
 _DOUBLE_TRIM = r"\A[\x00-\x20]+|[fFdD]?[\x00-\x20]*\z"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def valid_int_sql(expr: str) -> str:
+    return f"coalesce(({expr}) rlike r'{INT_PATTERN}' AND try_cast({expr} AS INT) IS NOT NULL, false)"
+
+
+def jvm_int_sql(expr: str) -> str:
+    return f"coalesce(CASE WHEN ({expr}) rlike r'{INT_PATTERN}' THEN try_cast({expr} AS INT) END, 0)"
+
+
+def valid_double_sql(expr: str) -> str:
+    return f"coalesce(({expr}) rlike r'{DOUBLE_PATTERN}', false)"
+
+
+def jvm_double_sql(expr: str) -> str:
+    core = f"regexp_replace({expr}, r'{_DOUBLE_TRIM}', '')"
+    value = f"CASE WHEN endswith({core}, 'NaN') THEN double('NaN') ELSE try_cast({core} AS DOUBLE) END"
+    return f"coalesce(CASE WHEN ({expr}) rlike r'{DOUBLE_PATTERN}' THEN {value} END, 0.0D)"
+
 
 
 def valid_int(c: Column | str) -> Column:
     """True when the text is a 32-bit integer; never NULL."""
-    col = _col(c)
-    return F.coalesce(col.rlike(INT_PATTERN) & col.try_cast("int").isNotNull(), F.lit(False))
+    if isinstance(c, str):
+        return F.expr(valid_int_sql(ident(c)))
+    return F.coalesce(c.rlike(INT_PATTERN) & c.try_cast("int").isNotNull(), F.lit(False))
 
 
 def jvm_int(c: Column | str) -> Column:
     """The text as an int, or 0 when it is not a valid 32-bit integer."""
-    col = _col(c)
-    return F.coalesce(F.when(col.rlike(INT_PATTERN), col.try_cast("int")), F.lit(0))
+    if isinstance(c, str):
+        return F.expr(jvm_int_sql(ident(c)))
+    return F.coalesce(F.when(c.rlike(INT_PATTERN), c.try_cast("int")), F.lit(0))
 
 
 def valid_double(c: Column | str) -> Column:
     """True when the text is a decimal number under the JVM's rules; never NULL."""
-    return F.coalesce(_col(c).rlike(DOUBLE_PATTERN), F.lit(False))
+    if isinstance(c, str):
+        return F.expr(valid_double_sql(ident(c)))
+    return F.coalesce(c.rlike(DOUBLE_PATTERN), F.lit(False))
 
 
 def jvm_double(c: Column | str) -> Column:
     """The text as a double, or 0.0 when it is not a valid decimal number."""
-    col = _col(c)
-    core = F.regexp_replace(col, _DOUBLE_TRIM, "")
+    if isinstance(c, str):
+        return F.expr(jvm_double_sql(ident(c)))
+    core = F.regexp_replace(c, _DOUBLE_TRIM, "")
     value = F.when(core.endswith("NaN"), F.lit(float("nan"))).otherwise(core.try_cast("double"))
-    return F.coalesce(F.when(col.rlike(DOUBLE_PATTERN), value), F.lit(0.0))
+    return F.coalesce(F.when(c.rlike(DOUBLE_PATTERN), value), F.lit(0.0))

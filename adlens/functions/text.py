@@ -1,4 +1,9 @@
-"""Text predicates and splitting."""
+"""Text predicates, splitting and SQL text helpers.
+
+Expressions that repeat over many columns are written as SQL text and turned
+into one Column with ``F.expr``: the same Catalyst expression as composing
+Column objects, but built with a single call instead of one per node.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +15,22 @@ from pyspark.sql import functions as F
 # A character that is not white space in the JVM's sense: ASCII white space,
 # U+001C..U+001F, Unicode space separators except the no-break spaces, and the
 # line and paragraph separators all count as white space.
-_NON_WHITESPACE = r"\P{javaWhitespace}"
+NON_WHITESPACE = r"\P{javaWhitespace}"
+
+
+def ident(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: str) -> str:
+    """A string quoted as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def not_blank_sql(expr: str) -> str:
+    """SQL text: true when ``expr`` holds a non-white-space character; never NULL."""
+    return f"coalesce(({expr}) rlike r'{NON_WHITESPACE}', false)"
 
 
 def not_blank(c: Column | str) -> Column:
@@ -19,8 +39,9 @@ def not_blank(c: Column | str) -> Column:
     NULL, the empty string and strings of only white space (tab and the
     ideographic space included) are blank.  Never returns NULL.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(col.rlike(_NON_WHITESPACE), F.lit(False))
+    if isinstance(c, str):
+        return F.expr(not_blank_sql(ident(c)))
+    return F.coalesce(c.rlike(NON_WHITESPACE), F.lit(False))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -31,3 +52,7 @@ def split_literal(c: Column | str, sep: str) -> Column:
     """Split at every occurrence of the literal ``sep``, keeping empty pieces."""
     col = F.col(c) if isinstance(c, str) else c
     return F.split(col, re.escape(sep), -1)
+
+
+def split_literal_sql(expr: str, sep: str) -> str:
+    return f"split({expr}, {literal(re.escape(sep))}, -1)"

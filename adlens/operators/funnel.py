@@ -28,53 +28,55 @@ MEASURE_INPUTS = [
 ]
 
 
+_BILLED = "iseffective = 1 AND isbilling = 1"
+
+# Per-event contributions under the standard rules, as SQL text; a CASE
+# without ELSE gives NULL (no contribution), and a NULL test is false.
+STANDARD_RULES = [
+    ("raw_requests", "CASE WHEN requestmode = 1 AND processnode >= 1 THEN 1 END"),
+    ("effective_requests", "CASE WHEN requestmode = 1 AND processnode >= 2 THEN 1 END"),
+    ("ad_requests", "CASE WHEN requestmode = 1 AND processnode = 3 THEN 1 END"),
+    ("bids", f"CASE WHEN {_BILLED} AND isbid = 1 THEN 1 END"),
+    ("wins", f"CASE WHEN {_BILLED} AND iswin = 1 AND adorderid <> 0 THEN 1 END"),
+    ("impressions", "CASE WHEN requestmode = 2 AND iseffective = 1 THEN 1 END"),
+    ("clicks", "CASE WHEN requestmode = 3 AND iseffective = 1 THEN 1 END"),
+    ("ad_cost", f"CASE WHEN {_BILLED} AND iswin = 1 THEN winprice / 1000.0D END"),
+    ("ad_payment", f"CASE WHEN {_BILLED} AND iswin = 1 THEN adpayment / 1000.0D END"),
+]
+
+
+def _z(name: str) -> str:
+    return f"coalesce({name}, 0)"
+
+
+_X_BILLED = f"{_z('iseffective')} = 1 AND {_z('isbilling')} = 1"
+_X_BID = f"({_X_BILLED} AND {_z('isbid')} = 1)"
+_X_WIN = f"(NOT {_X_BID} AND {_X_BILLED} AND {_z('iswin')} = 1 AND {_z('adorderid')} <> 0)"
+_MODE, _NODE, _EFF = _z("requestmode"), _z("processnode"), _z("iseffective")
+
+# Per-event contributions under the exclusive rules (NULL inputs read as 0,
+# and the bid branch is taken before the win branch), as SQL text.
+EXCLUSIVE_RULES = [
+    ("raw_requests", f"CASE WHEN {_MODE} = 1 AND {_NODE} IN (1, 2, 3) THEN 1 ELSE 0 END"),
+    ("effective_requests", f"CASE WHEN {_MODE} = 1 AND {_NODE} IN (2, 3) THEN 1 ELSE 0 END"),
+    ("ad_requests", f"CASE WHEN {_MODE} = 1 AND {_NODE} = 3 THEN 1 ELSE 0 END"),
+    ("bids", f"CASE WHEN {_X_BID} OR {_X_WIN} THEN 1 ELSE 0 END"),
+    ("wins", f"CASE WHEN {_X_WIN} THEN 1 ELSE 0 END"),
+    ("impressions", f"CASE WHEN {_MODE} = 2 AND {_EFF} = 1 THEN 1 ELSE 0 END"),
+    ("clicks", f"CASE WHEN {_MODE} = 3 AND {_EFF} = 1 THEN 1 ELSE 0 END"),
+    ("ad_cost", f"CASE WHEN {_X_WIN} THEN coalesce(winprice, 0.0D) / 1000.0D ELSE 0.0D END"),
+    ("ad_payment", f"CASE WHEN {_X_WIN} THEN coalesce(adpayment, 0.0D) / 1000.0D ELSE 0.0D END"),
+]
+
+
 def standard_measures() -> list[tuple[str, Column]]:
     """Per-event contributions under the standard rules (NULL = no contribution)."""
-    c = F.col
-    billed = (c("iseffective") == 1) & (c("isbilling") == 1)
-    won = billed & (c("iswin") == 1)
-    one = F.lit(1)
-    return [
-        ("raw_requests", F.when((c("requestmode") == 1) & (c("processnode") >= 1), one)),
-        ("effective_requests", F.when((c("requestmode") == 1) & (c("processnode") >= 2), one)),
-        ("ad_requests", F.when((c("requestmode") == 1) & (c("processnode") == 3), one)),
-        ("bids", F.when(billed & (c("isbid") == 1), one)),
-        ("wins", F.when(won & (c("adorderid") != 0), one)),
-        ("impressions", F.when((c("requestmode") == 2) & (c("iseffective") == 1), one)),
-        ("clicks", F.when((c("requestmode") == 3) & (c("iseffective") == 1), one)),
-        ("ad_cost", F.when(won, c("winprice") / 1000.0)),
-        ("ad_payment", F.when(won, c("adpayment") / 1000.0)),
-    ]
+    return [(name, F.expr(sql)) for name, sql in STANDARD_RULES]
 
 
 def exclusive_measures() -> list[tuple[str, Column]]:
     """Per-event contributions under the exclusive rules (never NULL)."""
-    def z(name: str) -> Column:
-        return F.coalesce(F.col(name), F.lit(0))
-
-    mode, node, eff = z("requestmode"), z("processnode"), z("iseffective")
-    billed = (eff == 1) & (z("isbilling") == 1)
-    bid_branch = billed & (z("isbid") == 1)
-    win_branch = ~bid_branch & billed & (z("iswin") == 1) & (z("adorderid") != 0)
-
-    def flag(cond: Column) -> Column:
-        return F.when(cond, F.lit(1)).otherwise(F.lit(0))
-
-    def money(name: str) -> Column:
-        return F.when(win_branch, F.coalesce(F.col(name), F.lit(0.0)) / 1000.0).otherwise(
-            F.lit(0.0))
-
-    return [
-        ("raw_requests", flag((mode == 1) & node.isin(1, 2, 3))),
-        ("effective_requests", flag((mode == 1) & node.isin(2, 3))),
-        ("ad_requests", flag((mode == 1) & (node == 3))),
-        ("bids", flag(bid_branch | win_branch)),
-        ("wins", flag(win_branch)),
-        ("impressions", flag((mode == 2) & (eff == 1))),
-        ("clicks", flag((mode == 3) & (eff == 1))),
-        ("ad_cost", money("winprice")),
-        ("ad_payment", money("adpayment")),
-    ]
+    return [(name, F.expr(sql)) for name, sql in EXCLUSIVE_RULES]
 
 
 def measures_for(rules: str) -> list[tuple[str, Column]]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.geohash import with_geohash
 from adlens.functions.numbers import jvm_double
+from adlens.functions.once import with_computed_once
 from adlens.functions.text import not_blank
 from adlens.operators.responses import response_areas_with_points
 
@@ -31,7 +32,9 @@ def parse_area_cache(cache: DataFrame) -> DataFrame:
     hold an array.  Blank names are dropped, the rest kept unchanged and in
     order; a cell left with no name is a miss and does not appear.
     """
-    if "areas_text" in cache.columns:
+    if "areas_text" in cache.columns and "areas" in cache.columns:
+        pieces = F.coalesce(F.split(F.col("areas_text"), ",", -1), F.col("areas"))
+    elif "areas_text" in cache.columns:
         pieces = F.split(F.col("areas_text"), ",", -1)
     else:
         pieces = F.col("areas")
@@ -47,15 +50,15 @@ def in_box(lon: str = "lon_deg", lat: str = "lat_deg"):
 def with_location(log: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
     """Add ``lon_deg``, ``lat_deg`` (the text read as numbers, 0 when unreadable)
     and ``geohash``, which is NULL for events outside the country box."""
-    located = log.withColumn("lon_deg", jvm_double("long")).withColumn("lat_deg", jvm_double("lat"))
+    located = with_computed_once(log, {"lon_deg": jvm_double("long"), "lat_deg": jvm_double("lat")})
     return with_geohash(located, "lon_deg", "lat_deg", "geohash", precision, keep=in_box())
 
 
 def event_geo_cells(log: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
     """``[sessionid, lon_deg, lat_deg, geohash]`` for events inside the country box."""
-    located = (log.select("sessionid", jvm_double("long").alias("lon_deg"),
-                          jvm_double("lat").alias("lat_deg"))
-               .filter(in_box()))
+    located = with_computed_once(log.select("sessionid", "long", "lat"),
+                                 {"lon_deg": jvm_double("long"), "lat_deg": jvm_double("lat")})
+    located = located.filter(in_box()).select("sessionid", "lon_deg", "lat_deg")
     return with_geohash(located, "lon_deg", "lat_deg", "geohash", precision)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.text import not_blank
+from adlens.functions.text import ident, not_blank, not_blank_sql
 
 # Separators of the dictionary file: each single space, tab, line feed,
 # vertical tab, form feed or carriage return ends a field.
@@ -60,10 +60,16 @@ def spread_null_key(key: Column, *spread_on: Column | str) -> Column:
     return F.coalesce(key, F.concat(F.lit(_NO_MATCH_PREFIX), bucket.cast("string")))
 
 
+def own_app_name_sql(name: str = "appname") -> str:
+    """SQL text: the logged app name when it is not blank, else NULL."""
+    return f"CASE WHEN {not_blank_sql(ident(name))} THEN {ident(name)} END"
+
+
 def own_app_name(name: Column | str = "appname") -> Column:
     """The logged app name when it is not blank, else NULL."""
-    col = F.col(name) if isinstance(name, str) else name
-    return F.when(not_blank(col), col)
+    if isinstance(name, str):
+        return F.expr(own_app_name_sql(name))
+    return F.when(not_blank(name), name)
 
 
 def lookup_app_names(df: DataFrame, app_dict: DataFrame | None, default: str,

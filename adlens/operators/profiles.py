@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators.geo import CELL_PRECISION, with_location
-from adlens.operators.lookups import own_app_name, spread_null_key
+from adlens.functions.text import literal
+from adlens.operators.lookups import own_app_name_sql, spread_null_key
 from adlens.operators.tags import (
-    channel_rule, device_rule, drop_stopword_tags, keyword_rule, location_rule, slot_rule,
+    channel_rule_sql, device_rule_sql, drop_stopword_tags, keyword_rule_sql, location_rule_sql,
+    slot_rule_sql,
 )
 from adlens.operators.users import user_id_column
 from adlens.schema import ANONYMOUS_USER
@@ -28,21 +30,30 @@ from adlens.schema import ANONYMOUS_USER
 PROFILE_SLICE_CHARS = 3
 
 
-def _pending(family: str, tag_text: Column | None, app_key: Column | None,
-             cell: Column | None) -> Column:
-    null_s = F.lit(None).cast("string")
-    return F.struct(
-        F.lit(family).alias("family"),
-        (tag_text if tag_text is not None else null_s).alias("tag"),
-        F.lit(1).cast("long").alias("weight"),
-        (app_key if app_key is not None else null_s).alias("app_key"),
-        (cell if cell is not None else null_s).alias("cell"),
-    )
+def _entry_sql(family: str, tag: str = "CAST(NULL AS STRING)", weight: str = "1L",
+               app_key: str = "CAST(NULL AS STRING)", cell: str = "CAST(NULL AS STRING)") -> str:
+    return (f"named_struct('family', {literal(family)}, 'tag', {tag}, "
+            f"'weight', CAST({weight} AS BIGINT), 'app_key', {app_key}, 'cell', {cell})")
 
 
-def _with_family(rule: Column, family: str) -> Column:
-    return F.transform(rule, lambda t: _pending(family, t["tag"], None, None).withField(
-        "weight", t["weight"].cast("long")))
+def _family_entries_sql(rule_sql: str, family: str) -> str:
+    return f"transform({rule_sql}, t -> {_entry_sql(family, 't.tag', 't.weight')})"
+
+
+def _entries_sql() -> str:
+    """SQL text: every finished tag of an event, plus pending app and cell entries."""
+    own = own_app_name_sql("appname")
+    own_tag = _entry_sql("app", tag=f"concat('APP', {own})")
+    app = (f"array(CASE WHEN {own} IS NOT NULL THEN {own_tag} "
+           f"ELSE {_entry_sql('app', app_key='appid')} END)")
+    area = f"array_compact(array(CASE WHEN geohash IS NOT NULL THEN {_entry_sql('area', cell='geohash')} END))"
+    return "concat(" + ", ".join([
+        _family_entries_sql(slot_rule_sql(), "slot"), app, area,
+        _family_entries_sql(device_rule_sql(), "device"),
+        _family_entries_sql(channel_rule_sql(), "channel"),
+        _family_entries_sql(keyword_rule_sql(), "keyword"),
+        _family_entries_sql(location_rule_sql(), "location"),
+    ]) + ")"
 
 
 def user_tag_weights(log: DataFrame, app_dict: DataFrame | None, stopwords: DataFrame | None,
@@ -57,18 +68,8 @@ def user_tag_weights(log: DataFrame, app_dict: DataFrame | None, stopwords: Data
     tag, app id, cell); the sums are joined to the dictionary and the cell
     areas; and the resolved tags are summed per (user, tag).
     """
-    own = own_app_name("appname")
     base = with_location(log.withColumn("user_id", user_id_column()), precision)
-    app_entry = F.array(F.when(own.isNotNull(),
-                               _pending("app", F.concat(F.lit("APP"), own), None, None))
-                        .otherwise(_pending("app", None, F.col("appid"), None)))
-    area_entry = F.array_compact(F.array(F.when(
-        F.col("geohash").isNotNull(), _pending("area", None, None, F.col("geohash")))))
-    entries = F.concat(
-        _with_family(slot_rule(), "slot"), app_entry, area_entry,
-        _with_family(device_rule(), "device"), _with_family(channel_rule(), "channel"),
-        _with_family(keyword_rule(), "keyword"), _with_family(location_rule(), "location"),
-    )
+    entries = F.expr(_entries_sql())
     grouped = (base.select("user_id", F.inline(entries))
                .groupBy("user_id", "family", "tag", "app_key", "cell")
                .agg(F.sum("weight").alias("weight")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.functions.once import with_computed_once
 from adlens.functions.text import not_blank
 
 _DOC = "__doc"
@@ -22,7 +23,8 @@ def _is_object(v: Column) -> Column:
 
 
 def _with_doc(responses: DataFrame) -> DataFrame:
-    return responses.withColumn(_DOC, F.try_parse_json(F.col("body")))
+    """The responses with each body parsed once into ``__doc`` (NULL when malformed)."""
+    return with_computed_once(responses, {_DOC: F.try_parse_json(F.col("body"))})
 
 
 def _usable(doc: Column) -> Column:

@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.text import not_blank, split_literal
+from adlens.functions.text import ident, literal, not_blank_sql, split_literal_sql
 from adlens.operators.geo import CELL_PRECISION, with_location
 from adlens.operators.lookups import lookup_app_names, own_app_name, spread_null_key
 from adlens.operators.users import user_id_column
@@ -44,78 +44,112 @@ APP_NAME_COL = "__tag_app_name"
 AREAS_COL = "__tag_areas"
 
 
-def tag(text: Column, weight: Column | int = 1) -> Column:
-    w = F.lit(weight) if isinstance(weight, int) else weight
-    return F.struct(text.alias("tag"), w.cast("long").alias("weight"))
+def tag_sql(text: str, weight: str = "1L") -> str:
+    """SQL text of one tag struct."""
+    return f"named_struct('tag', {text}, 'weight', CAST({weight} AS BIGINT))"
 
 
-def optional_tags(*pairs: tuple[Column, Column]) -> Column:
-    """Array of the tags whose condition holds, in argument order."""
-    return F.array_compact(F.array(*[F.when(cond, tag(text)) for cond, text in pairs]))
+def _optional_sql(*pairs: tuple[str, str]) -> str:
+    """SQL text: array of the tags whose condition holds, in argument order."""
+    items = [f"CASE WHEN {cond} THEN {tag_sql(text)} END" for cond, text in pairs]
+    return f"array_compact(array({', '.join(items)}))"
 
 
-def _code(col: Column, codes, other: str) -> Column:
-    expr = None
-    for value, code in codes:
-        cond = col == F.lit(value)
-        expr = F.when(cond, F.lit(code)) if expr is None else expr.when(cond, F.lit(code))
-    return F.coalesce(expr.otherwise(F.lit(other)), F.lit(other))
+def _code_sql(column: str, codes, other: str) -> str:
+    branches = " ".join(
+        f"WHEN {value if isinstance(value, int) else literal(value)} THEN {literal(code)}"
+        for value, code in codes)
+    return f"CASE {ident(column)} {branches} ELSE {literal(other)} END"
+
+
+_EMPTY_TEXTS = "CAST(array() AS ARRAY<STRING>)"
+
+
+def slot_rule_sql() -> str:
+    t = "coalesce(adspacetype, 0)"
+    lc = (f"CASE WHEN {t} > 9 THEN concat('LC', CAST({t} AS STRING)) "
+          f"ELSE concat('LC0', CAST({t} AS STRING)) END")
+    ln = _optional_sql((not_blank_sql("adspacetypename"), "concat('LN', adspacetypename)"))
+    return f"concat(array({tag_sql(lc)}), {ln})"
+
+
+def app_rule_sql(name_col: str = APP_NAME_COL) -> str:
+    text = f"concat('APP', {ident(name_col)})"
+    return f"array({tag_sql(text)})"
+
+
+def area_rule_sql(areas_col: str = AREAS_COL) -> str:
+    return f"transform(coalesce({ident(areas_col)}, {_EMPTY_TEXTS}), a -> {tag_sql('a')})"
+
+
+def device_rule_sql() -> str:
+    return "array(" + ", ".join([
+        tag_sql(_code_sql("client", OS_CODES, OS_OTHER)),
+        tag_sql(_code_sql("networkmannername", NETWORK_CODES, NETWORK_OTHER)),
+        tag_sql(_code_sql("ispname", CARRIER_CODES, CARRIER_OTHER)),
+    ]) + ")"
+
+
+def channel_rule_sql() -> str:
+    text = "concat('CN', CAST(coalesce(adplatformproviderid, 0) AS STRING))"
+    return f"array({tag_sql(text)})"
+
+
+def keyword_pieces_sql() -> str:
+    """SQL text: keyword pieces of 3 to 8 code points, untrimmed, in order with repeats."""
+    pieces = f"coalesce({split_literal_sql('keywords', KEYWORD_SEPARATOR)}, {_EMPTY_TEXTS})"
+    return (f"filter({pieces}, p -> length(p) BETWEEN {KEYWORD_MIN_LENGTH} "
+            f"AND {KEYWORD_MAX_LENGTH})")
+
+
+KEYWORD_TAG = "concat('K', p)"
+
+
+def keyword_rule_sql() -> str:
+    return f"transform({keyword_pieces_sql()}, p -> {tag_sql(KEYWORD_TAG)})"
+
+
+def location_rule_sql() -> str:
+    return _optional_sql(
+        (not_blank_sql("provincename"), "concat('ZP', provincename)"),
+        (not_blank_sql("cityname"), "concat('ZC', cityname)"),
+    )
 
 
 def slot_rule() -> Column:
     """``LC`` + slot type (``LC0`` + it when 9 or less; NULL reads as 0), and
     ``LN`` + the slot type name when not blank."""
-    t = F.coalesce(F.col("adspacetype"), F.lit(0))
-    lc = F.when(t > 9, F.concat(F.lit("LC"), t.cast("string"))).otherwise(
-        F.concat(F.lit("LC0"), t.cast("string")))
-    return F.concat(F.array(tag(lc)),
-                    optional_tags((not_blank("adspacetypename"),
-                                   F.concat(F.lit("LN"), F.col("adspacetypename")))))
+    return F.expr(slot_rule_sql())
 
 
 def app_rule(name_col: str = APP_NAME_COL) -> Column:
     """``APP`` + the resolved app name."""
-    return F.array(tag(F.concat(F.lit("APP"), F.col(name_col))))
+    return F.expr(app_rule_sql(name_col))
 
 
 def area_rule(areas_col: str = AREAS_COL) -> Column:
     """One unprefixed tag per business area of the event's cell, in order."""
-    areas = F.coalesce(F.col(areas_col), F.array().cast("array<string>"))
-    return F.transform(areas, lambda a: tag(a))
+    return F.expr(area_rule_sql(areas_col))
 
 
 def device_rule() -> Column:
     """Operating system, network type and carrier codes; matching is exact."""
-    return F.array(
-        tag(_code(F.col("client"), OS_CODES, OS_OTHER)),
-        tag(_code(F.col("networkmannername"), NETWORK_CODES, NETWORK_OTHER)),
-        tag(_code(F.col("ispname"), CARRIER_CODES, CARRIER_OTHER)),
-    )
+    return F.expr(device_rule_sql())
 
 
 def channel_rule() -> Column:
     """``CN`` + the ad platform id in plain decimal (NULL reads as 0)."""
-    return F.array(tag(F.concat(F.lit("CN"),
-                                F.coalesce(F.col("adplatformproviderid"), F.lit(0)).cast("string"))))
-
-
-def keyword_pieces() -> Column:
-    """Keyword pieces of 3 to 8 code points, untrimmed, in order with repeats."""
-    pieces = F.coalesce(split_literal("keywords", KEYWORD_SEPARATOR), F.array().cast("array<string>"))
-    return F.filter(pieces, lambda p: F.length(p).between(KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH))
+    return F.expr(channel_rule_sql())
 
 
 def keyword_rule() -> Column:
     """``K`` + each kept keyword piece; stop words are removed afterwards."""
-    return F.transform(keyword_pieces(), lambda p: tag(F.concat(F.lit("K"), p)))
+    return F.expr(keyword_rule_sql())
 
 
 def location_rule() -> Column:
     """``ZP`` + province and ``ZC`` + city, each when not blank."""
-    return optional_tags(
-        (not_blank("provincename"), F.concat(F.lit("ZP"), F.col("provincename"))),
-        (not_blank("cityname"), F.concat(F.lit("ZC"), F.col("cityname"))),
-    )
+    return F.expr(location_rule_sql())
 
 
 def standard_rules() -> dict[str, Column]:

@@ -25,7 +25,7 @@ from adlens.sinks.writers import upsert_profiles as upsert_job
 from adlens.sinks.writers import write_short_lines
 from adlens.sources.readers import (
     read_ad_log, read_app_dict, read_area_cache, read_geo_responses, read_lines,
-    read_profile_store, read_stopwords,
+    read_profile_history, read_profile_store, read_stopwords,
 )
 from adlens.streaming import jobs as streams
 
@@ -141,7 +141,7 @@ def short_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "short_lines")
     lines = read_lines(spark, table(data_dir, "raw_ad_lines"))
     write_short_lines(ingest.short_log_lines(lines), out)
-    return spark.read.parquet(out).select("line", F.col("n_fields").cast("int"))
+    return spark.read.schema("line string, n_fields int").parquet(out)
 
 
 def ingest_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +223,7 @@ def tag_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seeded_store(spark: SparkSession, data_dir: str) -> str:
     store = fresh_dir(spark, "profile_store")
-    history = spark.read.parquet(table(data_dir, "profile_history"))
+    history = read_profile_history(spark, table(data_dir, "profile_history"))
     seed_profile_store(spark, history, store)
     return store
 
@@ -246,11 +246,11 @@ def upsert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.parse_profiles(spark.read.parquet(table(data_dir, "profile_history")))
+    return profiles.parse_profiles(read_profile_history(spark, table(data_dir, "profile_history")))
 
 
 def profile_history_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.profiles_wide(spark.read.parquet(table(data_dir, "profile_history")))
+    return profiles.profiles_wide(read_profile_history(spark, table(data_dir, "profile_history")))
 
 
 # Geo and points of interest ----------------------------------------------------

@@ -6,6 +6,7 @@ from adlens.sources.readers import (
     read_area_cache,
     read_geo_responses,
     read_lines,
+    read_profile_history,
     read_profile_store,
     read_raw_log,
     read_stopwords,
@@ -13,5 +14,5 @@ from adlens.sources.readers import (
 
 __all__ = [
     "read_ad_log", "read_app_dict", "read_area_cache", "read_geo_responses",
-    "read_lines", "read_profile_store", "read_raw_log", "read_stopwords",
+    "read_lines", "read_profile_history", "read_profile_store", "read_raw_log", "read_stopwords",
 ]

@@ -10,20 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlens.schema import AD_LOG_SCHEMA, PROFILE_STORE_SCHEMA
 
 
-def read_lines(spark: SparkSession, path: str, fmt: str = "auto") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, fmt: str = "auto", column: str = "line") -> DataFrame:
     """One ``line`` per input line.  ``fmt`` is ``text``, ``parquet`` or ``auto``
-    (Parquet when the path ends in ``.parquet``)."""
+    (Parquet when the path ends in ``.parquet``); a Parquet input holds the
+    text in ``column``."""
     if fmt == "auto":
         fmt = "parquet" if path.rstrip("/").endswith(".parquet") else "text"
     if fmt == "text":
         return spark.read.text(path).withColumnRenamed("value", "line")
-    df = spark.read.parquet(path)
-    first = df.schema.fields[0].name
-    return df.select(F.col(first).alias("line"))
+    df = spark.read.schema(T.StructType([T.StructField(column, T.StringType())])).parquet(path)
+    return df.select(F.col(column).alias("line"))
 
 
 def read_raw_log(spark: SparkSession, path: str, fmt: str = "auto") -> DataFrame:
@@ -31,17 +32,21 @@ def read_raw_log(spark: SparkSession, path: str, fmt: str = "auto") -> DataFrame
     return read_lines(spark, path, fmt)
 
 
+# The declared log schema plus the older name of the longitude column.
+_AD_LOG_READ_SCHEMA = T.StructType(AD_LOG_SCHEMA.fields + [T.StructField("long1", T.StringType())])
+
+
 def read_ad_log(spark: SparkSession, path: str) -> DataFrame:
     """The typed 85-column log.
 
-    Older ingests wrote longitude as ``long1``; it is renamed to ``long`` so
-    every job reads one name.  Columns are selected by name with the declared
-    types, so a file with extra or reordered columns still reads the same.
+    The declared schema is given to the reader, so no job is needed to infer
+    it and columns are matched by name.  Older ingests wrote longitude as
+    ``long1``; when ``long`` is absent its value is taken from ``long1``.
     """
-    df = spark.read.parquet(path)
-    if "long1" in df.columns and "long" not in df.columns:
-        df = df.withColumnRenamed("long1", "long")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in AD_LOG_SCHEMA.fields])
+    df = spark.read.schema(_AD_LOG_READ_SCHEMA).parquet(path)
+    cols = [F.coalesce(F.col("long"), F.col("long1")).alias("long") if f.name == "long"
+            else F.col(f.name) for f in AD_LOG_SCHEMA.fields]
+    return df.select(*cols)
 
 
 def read_app_dict(spark: SparkSession, path: str, fmt: str = "auto") -> DataFrame:
@@ -58,6 +63,13 @@ def read_stopwords(spark: SparkSession, path: str, fmt: str = "auto") -> DataFra
     return parse_stopwords(read_lines(spark, path, fmt))
 
 
+_AREA_CACHE_READ_SCHEMA = T.StructType([
+    T.StructField("geohash", T.StringType()),
+    T.StructField("areas_text", T.StringType()),
+    T.StructField("areas", T.ArrayType(T.StringType())),
+])
+
+
 def read_area_cache(spark: SparkSession, path: str) -> DataFrame:
     """Business-area cache ``[geohash, areas]``; blank entries are misses.
 
@@ -67,7 +79,15 @@ def read_area_cache(spark: SparkSession, path: str) -> DataFrame:
     """
     from adlens.operators.geo import parse_area_cache
 
-    return parse_area_cache(spark.read.parquet(path))
+    return parse_area_cache(spark.read.schema(_AREA_CACHE_READ_SCHEMA).parquet(path))
+
+
+_GEO_RESPONSES_SCHEMA = T.StructType([
+    T.StructField("doc_id", T.LongType()),
+    T.StructField("lon_deg", T.DoubleType()),
+    T.StructField("lat_deg", T.DoubleType()),
+    T.StructField("body", T.StringType()),
+])
 
 
 def read_geo_responses(spark: SparkSession, path: str, fmt: str = "auto") -> DataFrame:
@@ -80,9 +100,7 @@ def read_geo_responses(spark: SparkSession, path: str, fmt: str = "auto") -> Dat
     if fmt == "auto":
         fmt = "parquet" if path.rstrip("/").endswith(".parquet") else "text"
     if fmt == "parquet":
-        return spark.read.parquet(path).select(
-            F.col("doc_id").cast("long"), F.col("lon_deg").cast("double"),
-            F.col("lat_deg").cast("double"), F.col("body").cast("string"))
+        return spark.read.schema(_GEO_RESPONSES_SCHEMA).parquet(path)
     lines = spark.read.text(path)
     return lines.select(
         F.monotonically_increasing_id().alias("doc_id"),
@@ -92,6 +110,12 @@ def read_geo_responses(spark: SparkSession, path: str, fmt: str = "auto") -> Dat
     )
 
 
+def read_profile_history(spark: SparkSession, path: str) -> DataFrame:
+    """A flat profile table ``[user_id, day, tags_text]``."""
+    return (spark.read.schema("user_id string, day string, tags_text string").parquet(path)
+            .select("user_id", "day", "tags_text"))
+
+
 def read_profile_store(spark: SparkSession, path: str) -> DataFrame:
     """The profile store ``[user_id, day, tags_text]``.
 
