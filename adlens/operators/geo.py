@@ -81,13 +81,19 @@ def responses_by_cell(responses: DataFrame, precision: int = CELL_PRECISION) ->
             .agg(F.min_by("areas", "doc_id").alias("areas")))
 
 
+def resolve_cells(cells: DataFrame, cache: DataFrame, answered: DataFrame) -> DataFrame:
+    """``[geohash, areas]`` for each of the distinct ``cells`` the cache lacks,
+    with the areas of ``answered`` (see :func:`responses_by_cell`), else NULL."""
+    missing = cells.select("geohash").join(cache.select("geohash"), "geohash", "left_anti")
+    return missing.join(answered, "geohash", "left")
+
+
 def resolve_missing_cells(log: DataFrame, cache: DataFrame, responses: DataFrame,
                           precision: int = CELL_PRECISION) -> DataFrame:
     """``[geohash, areas]`` for each distinct event cell the cache lacks;
     ``areas`` is NULL when no answer names an area for the cell."""
     cells = event_geo_cells(log, precision).select("geohash").distinct()
-    missing = cells.join(cache.select("geohash"), "geohash", "left_anti")
-    return missing.join(responses_by_cell(responses, precision), "geohash", "left")
+    return resolve_cells(cells, cache, responses_by_cell(responses, precision))
 
 
 def update_area_cache(cache: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -106,7 +112,12 @@ def cell_areas(cache: DataFrame, responses: DataFrame,
     its lowest-``doc_id`` answer.  This is the cache after an update with
     every answered cell, whether or not the day's events reach it.
     """
-    return update_area_cache(cache, responses_by_cell(responses, precision))
+    return cell_areas_from_answers(cache, responses_by_cell(responses, precision))
+
+
+def cell_areas_from_answers(cache: DataFrame, answered: DataFrame) -> DataFrame:
+    """:func:`cell_areas` from answers already reduced to one row per cell."""
+    return update_area_cache(cache, answered)
 
 
 def cell_cache_coverage(log: DataFrame, cache: DataFrame, responses: DataFrame,

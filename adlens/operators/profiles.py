@@ -56,35 +56,40 @@ def _entries_sql() -> str:
     ]) + ")"
 
 
-def user_tag_weights(log: DataFrame, app_dict: DataFrame | None, stopwords: DataFrame | None,
-                     areas_by_cell: DataFrame | None,
-                     precision: int = CELL_PRECISION) -> DataFrame:
-    """``[user_id, tag, weight]``: how often each user's events carry each tag.
-
-    Equal to summing :func:`adlens.operators.tags.event_tags` per (user, tag),
-    but computed as one linear plan over a single scan: every event emits its
-    finished tags plus one pending entry for its app (when the logged name is
-    blank) and one for its cell; the entries are summed per (user, family,
-    tag, app id, cell); the sums are joined to the dictionary and the cell
-    areas; and the resolved tags are summed per (user, tag).
+def tag_entries(log: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
+    """``[user_id, family, tag, app_key, cell, weight]``: the day's tags summed
+    per user before any lookup.
+
+    Every event emits its finished tags, one pending app entry (``app_key``
+    = its app id) when the logged name is blank, and one pending area entry
+    (``cell`` = its geohash) when it lies in the country box.  The entries
+    are summed map-side and then per key, so this is the only pass over the
+    log; its distinct ``cell`` values are also the day's event cells.
     """
     base = with_location(log.withColumn("user_id", user_id_column()), precision)
-    entries = F.expr(_entries_sql())
-    grouped = (base.select("user_id", F.inline(entries))
-               .groupBy("user_id", "family", "tag", "app_key", "cell")
-               .agg(F.sum("weight").alias("weight")))
-
+    return (base.select("user_id", F.inline(F.expr(_entries_sql())))
+            .groupBy("user_id", "family", "tag", "app_key", "cell")
+            .agg(F.sum("weight").alias("weight")))
+
+
+def resolve_tag_entries(entries: DataFrame, app_dict: DataFrame | None,
+                        stopwords: DataFrame | None,
+                        areas_by_cell: DataFrame | None) -> DataFrame:
+    """``[user_id, tag, weight]`` from :func:`tag_entries`: pending app entries
+    take the dictionary name, pending area entries become one tag per area of
+    their cell, keyword stop words are dropped, and weights are summed per
+    (user, tag).  Every join sees aggregated rows, never the raw log."""
     family, tag_col = F.col("family"), F.col("tag")
     needs_app = (family == "app") & tag_col.isNull()
     if app_dict is None:
-        resolved = grouped.withColumn("__app_name", F.lit(None).cast("string")).withColumn(
-            "__app_hit", F.lit(False))
+        resolved = (entries.withColumn("__app_name", F.lit(None).cast("string"))
+                    .withColumn("__app_hit", F.lit(False)))
     else:
         dict_side = app_dict.select(F.col("appid").alias("__app_key"),
                                     F.col("dict_appname").alias("__app_name"),
                                     F.lit(True).alias("__app_hit"))
         key = spread_null_key(F.when(needs_app, F.col("app_key")), "user_id", "tag", "cell")
-        resolved = grouped.withColumn("__app_key", key).join(dict_side, "__app_key", "left")
+        resolved = entries.withColumn("__app_key", key).join(dict_side, "__app_key", "left")
     app_tag = F.concat(F.lit("APP"), F.when(F.coalesce(F.col("__app_hit"), F.lit(False)),
                                             F.col("__app_name")).otherwise(F.lit(ANONYMOUS_USER)))
     resolved = resolved.withColumn("tag", F.when(needs_app, app_tag).otherwise(tag_col))
@@ -103,6 +108,24 @@ def user_tag_weights(log: DataFrame, app_dict: DataFrame | None, stopwords: Data
     return tags.groupBy("user_id", "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
 
+def entry_cells(entries: DataFrame) -> DataFrame:
+    """``[geohash]``: the distinct in-box cells behind :func:`tag_entries`."""
+    return (entries.filter(F.col("family") == "area")
+            .select(F.col("cell").alias("geohash")).distinct())
+
+
+def user_tag_weights(log: DataFrame, app_dict: DataFrame | None, stopwords: DataFrame | None,
+                     areas_by_cell: DataFrame | None,
+                     precision: int = CELL_PRECISION) -> DataFrame:
+    """``[user_id, tag, weight]``: how often each user's events carry each tag.
+
+    Equal to summing :func:`adlens.operators.tags.event_tags` per (user, tag),
+    but as one linear plan over a single scan with every lookup applied to
+    aggregated rows (see :func:`tag_entries` and :func:`resolve_tag_entries`).
+    """
+    return resolve_tag_entries(tag_entries(log, precision), app_dict, stopwords, areas_by_cell)
+
+
 def weights_from_tags(tags: DataFrame) -> DataFrame:
     """``[user_id, tag, weight]`` summed from a long tag table."""
     return tags.groupBy("user_id", "tag").agg(F.sum("weight").cast("long").alias("weight"))

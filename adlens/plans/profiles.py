@@ -21,7 +21,9 @@ def build_user_profiles(spark: SparkSession, log_path: str, dict_path: str,
     """Tag every event of the log, sum the tags per user and store one
     profile per user for ``day`` in the profile store at ``store_path``.
 
-    ``day`` labels the output and filters nothing.  Only ``day``'s rows of
+    ``day`` labels the output and filters nothing.  The log is scanned once:
+    its tags are summed per user into a checkpoint, from which both the
+    profiles and the day's cells for the cache update are derived.  Only ``day``'s rows of
     the users present are replaced; every other stored row is kept, and a
     rerun gives the same store.  When ``new_cache_path`` is given, cells
     newly resolved from the geocoder answers are added to the area cache as
@@ -30,13 +32,14 @@ def build_user_profiles(spark: SparkSession, log_path: str, dict_path: str,
     """
     log = read_ad_log(spark, log_path)
     cache = read_area_cache(spark, cache_path)
-    answers = read_geo_responses(spark, responses_path)
-    weights = profiles.user_tag_weights(
-        log, read_app_dict(spark, dict_path), read_stopwords(spark, stopwords_path),
-        geo.cell_areas(cache, answers))
+    answered = materialize(geo.responses_by_cell(read_geo_responses(spark, responses_path)))
+    entries = materialize(profiles.tag_entries(log))
+    weights = profiles.resolve_tag_entries(
+        entries, read_app_dict(spark, dict_path), read_stopwords(spark, stopwords_path),
+        geo.cell_areas_from_answers(cache, answered))
     day_profiles = materialize(profiles.format_profiles(weights, day))
     upsert_profiles(spark, day_profiles, store_path, day)
     if new_cache_path is not None:
-        updated = geo.update_area_cache(cache, geo.resolve_missing_cells(log, cache, answers))
-        write_area_cache(updated, new_cache_path)
+        resolved = geo.resolve_cells(profiles.entry_cells(entries), cache, answered)
+        write_area_cache(geo.update_area_cache(cache, resolved), new_cache_path)
     return day_profiles
