@@ -76,11 +76,18 @@ def approx_users_by_app(log: DataFrame, app_dict: DataFrame | None, lg_config_k:
         F.hll_sketch_estimate(F.hll_union_agg("__sketch")).cast("double").alias("users_est"))
 
 
-def approx_users_by_region(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``[provincename, cityname, users_est]``: estimated distinct users per region."""
+def approx_users_by_region(log: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """``[provincename, cityname, users_est]``: estimated distinct users per region.
+
+    HLL sketches keep exact hash coupons while a group is small and about
+    0.8 % relative standard error once it is large (``lg_config_k=14``); the
+    sketches are built map-side, so a region holding most events is still
+    combined before the shuffle.
+    """
     return (log.select("provincename", "cityname", user_id_column().alias("user_id"))
             .groupBy("provincename", "cityname")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k))
+                 .cast("double").alias("users_est")))
 
 
 __all__ = [

@@ -91,3 +91,19 @@ def assert_same_bag(actual, expected, label: str = "") -> None:
         raise AssertionError(f"{label}: {sum((e - a).values())} rows missing, "
                              f"{sum((a - e).values())} unexpected\n"
                              f"missing: {missing}\nunexpected: {extra}")
+
+
+def make_log(spark, rows: list[dict]):
+    """A typed log from partial rows; unlisted strings are '' and numbers 0."""
+    from adlens.schema import AD_LOG_SCHEMA
+
+    def default(field):
+        return "" if field.dataType.typeName() == "string" else (
+            0.0 if field.dataType.typeName() == "double" else 0)
+
+    data = [tuple(r.get(f.name, default(f)) for f in AD_LOG_SCHEMA.fields) for r in rows]
+    return spark.createDataFrame(data, AD_LOG_SCHEMA)
+
+
+def lines_df(spark, lines: list[str]):
+    return spark.createDataFrame([(line,) for line in lines], "line string")
