@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.operators.funnel import funnel_by_region
 from adlens.operators.ingest import short_log_lines, typed_log
 from adlens.sinks.writers import write_log, write_short_lines
-from adlens.sources.readers import read_ad_log, read_raw_log
+from adlens.sources.readers import read_ad_log, read_raw_log, spread_narrow_input
 
 
 def ingest_log(spark: SparkSession, raw_path: str, out_path: str,
@@ -18,7 +18,7 @@ def ingest_log(spark: SparkSession, raw_path: str, out_path: str,
     The typing is a single narrow stage with no shuffle; the quarantine is a
     second filter over the same input.  Returns the stored typed log.
     """
-    lines = read_raw_log(spark, raw_path, fmt)
+    lines = spread_narrow_input(read_raw_log(spark, raw_path, fmt), "line")
     write_log(typed_log(lines), out_path)
     if quarantine_path is not None:
         write_short_lines(short_log_lines(lines), quarantine_path)

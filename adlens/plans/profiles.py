@@ -9,6 +9,7 @@ from adlens.plans.workspace import materialize
 from adlens.sinks.writers import upsert_profiles, write_area_cache
 from adlens.sources.readers import (
     read_ad_log, read_app_dict, read_area_cache, read_geo_responses, read_stopwords,
+    spread_narrow_input,
 )
 
 DEFAULT_DAY = "2026-03-14"
@@ -30,9 +31,10 @@ def build_user_profiles(spark: SparkSession, log_path: str, dict_path: str,
     a new snapshot there.  Returns the day's profiles
     ``[user_id, day, tags_text]``.
     """
-    log = read_ad_log(spark, log_path)
+    log = spread_narrow_input(read_ad_log(spark, log_path), "sessionid")
     cache = read_area_cache(spark, cache_path)
-    answered = materialize(geo.responses_by_cell(read_geo_responses(spark, responses_path)))
+    answers = spread_narrow_input(read_geo_responses(spark, responses_path), "doc_id")
+    answered = materialize(geo.responses_by_cell(answers))
     entries = materialize(profiles.tag_entries(log))
     weights = profiles.resolve_tag_entries(
         entries, read_app_dict(spark, dict_path), read_stopwords(spark, stopwords_path),

@@ -25,7 +25,7 @@ from adlens.sinks.writers import upsert_profiles as upsert_job
 from adlens.sinks.writers import write_short_lines
 from adlens.sources.readers import (
     read_ad_log, read_app_dict, read_area_cache, read_geo_responses, read_lines,
-    read_profile_history, read_profile_store, read_stopwords,
+    read_profile_history, read_profile_store, read_stopwords, spread_narrow_input,
 )
 from adlens.streaming import jobs as streams
 
@@ -34,8 +34,10 @@ def table(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_ad_log(spark, table(data_dir, "ad_log"))
+def _log(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """The typed log; ``spread`` for jobs with heavy per-event work."""
+    log = read_ad_log(spark, table(data_dir, "ad_log"))
+    return spread_narrow_input(log, "sessionid") if spread else log
 
 
 def _dict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,8 @@ def _cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_geo_responses(spark, table(data_dir, "geo_responses"))
+    """The geocoder answers, spread over the cores: each one is parsed as JSON."""
+    return spread_narrow_input(read_geo_responses(spark, table(data_dir, "geo_responses")), "doc_id")
 
 
 def _cell_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +148,8 @@ def short_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.ingest_parse_failures(read_lines(spark, table(data_dir, "raw_ad_lines")))
+    lines = spread_narrow_input(read_lines(spark, table(data_dir, "raw_ad_lines")), "line")
+    return ingest.ingest_parse_failures(lines)
 
 
 def daily_region_report_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,41 +169,41 @@ def read_stopwords_query(spark: SparkSession, data_dir: str) -> DataFrame:
 # Users and tags ----------------------------------------------------------------
 
 def event_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return users.event_user_ids(_log(spark, data_dir))
+    return users.event_user_ids(_log(spark, data_dir, spread=True))
 
 
 def slot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tags.family_tags(_log(spark, data_dir), "slot")
+    return tags.family_tags(_log(spark, data_dir, spread=True), "slot")
 
 
 def app_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tags.family_tags(_log(spark, data_dir), "app", app_dict=_dict(spark, data_dir))
+    return tags.family_tags(_log(spark, data_dir, spread=True), "app", app_dict=_dict(spark, data_dir))
 
 
 def device_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tags.family_tags(_log(spark, data_dir), "device")
+    return tags.family_tags(_log(spark, data_dir, spread=True), "device")
 
 
 def channel_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tags.family_tags(_log(spark, data_dir), "channel")
+    return tags.family_tags(_log(spark, data_dir, spread=True), "channel")
 
 
 def keyword_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tags.family_tags(_log(spark, data_dir), "keyword",
+    return tags.family_tags(_log(spark, data_dir, spread=True), "keyword",
                             stopwords=_stopwords(spark, data_dir))
 
 
 def location_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tags.family_tags(_log(spark, data_dir), "location")
+    return tags.family_tags(_log(spark, data_dir, spread=True), "location")
 
 
 def business_area_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tags.family_tags(_log(spark, data_dir), "area",
+    return tags.family_tags(_log(spark, data_dir, spread=True), "area",
                             areas_by_cell=_cell_areas(spark, data_dir))
 
 
 def event_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tags.event_tags(_log(spark, data_dir), _dict(spark, data_dir),
+    return tags.event_tags(_log(spark, data_dir, spread=True), _dict(spark, data_dir),
                            _stopwords(spark, data_dir), _cell_areas(spark, data_dir))
 
 
@@ -207,11 +211,11 @@ def apply_tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule runner with the rules that need no side table."""
     rules = {"slot": tags.slot_rule(), "device": tags.device_rule(),
              "channel": tags.channel_rule(), "location": tags.location_rule()}
-    return tags.apply_tag_rules(_log(spark, data_dir), rules)
+    return tags.apply_tag_rules(_log(spark, data_dir, spread=True), rules)
 
 
 def user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.user_tag_weights(_log(spark, data_dir), _dict(spark, data_dir),
+    return profiles.user_tag_weights(_log(spark, data_dir, spread=True), _dict(spark, data_dir),
                                      _stopwords(spark, data_dir), _cell_areas(spark, data_dir))
 
 
@@ -268,15 +272,15 @@ def response_business_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_geo_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.event_geo_cells(_log(spark, data_dir))
+    return geo.event_geo_cells(_log(spark, data_dir, spread=True))
 
 
 def events_with_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.events_with_areas(_log(spark, data_dir), _cache(spark, data_dir))
+    return geo.events_with_areas(_log(spark, data_dir, spread=True), _cache(spark, data_dir))
 
 
 def resolve_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.resolve_missing_cells(_log(spark, data_dir), _cache(spark, data_dir),
+    return geo.resolve_missing_cells(_log(spark, data_dir, spread=True), _cache(spark, data_dir),
                                      _answers(spark, data_dir))
 
 
@@ -287,7 +291,7 @@ def update_area_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_cache_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.cell_cache_coverage(_log(spark, data_dir), _cache(spark, data_dir),
+    return geo.cell_cache_coverage(_log(spark, data_dir, spread=True), _cache(spark, data_dir),
                                    _answers(spark, data_dir))
 
 

@@ -10,9 +10,11 @@ from adlens.sources.readers import (
     read_profile_store,
     read_raw_log,
     read_stopwords,
+    spread_narrow_input,
 )
 
 __all__ = [
     "read_ad_log", "read_app_dict", "read_area_cache", "read_geo_responses",
     "read_lines", "read_profile_history", "read_profile_store", "read_raw_log", "read_stopwords",
+    "spread_narrow_input",
 ]

@@ -15,6 +15,22 @@ from pyspark.sql import types as T
 from adlens.schema import AD_LOG_SCHEMA, PROFILE_STORE_SCHEMA
 
 
+def spread_narrow_input(df: DataFrame, key: str) -> DataFrame:
+    """Spread an input that was read as fewer partitions than the session has cores.
+
+    A single unsplittable file (one Parquet row group, a compressed text
+    file) is read by one task, and all per-row work up to the first shuffle
+    would run on one core.  Such an input is hash-partitioned on ``key`` (a
+    near-unique column) over the cores.  Inputs that already arrive in at
+    least that many partitions, as any large table does, are returned
+    unchanged and never shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def read_lines(spark: SparkSession, path: str, fmt: str = "auto", column: str = "line") -> DataFrame:
     """One ``line`` per input line.  ``fmt`` is ``text``, ``parquet`` or ``auto``
     (Parquet when the path ends in ``.parquet``); a Parquet input holds the
