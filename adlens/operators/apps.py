@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.operators.funnel import MEASURES, measures_for, sum_measures
+from adlens.operators.funnel import measures_for, sum_measures
 from adlens.operators.lookups import lookup_app_names, own_app_name
 from adlens.operators.users import user_id_column
 
@@ -89,8 +89,3 @@ def approx_users_by_region(log: DataFrame, lg_config_k: int = 14) -> DataFrame:
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k))
                  .cast("double").alias("users_est")))
 
-
-__all__ = [
-    "MEASURES", "REPORT_LINE_ORDER", "approx_users_by_app", "approx_users_by_region",
-    "funnel_by_app", "funnel_by_app_raw_names", "report_lines",
-]

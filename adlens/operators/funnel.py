@@ -87,6 +87,35 @@ def measures_for(rules: str) -> list[tuple[str, Column]]:
     raise ValueError(f"unknown funnel rules {rules!r}; use 'standard' or 'exclusive'")
 
 
+def funnel_flags(log: DataFrame) -> DataFrame:
+    """The log plus each event's nine contributions under the standard rules."""
+    return log.select("*", *[v.alias(n) for n, v in standard_measures()])
+
+
+def _exclusive_subset(log: DataFrame, names: list[str]) -> DataFrame:
+    rules = dict(EXCLUSIVE_RULES)
+    return log.select("*", *[F.expr(rules[n]).alias(n) for n in names])
+
+
+def request_flags(log: DataFrame) -> DataFrame:
+    """The log plus ``raw_requests``, ``effective_requests``, ``ad_requests``
+    under the exclusive rules: request events at node 1, 2 or 3 give (1,0,0),
+    (1,1,0) or (1,1,1), anything else zeros."""
+    return _exclusive_subset(log, ["raw_requests", "effective_requests", "ad_requests"])
+
+
+def engagement_flags(log: DataFrame) -> DataFrame:
+    """The log plus ``impressions`` and ``clicks`` of effective events."""
+    return _exclusive_subset(log, ["impressions", "clicks"])
+
+
+def bid_flags(log: DataFrame) -> DataFrame:
+    """The log plus ``bids``, ``wins``, ``ad_cost``, ``ad_payment`` under the
+    exclusive rules: a billed bid counts as a bid only; otherwise a billed win
+    with an order counts as bid, win and spend."""
+    return _exclusive_subset(log, ["bids", "wins", "ad_cost", "ad_payment"])
+
+
 def with_funnel_measures(log: DataFrame, keys: Sequence[str], rules: str = "standard") -> DataFrame:
     """Project the keys and the nine per-event measure contributions."""
     return log.select(*[F.col(k) for k in keys], *[v.alias(n) for n, v in measures_for(rules)])

@@ -47,6 +47,12 @@ def in_box(lon: str = "lon_deg", lat: str = "lat_deg"):
     return F.col(lon).between(LON_MIN, LON_MAX) & F.col(lat).between(LAT_MIN, LAT_MAX)
 
 
+def in_geo_bounds(log: DataFrame) -> DataFrame:
+    """Events inside the country box, with ``lon_deg`` and ``lat_deg``."""
+    located = with_computed_once(log, {"lon_deg": jvm_double("long"), "lat_deg": jvm_double("lat")})
+    return located.filter(in_box())
+
+
 def with_location(log: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
     """Add ``lon_deg``, ``lat_deg`` (the text read as numbers, 0 when unreadable)
     and ``geohash``, which is NULL for events outside the country box."""
@@ -56,9 +62,8 @@ def with_location(log: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
 
 def event_geo_cells(log: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
     """``[sessionid, lon_deg, lat_deg, geohash]`` for events inside the country box."""
-    located = with_computed_once(log.select("sessionid", "long", "lat"),
-                                 {"lon_deg": jvm_double("long"), "lat_deg": jvm_double("lat")})
-    located = located.filter(in_box()).select("sessionid", "lon_deg", "lat_deg")
+    located = in_geo_bounds(log.select("sessionid", "long", "lat")).select(
+        "sessionid", "lon_deg", "lat_deg")
     return with_geohash(located, "lon_deg", "lat_deg", "geohash", precision)
 
 

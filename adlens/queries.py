@@ -11,7 +11,6 @@ folder and return the result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adlens.operators import apps, geo, ingest, poi, profiles, responses, tags, users
 from adlens.plans import geo as geo_jobs

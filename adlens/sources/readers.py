@@ -65,6 +65,13 @@ def read_ad_log(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*cols)
 
 
+def register_ad_log(spark: SparkSession, path: str, view: str = "log") -> DataFrame:
+    """Read the typed log and register it as a temporary view for SQL reports."""
+    log = read_ad_log(spark, path)
+    log.createOrReplaceTempView(view)
+    return log
+
+
 def read_app_dict(spark: SparkSession, path: str, fmt: str = "auto") -> DataFrame:
     """App dictionary ``[appid, dict_appname]``, one name per id."""
     from adlens.operators.lookups import parse_app_dict

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from adlens.functions import geohash, jvm_double, jvm_int, with_geohash
 from adlens.operators import apps, funnel, geo, ingest, lookups, poi, profiles, responses, tags
 from adlens.operators.users import event_user_ids
-from adlens.schema import N_FIELDS
 from tests.conftest import lines_df, make_log
 
 
@@ -334,3 +333,26 @@ def test_upsert_replaces_only_present_users(spark, tmp_path):
     assert got == [("a", "2026-03-13", "(old,5)"), ("a", day, "(z,2)"), ("b", day, "(y,1)")]
     upsert_profiles(spark, second, store, day)
     assert sorted(map(tuple, read_profile_store(spark, store).collect())) == got
+
+
+def test_exclusive_flag_groups_match_the_app_rules(spark):
+    rows = []
+    for i, (rm, pn, eff, bill, bid, win, order, _, expected) in enumerate(FUNNEL_CASES):
+        rows.append({"sessionid": str(i), "requestmode": rm, "processnode": pn, "iseffective": eff,
+                     "isbilling": bill, "isbid": bid, "iswin": win, "adorderid": order,
+                     "winprice": 2000.0, "adpayment": 3000.0})
+    log = make_log(spark, rows)
+    flagged = funnel.bid_flags(funnel.engagement_flags(funnel.request_flags(log)))
+    for r in flagged.collect():
+        assert [r[m] for m in funnel.MEASURES] == FUNNEL_CASES[int(r.sessionid)][8]
+    std = funnel.funnel_flags(log)
+    for r in std.collect():
+        assert [r[m] for m in funnel.MEASURES] == FUNNEL_CASES[int(r.sessionid)][7]
+
+
+def test_log_view_for_sql(spark, sf001):
+    from adlens.sources import register_ad_log
+
+    register_ad_log(spark, f"{sf001}/ad_log.parquet", "adlens_log_view")
+    n = spark.sql("SELECT count(*) FROM adlens_log_view").collect()[0][0]
+    assert n == spark.read.parquet(f"{sf001}/ad_log.parquet").count()
