@@ -8,21 +8,31 @@ fresh sub-folder, so runs never overwrite each other.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when none is configured."""
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``), since only
+    the operator knows which folder every executor can reach; a missing
+    setting raises.  A local-mode session without one gets a new temporary
+    folder, which is shared by construction because driver and executors
+    are one process.
+    """
+    sc = spark.sparkContext
+    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not conf:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder all executors share")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(conf)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder all executors share")
+        conf = tempfile.mkdtemp(prefix="adlens-")
+        spark.conf.set("spark.checkpoint.dir", conf)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(conf)
     return conf.rstrip("/")
 
 
