@@ -9,7 +9,7 @@ resolved once however many events fall into it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.geohash import with_geohash
@@ -39,11 +39,15 @@ def parse_area_cache(cache: DataFrame) -> DataFrame:
     else:
         pieces = F.col("areas")
     names = F.filter(pieces, lambda p: not_blank(p))
-    return (cache.select(F.col("geohash"), names.alias("areas"))
-            .filter(F.coalesce(F.size("areas") > 0, F.lit(False))))
+    kept = with_computed_once(cache.select("geohash", *[c for c in ("areas_text", "areas")
+                                                        if c in cache.columns]),
+                              {"__names": names})
+    return (kept.filter(F.coalesce(F.size("__names") > 0, F.lit(False)))
+            .select("geohash", F.col("__names").alias("areas")))
 
 
-def in_box(lon: str = "lon_deg", lat: str = "lat_deg"):
+def in_box(lon: str = "lon_deg", lat: str = "lat_deg") -> Column:
+    """True for points inside the country box (bounds included)."""
     return F.col(lon).between(LON_MIN, LON_MAX) & F.col(lat).between(LAT_MIN, LAT_MAX)
 
 

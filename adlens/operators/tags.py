@@ -239,11 +239,8 @@ def event_tags(log: DataFrame, app_dict: DataFrame | None, stopwords: DataFrame
         df = with_app_names(df, app_dict)
     if "area" in chosen:
         df = with_cell_areas(df, areas_by_cell)
-    all_rules = {
-        "slot": slot_rule, "app": app_rule, "area": area_rule, "device": device_rule,
-        "channel": channel_rule, "keyword": keyword_rule, "location": location_rule,
-    }
-    tags = apply_tag_rules(df, {f: all_rules[f]() for f in FAMILIES if f in chosen})
+    rules = standard_rules()
+    tags = apply_tag_rules(df, {f: rules[f] for f in FAMILIES if f in chosen})
     if "keyword" in chosen:
         tags = drop_stopword_tags(tags, stopwords)
     return tags
