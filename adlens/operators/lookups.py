@@ -42,7 +42,8 @@ def parse_stopwords(lines: DataFrame) -> DataFrame:
 
 
 # Prefix of the stand-in join keys given to rows that must match nothing.  It
-# begins with U+0000, which no dictionary id, geohash or word contains.
+# starts with U+0000: geohashes use a fixed alphabet and keyword tags start
+# with "K", so neither can equal it, and app ids are printable text.
 _NO_MATCH_PREFIX = "\u0000nomatch-"
 NO_MATCH_BUCKETS = 4096
 
