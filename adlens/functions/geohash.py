@@ -66,7 +66,7 @@ def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "geohash",
         F.when(valid, F.expr(quantise_sql(ident(lat), -90.0, 180.0, lat_bits))).alias(y),
     )
     digits = F.expr(f"CASE WHEN {x} IS NOT NULL THEN {digits_sql(x, y, precision)} END")
-    return staged.select(*[c for c in df.columns], digits.alias(out))
+    return staged.withColumn(out, digits).drop(x, y)
 
 
 def _digits_column(x: Column, y: Column, precision: int) -> Column:

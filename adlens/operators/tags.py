@@ -152,6 +152,15 @@ def location_rule() -> Column:
     return F.expr(location_rule_sql())
 
 
+def standard_rules_sql() -> dict[str, str]:
+    """The seven standard rules as SQL text, by family."""
+    return {
+        "slot": slot_rule_sql(), "app": app_rule_sql(), "area": area_rule_sql(),
+        "device": device_rule_sql(), "channel": channel_rule_sql(),
+        "keyword": keyword_rule_sql(), "location": location_rule_sql(),
+    }
+
+
 def standard_rules() -> dict[str, Column]:
     return {
         "slot": slot_rule(), "app": app_rule(), "area": area_rule(), "device": device_rule(),
@@ -159,17 +168,23 @@ def standard_rules() -> dict[str, Column]:
     }
 
 
-def _labelled(rule: Column, family: str) -> Column:
+def _labelled(rule: Column | str, family: str) -> Column:
+    """The rule's tags with their family; a rule given as SQL text is labelled
+    in SQL, which builds the same expression with a single call."""
+    if isinstance(rule, str):
+        return F.expr(f"transform({rule}, t -> named_struct('tag', t.tag, "
+                      f"'weight', CAST(t.weight AS BIGINT), 'family', {literal(family)}))")
+
     def label(t: Column) -> Column:
         return F.struct(t["tag"].alias("tag"), t["weight"].cast("long").alias("weight"),
                         F.lit(family).alias("family"))
     return F.transform(rule, label)
 
 
-def apply_tag_rules(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+def apply_tag_rules(df: DataFrame, rules: Mapping[str, Column | str]) -> DataFrame:
     """``[sessionid, user_id, tag, weight, family]`` from any set of rules.
 
-    ``rules`` maps a family name to a Column of
+    ``rules`` maps a family name to a Column (or SQL text) of
     ``array<struct<tag: string, weight: long>>``.  ``user_id`` is taken from
     the input when present, else derived from the device ids.  Tags of all
     families are concatenated per row and exploded once; repeats are kept.
@@ -239,7 +254,7 @@ def event_tags(log: DataFrame, app_dict: DataFrame | None, stopwords: DataFrame
         df = with_app_names(df, app_dict)
     if "area" in chosen:
         df = with_cell_areas(df, areas_by_cell)
-    rules = standard_rules()
+    rules = standard_rules_sql()
     tags = apply_tag_rules(df, {f: rules[f] for f in FAMILIES if f in chosen})
     if "keyword" in chosen:
         tags = drop_stopword_tags(tags, stopwords)

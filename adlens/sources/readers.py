@@ -60,9 +60,7 @@ def read_ad_log(spark: SparkSession, path: str) -> DataFrame:
     ``long1``; when ``long`` is absent its value is taken from ``long1``.
     """
     df = spark.read.schema(_AD_LOG_READ_SCHEMA).parquet(path)
-    cols = [F.coalesce(F.col("long"), F.col("long1")).alias("long") if f.name == "long"
-            else F.col(f.name) for f in AD_LOG_SCHEMA.fields]
-    return df.select(*cols)
+    return df.withColumn("long", F.coalesce(F.col("long"), F.col("long1"))).drop("long1")
 
 
 def register_ad_log(spark: SparkSession, path: str, view: str = "log") -> DataFrame:
