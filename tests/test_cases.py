@@ -356,3 +356,18 @@ def test_log_view_for_sql(spark, sf001):
     register_ad_log(spark, f"{sf001}/ad_log.parquet", "adlens_log_view")
     n = spark.sql("SELECT count(*) FROM adlens_log_view").collect()[0][0]
     assert n == spark.read.parquet(f"{sf001}/ad_log.parquet").count()
+
+
+def test_stopword_anti_join_keeps_repeats(spark):
+    words = spark.createDataFrame([(w,) for w in ["abc", "stop", "abc", "stop ", "Stop"]], "word string")
+    stop = spark.createDataFrame([("stop",)], "word string")
+    kept = sorted(r.word for r in lookups.drop_stopwords(words, stop).collect())
+    assert kept == ["Stop", "abc", "abc", "stop "]
+
+
+def test_with_user_id_adds_a_column(spark):
+    from adlens.operators.users import with_user_id
+
+    log = make_log(spark, [{"sessionid": "a", "mac": "aa:bb"}, {"sessionid": "b"}])
+    got = {r.sessionid: r.user_id for r in with_user_id(log).collect()}
+    assert got == {"a": "MCaa:bb", "b": "其他"}
