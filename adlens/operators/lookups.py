@@ -36,9 +36,11 @@ def parse_app_dict(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_stopwords(lines: DataFrame) -> DataFrame:
-    """``[line]`` to ``[word]``: each whole, untrimmed line is a word."""
-    return lines.select(F.col("line").alias("word")).distinct()
+def parse_stopwords(lines: DataFrame, distinct: bool = True) -> DataFrame:
+    """``[line]`` to ``[word]``: each whole, untrimmed line is a word, once
+    (or as often as listed with ``distinct=False``)."""
+    words = lines.select(F.col("line").alias("word"))
+    return words.distinct() if distinct else words
 
 
 # Prefix of the stand-in join keys given to rows that must match nothing.  It

@@ -36,8 +36,9 @@ def build_user_profiles(spark: SparkSession, log_path: str, dict_path: str,
     answers = spread_narrow_input(read_geo_responses(spark, responses_path), "doc_id")
     answered = materialize(geo.responses_by_cell(answers))
     entries = materialize(profiles.tag_entries(log))
+    stopwords = read_stopwords(spark, stopwords_path, distinct=False)
     weights = profiles.resolve_tag_entries(
-        entries, read_app_dict(spark, dict_path), read_stopwords(spark, stopwords_path),
+        entries, read_app_dict(spark, dict_path), stopwords,
         geo.cell_areas_from_answers(cache, answered))
     day_profiles = materialize(profiles.format_profiles(weights, day))
     upsert_profiles(spark, day_profiles, store_path, day)

@@ -43,8 +43,9 @@ def _dict(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_app_dict(spark, table(data_dir, "app_dict_lines"))
 
 
-def _stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stopwords(spark, table(data_dir, "stopword_lines"))
+def _stopwords(spark: SparkSession, data_dir: str, distinct: bool = False) -> DataFrame:
+    """The stop list; lookups need no de-duplication, the stop-list query does."""
+    return read_stopwords(spark, table(data_dir, "stopword_lines"), distinct=distinct)
 
 
 def _cache(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +163,7 @@ def read_app_dict_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_stopwords_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stopwords(spark, data_dir)
+    return _stopwords(spark, data_dir, distinct=True)
 
 
 # Users and tags ----------------------------------------------------------------

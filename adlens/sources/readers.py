@@ -77,11 +77,13 @@ def read_app_dict(spark: SparkSession, path: str, fmt: str = "auto") -> DataFram
     return parse_app_dict(read_lines(spark, path, fmt))
 
 
-def read_stopwords(spark: SparkSession, path: str, fmt: str = "auto") -> DataFrame:
-    """Keyword stop list ``[word]``."""
+def read_stopwords(spark: SparkSession, path: str, fmt: str = "auto",
+                   distinct: bool = True) -> DataFrame:
+    """Keyword stop list ``[word]``.  ``distinct=False`` skips removing
+    repeated lines, which an anti-join against the list does not need."""
     from adlens.operators.lookups import parse_stopwords
 
-    return parse_stopwords(read_lines(spark, path, fmt))
+    return parse_stopwords(read_lines(spark, path, fmt), distinct)
 
 
 _AREA_CACHE_READ_SCHEMA = T.StructType([
