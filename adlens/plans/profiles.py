@@ -23,7 +23,7 @@ def build_user_profiles(spark: SparkSession, log_path: str, dict_path: str,
     profile per user for ``day`` in the profile store at ``store_path``.
 
     ``day`` labels the output and filters nothing.  The log is scanned once:
-    its tags are summed per user into a checkpoint, from which both the
+    its tags are summed per user into a staged table, from which both the
     profiles and the day's cells for the cache update are derived.  Only ``day``'s rows of
     the users present are replaced; every other stored row is kept, and a
     rerun gives the same store.  When ``new_cache_path`` is given, cells
@@ -34,13 +34,13 @@ def build_user_profiles(spark: SparkSession, log_path: str, dict_path: str,
     log = spread_narrow_input(read_ad_log(spark, log_path), "sessionid")
     cache = read_area_cache(spark, cache_path)
     answers = spread_narrow_input(read_geo_responses(spark, responses_path), "doc_id")
-    answered = materialize(geo.responses_by_cell(answers))
-    entries = materialize(profiles.tag_entries(log))
+    answered = materialize(geo.responses_by_cell(answers), "answered_cells")
+    entries = materialize(profiles.tag_entries(log), "tag_entries")
     stopwords = read_stopwords(spark, stopwords_path, distinct=False)
     weights = profiles.resolve_tag_entries(
         entries, read_app_dict(spark, dict_path), stopwords,
         geo.cell_areas_from_answers(cache, answered))
-    day_profiles = materialize(profiles.format_profiles(weights, day))
+    day_profiles = materialize(profiles.format_profiles(weights, day), "day_profiles")
     upsert_profiles(spark, day_profiles, store_path, day)
     if new_cache_path is not None:
         resolved = geo.resolve_cells(profiles.entry_cells(entries), cache, answered)

@@ -36,7 +36,7 @@ def daily_reports_job(spark: SparkSession, log_path: str) -> DataFrame:
 def region_counts_job(spark: SparkSession, log_path: str, out_path: str) -> DataFrame:
     """Count events per province and city and store them as JSON in
     province/city folders.  Returns the counts."""
-    counts = materialize(funnel.region_counts(read_ad_log(spark, log_path)))
+    counts = materialize(funnel.region_counts(read_ad_log(spark, log_path)), "region_counts")
     write_region_json(counts, out_path)
     return counts
 
@@ -44,7 +44,7 @@ def region_counts_job(spark: SparkSession, log_path: str, out_path: str) -> Data
 def export_region_funnel_parquet(spark: SparkSession, log_path: str, out_path: str) -> DataFrame:
     """Store the region funnel as Parquet partitioned by province and city.
     Returns the report."""
-    report = materialize(funnel.funnel_by_region(read_ad_log(spark, log_path)))
+    report = materialize(funnel.funnel_by_region(read_ad_log(spark, log_path)), "region_funnel")
     write_region_parquet(report, out_path)
     return report
 
@@ -52,7 +52,7 @@ def export_region_funnel_parquet(spark: SparkSession, log_path: str, out_path: s
 def export_region_counts_jdbc(spark: SparkSession, log_path: str, url: str, table: str,
                               properties: dict[str, str] | None = None) -> DataFrame:
     """Append the region event counts to a relational table.  Returns the counts."""
-    counts = materialize(funnel.region_counts(read_ad_log(spark, log_path)))
+    counts = materialize(funnel.region_counts(read_ad_log(spark, log_path)), "region_counts")
     write_report_jdbc(counts, url, table, properties)
     return counts
 
@@ -64,7 +64,7 @@ def app_report_job(spark: SparkSession, dict_path: str, log_path: str,
     report = apps.funnel_by_app(read_ad_log(spark, log_path), read_app_dict(spark, dict_path),
                                 rules)
     if out_path is not None:
-        report = materialize(report)
+        report = materialize(report, "app_funnel")
         write_report_lines(apps.report_lines(report), out_path)
     return report
 
@@ -72,7 +72,7 @@ def app_report_job(spark: SparkSession, dict_path: str, log_path: str,
 def app_report_lines_job(spark: SparkSession, dict_path: str, log_path: str,
                          out_path: str) -> DataFrame:
     """Render the exclusive-rule app funnel as text lines and store them."""
-    lines = materialize(apps.report_lines(
-        apps.funnel_by_app(read_ad_log(spark, log_path), read_app_dict(spark, dict_path))))
+    lines = apps.report_lines(
+        apps.funnel_by_app(read_ad_log(spark, log_path), read_app_dict(spark, dict_path)))
     write_report_lines(lines, out_path)
-    return lines
+    return spark.read.text(out_path).withColumnRenamed("value", "line")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,12 +41,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/adlens/{name}-{uuid.uuid4().hex[:16]}"
 
 
-def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
     Used where one result feeds several writes, or where a job replaces data
-    it has read: the checkpoint is complete before anything is replaced, and
-    a lost executor does not force a rescan of the inputs.
+    it has read: the table is complete before anything is replaced, a lost
+    executor does not force a rescan of the inputs, and the planner sees the
+    table's real size when it picks join strategies.  The table is left in
+    place because the returned DataFrame reads from it.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

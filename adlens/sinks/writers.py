@@ -70,8 +70,8 @@ def upsert_profiles(spark: SparkSession, new_rows: DataFrame, path: str, day: st
 
     Only ``day``'s partition is rewritten: it keeps the stored rows of users
     absent from ``new_rows`` and takes the new value of every present user.
-    The merged partition is computed completely into the shared checkpoint
-    folder before it replaces the old one.  Assumes a single writer per store.
+    The merged partition is written completely to a staging table in the
+    shared folder before it replaces the old one.  Assumes a single writer per store.
     The store is created if absent; a rerun with the same rows changes nothing.
     """
     fresh = new_rows.filter(F.col("day") == day).select("user_id", "day", "tags_text")
@@ -80,6 +80,6 @@ def upsert_profiles(spark: SparkSession, new_rows: DataFrame, path: str, day: st
         merged = fresh
     else:
         merged = merge_profiles(stored.filter(F.col("day") == day), fresh, day)
-    staged = materialize(merged.select("user_id", "tags_text", "day"))
+    staged = materialize(merged.select("user_id", "tags_text", "day"), "profile_merge")
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
