@@ -30,6 +30,7 @@ from adlens.streaming import jobs as streams
 
 
 def table(data_dir: str, name: str) -> str:
+    """The location of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -64,83 +65,101 @@ def _cell_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 # Funnel reports -------------------------------------------------------------
 
 def funnel_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard funnel per (province, city); NULL where no event contributes."""
     return reports.funnel_report_job(spark, table(data_dir, "ad_log"), "region")
 
 
 def funnel_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard funnel per carrier name."""
     return reports.funnel_report_job(spark, table(data_dir, "ad_log"), "carrier")
 
 
 def funnel_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard funnel per network type name."""
     return reports.funnel_report_job(spark, table(data_dir, "ad_log"), "network")
 
 
 def funnel_by_device_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard funnel per device type code."""
     return reports.funnel_report_job(spark, table(data_dir, "ad_log"), "device_type")
 
 
 def funnel_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard funnel per operating-system code."""
     return reports.funnel_report_job(spark, table(data_dir, "ad_log"), "os")
 
 
 def funnel_by_media_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard funnel per media type code."""
     return reports.funnel_report_job(spark, table(data_dir, "ad_log"), "media_type")
 
 
 def funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard funnel per ad platform id."""
     return reports.funnel_report_job(spark, table(data_dir, "ad_log"), "channel")
 
 
 def daily_funnel_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All seven standard reports as ``[dimension, key1, key2, *measures]``, from one scan."""
     return reports.daily_reports_job(spark, table(data_dir, "ad_log"))
 
 
 def region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per (province, city), also stored as JSON in province/city folders."""
     return reports.region_counts_job(spark, table(data_dir, "ad_log"),
                                      fresh_dir(spark, "region_counts"))
 
 
 def export_region_funnel_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region funnel, also stored as Parquet partitioned by province, then city."""
     return reports.export_region_funnel_parquet(spark, table(data_dir, "ad_log"),
                                                 fresh_dir(spark, "region_funnel"))
 
 
 def funnel_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exclusive-rule app funnel with dictionary fallback; the rows are also rendered as text lines."""
     return reports.app_report_job(spark, table(data_dir, "app_dict_lines"),
                                   table(data_dir, "ad_log"), fresh_dir(spark, "app_report"))
 
 
 def funnel_by_app_standard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard-rule app funnel, reconciling with the region and device reports."""
     return reports.app_report_job(spark, table(data_dir, "app_dict_lines"),
                                   table(data_dir, "ad_log"), rules="standard")
 
 
 def funnel_by_app_raw_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exclusive-rule app funnel grouped by the app name exactly as logged."""
     return apps.funnel_by_app_raw_names(_log(spark, data_dir))
 
 
 def app_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exclusive-rule app funnel rendered as ``name:v1,...,v9`` lines and stored as text."""
     return reports.app_report_lines_job(spark, table(data_dir, "app_dict_lines"),
                                         table(data_dir, "ad_log"),
                                         fresh_dir(spark, "app_report_lines"))
 
 
 def approx_users_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per (province, city) from HLL sketches."""
     return apps.approx_users_by_region(_log(spark, data_dir))
 
 
 def approx_users_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per resolved app name from HLL sketches."""
     return apps.approx_users_by_app(_log(spark, data_dir), _dict(spark, data_dir))
 
 
 # Ingest ---------------------------------------------------------------------
 
 def ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines typed into the 85-column log and stored; short lines are quarantined."""
     return ingest_jobs.ingest_log(spark, table(data_dir, "raw_ad_lines"),
                                   fresh_dir(spark, "ad_log"), fresh_dir(spark, "short_lines"))
 
 
 def short_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines with fewer than 85 fields, with their field count, stored in a quarantine folder."""
     out = fresh_dir(spark, "short_lines")
     lines = read_lines(spark, table(data_dir, "raw_ad_lines"))
     write_short_lines(ingest.short_log_lines(lines), out)
@@ -148,61 +167,74 @@ def short_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric column, how many kept raw lines hold a field that is not a valid number."""
     lines = spread_narrow_input(read_lines(spark, table(data_dir, "raw_ad_lines")), "line")
     return ingest.ingest_parse_failures(lines)
 
 
 def daily_region_report_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the raw lines, then report the region funnel from the stored log."""
     return ingest_jobs.daily_region_report_from_raw(
         spark, table(data_dir, "raw_ad_lines"), fresh_dir(spark, "ad_log"),
         fresh_dir(spark, "short_lines"))
 
 
 def read_app_dict_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The app dictionary: one name (the greatest) per app id."""
     return _dict(spark, data_dir)
 
 
 def read_stopwords_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword stop list, one row per distinct line."""
     return _stopwords(spark, data_dir, distinct=True)
 
 
 # Users and tags ----------------------------------------------------------------
 
 def event_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user id chosen for every event."""
     return users.event_user_ids(_log(spark, data_dir, spread=True))
 
 
 def slot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slot type (``LC``) and slot name (``LN``) tags of every event."""
     return tags.family_tags(_log(spark, data_dir, spread=True), "slot")
 
 
 def app_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App name (``APP``) tag of every event, with dictionary fallback."""
     return tags.family_tags(_log(spark, data_dir, spread=True), "app", app_dict=_dict(spark, data_dir))
 
 
 def device_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating system, network and carrier code tags of every event."""
     return tags.family_tags(_log(spark, data_dir, spread=True), "device")
 
 
 def channel_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad platform (``CN``) tag of every event."""
     return tags.family_tags(_log(spark, data_dir, spread=True), "channel")
 
 
 def keyword_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword (``K``) tags: 3 to 8 code points, stop words removed."""
     return tags.family_tags(_log(spark, data_dir, spread=True), "keyword",
                             stopwords=_stopwords(spark, data_dir))
 
 
 def location_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province (``ZP``) and city (``ZC``) tags of every event."""
     return tags.family_tags(_log(spark, data_dir, spread=True), "location")
 
 
 def business_area_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business-area tags of in-box events from the cache, else from geocoder answers."""
     return tags.family_tags(_log(spark, data_dir, spread=True), "area",
                             areas_by_cell=_cell_areas(spark, data_dir))
 
 
 def event_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tag of every event with its rule family."""
     return tags.event_tags(_log(spark, data_dir, spread=True), _dict(spark, data_dir),
                            _stopwords(spark, data_dir), _cell_areas(spark, data_dir))
 
@@ -215,11 +247,13 @@ def apply_tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag weights summed per (user, tag) over the whole log."""
     return profiles.user_tag_weights(_log(spark, data_dir, spread=True), _dict(spark, data_dir),
                                      _stopwords(spark, data_dir), _cell_areas(spark, data_dir))
 
 
 def tag_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and total weight per tag."""
     return profiles.tag_audience_sizes(user_tag_weights(spark, data_dir))
 
 
@@ -233,6 +267,7 @@ def _seeded_store(spark: SparkSession, data_dir: str) -> str:
 
 
 def build_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily profile job over a store seeded from the stored history; returns the day's profiles."""
     store = _seeded_store(spark, data_dir)
     return build_profiles_job(
         spark, table(data_dir, "ad_log"), table(data_dir, "app_dict_lines"),
@@ -242,6 +277,7 @@ def build_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole profile store after merging the day's new profiles into the stored history."""
     store = _seeded_store(spark, data_dir)
     weights = user_tag_weights(spark, data_dir)
     new_rows = profiles.format_profiles(weights, DEFAULT_DAY)
@@ -250,68 +286,83 @@ def upsert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored profile text read back as one row per (user, day, tag)."""
     return profiles.parse_profiles(read_profile_history(spark, table(data_dir, "profile_history")))
 
 
 def profile_history_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored profiles as one row per user and one column per day."""
     return profiles.profiles_wide(read_profile_history(spark, table(data_dir, "profile_history")))
 
 
 # Geo and points of interest ----------------------------------------------------
 
 def read_area_cache_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area cache: non-blank area names per cached cell."""
     return _cache(spark, data_dir)
 
 
 def valid_geo_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocoder answers that are JSON objects with a non-zero status and a regeocode object."""
     return responses.valid_geo_responses(_answers(spark, data_dir))
 
 
 def response_business_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered business-area names of every geocoder answer."""
     return responses.response_business_areas(_answers(spark, data_dir))
 
 
 def event_geo_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-box events with their coordinates and precision-6 geohash."""
     return geo.event_geo_cells(_log(spark, data_dir, spread=True))
 
 
 def events_with_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-box events with their cell's cached areas (NULL when not cached)."""
     return geo.events_with_areas(_log(spark, data_dir, spread=True), _cache(spark, data_dir))
 
 
 def resolve_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncached event cells with the areas of their lowest-``doc_id`` answer, else NULL."""
     return geo.resolve_missing_cells(_log(spark, data_dir, spread=True), _cache(spark, data_dir),
                                      _answers(spark, data_dir))
 
 
 def update_area_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cache grown by newly resolved cells, stored as a new snapshot."""
     return geo_jobs.update_area_cache_job(
         spark, table(data_dir, "ad_log"), table(data_dir, "area_cache"),
         table(data_dir, "geo_responses"), fresh_dir(spark, "area_cache"))
 
 
 def cell_cache_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the cache and the answers cover the day's in-box events and cells."""
     return geo.cell_cache_coverage(_log(spark, data_dir, spread=True), _cache(spark, data_dir),
                                    _answers(spark, data_dir))
 
 
 def flatten_pois(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per point-of-interest object of every usable answer."""
     return responses.flatten_pois(_answers(spark, data_dir))
 
 
 def poi_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points of interest per business area, smallest counts first."""
     return geo_jobs.poi_area_counts_job(spark, table(data_dir, "geo_responses"))
 
 
 def poi_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point-of-interest type labels, smallest counts first."""
     return geo_jobs.poi_type_counts_job(spark, table(data_dir, "geo_responses"))
 
 
 def running_poi_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running point totals per business area in ``doc_id`` order."""
     return poi.running_poi_area_counts(responses.flatten_pois(_answers(spark, data_dir)))
 
 
 def running_poi_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running type-label totals in ``doc_id`` order."""
     return poi.running_poi_type_counts(responses.flatten_pois(_answers(spark, data_dir)))
 
 
@@ -326,16 +377,19 @@ def _run_stream(start, spark: SparkSession, data_dir: str, name: str, **kwargs)
 
 
 def stream_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region event counts kept by a stream over the log, read after it has caught up."""
     out = _run_stream(streams.stream_region_counts, spark, data_dir, "stream_region_counts")
     return streams.read_region_counts_result(spark, out)
 
 
 def stream_funnel_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region funnel kept by a stream over the log, read after it has caught up."""
     out = _run_stream(streams.stream_funnel_by_region, spark, data_dir, "stream_funnel")
     return streams.read_funnel_result(spark, out)
 
 
 def stream_user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User tag weights kept by a stream over the log, read after it has caught up."""
     out = _run_stream(streams.stream_user_tag_weights, spark, data_dir, "stream_tag_weights",
                       app_dict=_dict(spark, data_dir), stopwords=_stopwords(spark, data_dir),
                       areas_by_cell=_cell_areas(spark, data_dir))
