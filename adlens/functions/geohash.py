@@ -28,10 +28,21 @@ def _bits(precision: int) -> tuple[int, int]:
 
 
 def quantise_sql(expr: str, low: float, span: float, bits: int) -> str:
-    """SQL text: the cell index of ``expr`` among ``2^bits`` steps over [low, low+span]."""
+    """SQL text: the cell index of ``expr`` among ``2^bits`` steps over [low, low+span].
+
+    The arithmetic estimate can be off by one next to a cell edge, because
+    ``expr - low`` is rounded.  Cell edges are exact binary fractions, so the
+    estimate is corrected by comparing ``expr`` with its cell's edges, which
+    gives the same cell as bisection for every double.
+    """
     steps = 1 << bits
-    return (f"least(greatest(CAST(floor((({expr}) - ({low!r}D)) / {span!r}D * {float(steps)!r}D)"
-            f" AS BIGINT), 0L), {steps - 1}L)")
+    width = span / steps
+    k = (f"least(greatest(CAST(floor((({expr}) - ({low!r}D)) / {span!r}D * {float(steps)!r}D)"
+         f" AS BIGINT), 0L), {steps - 1}L)")
+    lower = f"({low!r}D + {k} * {width!r}D)"
+    upper = f"({low!r}D + ({k} + 1L) * {width!r}D)"
+    return (f"least(greatest(CASE WHEN ({expr}) < {lower} THEN {k} - 1L "
+            f"WHEN ({expr}) >= {upper} THEN {k} + 1L ELSE {k} END, 0L), {steps - 1}L)")
 
 
 def digits_sql(x: str, y: str, precision: int) -> str:
@@ -83,6 +94,19 @@ def _digits_column(x: Column, y: Column, precision: int) -> Column:
     return F.concat(*chars)
 
 
+def _quantise_column(value: Column, low: float, span: float, bits: int) -> Column:
+    """Column form of :func:`quantise_sql`."""
+    steps = 1 << bits
+    width = span / steps
+    k = F.least(F.greatest(
+        F.floor((value - F.lit(low)) / F.lit(span) * F.lit(float(steps))).cast("long"),
+        F.lit(0)), F.lit(steps - 1))
+    corrected = (F.when(value < F.lit(low) + k * F.lit(width), k - 1)
+                 .when(value >= F.lit(low) + (k + 1) * F.lit(width), k + 1)
+                 .otherwise(k))
+    return F.least(F.greatest(corrected, F.lit(0)), F.lit(steps - 1))
+
+
 def geohash(lon: Column | str, lat: Column | str, precision: int = 6) -> Column:
     """Geohash of (lon, lat) as one Column expression.
 
@@ -94,11 +118,7 @@ def geohash(lon: Column | str, lat: Column | str, precision: int = 6) -> Column:
     lat_c = F.col(lat) if isinstance(lat, str) else lat
     lon_bits, lat_bits = _bits(precision)
 
-    def quantise(value: Column, low: float, span: float, bits: int) -> Column:
-        cell = F.floor((value - F.lit(low)) / F.lit(span) * F.lit(float(1 << bits))).cast("long")
-        return F.least(F.greatest(cell, F.lit(0)), F.lit((1 << bits) - 1))
-
-    point = F.struct(quantise(lon_c, -180.0, 360.0, lon_bits).alias("x"),
-                     quantise(lat_c, -90.0, 180.0, lat_bits).alias("y"))
+    point = F.struct(_quantise_column(lon_c, -180.0, 360.0, lon_bits).alias("x"),
+                     _quantise_column(lat_c, -90.0, 180.0, lat_bits).alias("y"))
     text = F.transform(F.array(point), lambda p: _digits_column(p["x"], p["y"], precision))
     return F.when(lon_c.isNotNull() & lat_c.isNotNull(), text.getItem(0))

@@ -31,7 +31,7 @@ located AS (
   FROM u
 ),
 inbox AS (
-  SELECT sessionid, user_id, lon_deg, lat_deg, CAST(least(greatest(floor((lon_deg - (-180.0)) / 360.0 * 32768.0), 0), 32767) AS BIGINT) AS gx, CAST(least(greatest(floor((lat_deg - (-90.0)) / 180.0 * 32768.0), 0), 32767) AS BIGINT) AS gy
+  SELECT sessionid, user_id, lon_deg, lat_deg, least(greatest(CASE WHEN lon_deg < -180.0 + CAST(least(greatest(floor((lon_deg - (-180.0)) / 360.0 * 32768.0), 0), 32767) AS BIGINT) * 0.010986328125 THEN CAST(least(greatest(floor((lon_deg - (-180.0)) / 360.0 * 32768.0), 0), 32767) AS BIGINT) - 1 WHEN lon_deg >= -180.0 + (CAST(least(greatest(floor((lon_deg - (-180.0)) / 360.0 * 32768.0), 0), 32767) AS BIGINT) + 1) * 0.010986328125 THEN CAST(least(greatest(floor((lon_deg - (-180.0)) / 360.0 * 32768.0), 0), 32767) AS BIGINT) + 1 ELSE CAST(least(greatest(floor((lon_deg - (-180.0)) / 360.0 * 32768.0), 0), 32767) AS BIGINT) END, 0), 32767) AS gx, least(greatest(CASE WHEN lat_deg < -90.0 + CAST(least(greatest(floor((lat_deg - (-90.0)) / 180.0 * 32768.0), 0), 32767) AS BIGINT) * 0.0054931640625 THEN CAST(least(greatest(floor((lat_deg - (-90.0)) / 180.0 * 32768.0), 0), 32767) AS BIGINT) - 1 WHEN lat_deg >= -90.0 + (CAST(least(greatest(floor((lat_deg - (-90.0)) / 180.0 * 32768.0), 0), 32767) AS BIGINT) + 1) * 0.0054931640625 THEN CAST(least(greatest(floor((lat_deg - (-90.0)) / 180.0 * 32768.0), 0), 32767) AS BIGINT) + 1 ELSE CAST(least(greatest(floor((lat_deg - (-90.0)) / 180.0 * 32768.0), 0), 32767) AS BIGINT) END, 0), 32767) AS gy
   FROM located
   WHERE lon_deg BETWEEN 73 AND 136 AND lat_deg BETWEEN 3 AND 54
 ),
@@ -71,7 +71,7 @@ areas AS (
   FROM geo_responses g LEFT JOIN valid v ON v.doc_id = g.doc_id
 ),
 answered AS (
-  SELECT a.doc_id, a.areas, g.lon_deg, g.lat_deg, CAST(least(greatest(floor((lon_deg - (-180.0)) / 360.0 * 32768.0), 0), 32767) AS BIGINT) AS gx, CAST(least(greatest(floor((lat_deg - (-90.0)) / 180.0 * 32768.0), 0), 32767) AS BIGINT) AS gy
+  SELECT a.doc_id, a.areas, g.lon_deg, g.lat_deg, least(greatest(CASE WHEN lon_deg < -180.0 + CAST(least(greatest(floor((lon_deg - (-180.0)) / 360.0 * 32768.0), 0), 32767) AS BIGINT) * 0.010986328125 THEN CAST(least(greatest(floor((lon_deg - (-180.0)) / 360.0 * 32768.0), 0), 32767) AS BIGINT) - 1 WHEN lon_deg >= -180.0 + (CAST(least(greatest(floor((lon_deg - (-180.0)) / 360.0 * 32768.0), 0), 32767) AS BIGINT) + 1) * 0.010986328125 THEN CAST(least(greatest(floor((lon_deg - (-180.0)) / 360.0 * 32768.0), 0), 32767) AS BIGINT) + 1 ELSE CAST(least(greatest(floor((lon_deg - (-180.0)) / 360.0 * 32768.0), 0), 32767) AS BIGINT) END, 0), 32767) AS gx, least(greatest(CASE WHEN lat_deg < -90.0 + CAST(least(greatest(floor((lat_deg - (-90.0)) / 180.0 * 32768.0), 0), 32767) AS BIGINT) * 0.0054931640625 THEN CAST(least(greatest(floor((lat_deg - (-90.0)) / 180.0 * 32768.0), 0), 32767) AS BIGINT) - 1 WHEN lat_deg >= -90.0 + (CAST(least(greatest(floor((lat_deg - (-90.0)) / 180.0 * 32768.0), 0), 32767) AS BIGINT) + 1) * 0.0054931640625 THEN CAST(least(greatest(floor((lat_deg - (-90.0)) / 180.0 * 32768.0), 0), 32767) AS BIGINT) + 1 ELSE CAST(least(greatest(floor((lat_deg - (-90.0)) / 180.0 * 32768.0), 0), 32767) AS BIGINT) END, 0), 32767) AS gy
   FROM areas a JOIN geo_responses g ON g.doc_id = a.doc_id
   WHERE len(a.areas) > 0 AND g.lon_deg IS NOT NULL AND g.lat_deg IS NOT NULL
 ),

@@ -120,6 +120,10 @@ def test_geohash_matches_bisection(spark):
     rnd = random.Random(7)
     pts = [(rnd.uniform(-180, 180), rnd.uniform(-90, 90)) for _ in range(2000)]
     pts += [(73.0, 3.0), (136.0, 54.0), (0.0, 0.0), (-180.0, -90.0), (179.999999, 89.999999)]
+    # Points on exact cell edges and a hair below them, where rounding of
+    # the quantisation could otherwise pick the neighbouring cell.
+    pts += [(-180.0 + k * 360.0 / 32768, -90.0 + k * 180.0 / 32768) for k in range(0, 32768, 997)]
+    pts += [(-1.4694513728338006e-27, -1e-300), (1e-300, -1.4694513728338006e-27)]
     df = spark.createDataFrame(pts, "lon double, lat double")
     for precision in (5, 6, 7):
         got = [r.g for r in with_geohash(df, "lon", "lat", "g", precision).collect()]
