@@ -58,3 +58,95 @@ def test_doubles_round_trip(spark, values):
     df = spark.createDataFrame([(repr(v),) for v in values], "s string")
     got = [r[0] for r in df.select(jvm_double("s")).collect()]
     assert all(g == v or (math.isnan(g) and math.isnan(v)) for g, v in zip(got, values))
+
+
+flag = st.one_of(st.none(), st.sampled_from([0, 1, 2, 3, 4, 5]))
+money = st.one_of(st.none(), st.sampled_from([0.0, 125.0, 2000.0, 3375.0]))
+events = st.lists(st.tuples(st.sampled_from(["p", "q"]), flag, flag, flag, flag, flag, flag,
+                            st.one_of(st.none(), st.sampled_from([0, 7])), money, money),
+                  min_size=1, max_size=60)
+FLAG_COLUMNS = ["requestmode", "processnode", "iseffective", "isbilling", "isbid", "iswin",
+                "adorderid", "winprice", "adpayment"]
+
+
+def _standard(rows):
+    out = {}
+    for key, rm, pn, eff, bill, bid, win, order, wp, ap in rows:
+        acc = out.setdefault(key, [None] * 9)
+
+        def add(i, cond, value=1):
+            if cond and value is not None:
+                acc[i] = (acc[i] or 0) + value
+        billed = eff == 1 and bill == 1
+        add(0, rm == 1 and pn is not None and pn >= 1)
+        add(1, rm == 1 and pn is not None and pn >= 2)
+        add(2, rm == 1 and pn == 3)
+        add(3, billed and bid == 1)
+        add(4, billed and win == 1 and order is not None and order != 0)
+        add(5, rm == 2 and eff == 1)
+        add(6, rm == 3 and eff == 1)
+        add(7, billed and win == 1, None if wp is None else wp / 1000)
+        add(8, billed and win == 1, None if ap is None else ap / 1000)
+    return out
+
+
+def _exclusive(rows):
+    out = {}
+    for key, rm, pn, eff, bill, bid, win, order, wp, ap in rows:
+        rm, pn, eff, bill, bid, win, order = (v or 0 for v in (rm, pn, eff, bill, bid, win, order))
+        wp, ap = wp or 0.0, ap or 0.0
+        acc = out.setdefault(key, [0, 0, 0, 0, 0, 0, 0, 0.0, 0.0])
+        billed = eff == 1 and bill == 1
+        bid_branch = billed and bid == 1
+        win_branch = not bid_branch and billed and win == 1 and order != 0
+        for i, cond in enumerate([rm == 1 and pn in (1, 2, 3), rm == 1 and pn in (2, 3),
+                                  rm == 1 and pn == 3, bid_branch or win_branch, win_branch,
+                                  rm == 2 and eff == 1, rm == 3 and eff == 1]):
+            acc[i] += 1 if cond else 0
+        if win_branch:
+            acc[7] += wp / 1000
+            acc[8] += ap / 1000
+    return out
+
+
+@settings(max_examples=6, deadline=None)
+@given(events)
+def test_funnel_rules_match_row_by_row_python(spark, rows):
+    from adlens.operators import apps, funnel
+    from tests.conftest import make_log
+
+    log = make_log(spark, [dict(zip(["provincename"] + FLAG_COLUMNS, r), appname=r[0]) for r in rows])
+    std = {r.provincename: [r[m] for m in funnel.MEASURES] for r in funnel.funnel_report(
+        log, ["provincename"]).collect()}
+    exc = {r.app_name: [r[m] for m in funnel.MEASURES] for r in apps.funnel_by_app(log, None).collect()}
+    assert std == _standard(rows)
+    assert exc == _exclusive(rows)
+
+
+# The JVM's white space: ASCII white space, U+001C..U+001F, the space
+# separators except no-break spaces, and the line/paragraph separators.
+JVM_SPACE = set("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+                "\u2006\u2008\u2009\u200a\u2028\u2029\u205f\u3000")
+# Blank and non-blank values, including the no-break spaces (U+00A0, U+2007,
+# U+202F), which are not white space to the JVM.
+id_values = st.one_of(st.none(), st.sampled_from(
+    ["", " ", "\t", "\u3000", "\u2028 ", "\x1c", "\u00a0", "\u2007", "\u202f", "x", " y"]))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.lists(id_values, min_size=15, max_size=15), min_size=1, max_size=40))
+def test_user_id_matches_python(spark, id_rows):
+    from adlens.operators.users import event_user_ids
+    from adlens.schema import DEVICE_ID_PRIORITY
+    from tests.conftest import make_log
+
+    rows = [{"sessionid": str(i), **{c: v for (c, _), v in zip(DEVICE_ID_PRIORITY, ids)}}
+            for i, ids in enumerate(id_rows)]
+    got = {r.sessionid: r.user_id for r in event_user_ids(make_log(spark, rows)).collect()}
+    for i, ids in enumerate(id_rows):
+        expected = "其他"
+        for (_, prefix), v in zip(DEVICE_ID_PRIORITY, ids):
+            if v is not None and any(ch not in JVM_SPACE for ch in v):
+                expected = prefix + v
+                break
+        assert got[str(i)] == expected
