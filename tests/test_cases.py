@@ -30,6 +30,7 @@ def test_double_fields_follow_jvm_rules(spark):
 
 
 def test_split_keeps_lines_of_85_fields_or_more(spark):
+    # Made-up log lines: short, exact, long, all-empty, empty and junk lines.
     base = ",".join(["s1"] + ["7"] * 84)
     lines = [",".join(["x"] * 84), base, base + ",extra", "," * 84, "", "junk"]
     typed = ingest.typed_log(lines_df(spark, lines))
@@ -43,6 +44,7 @@ def test_split_keeps_lines_of_85_fields_or_more(spark):
 
 
 def test_parse_failures_count_bad_numbers(spark):
+    # A made-up line with two deliberately unreadable numbers.
     fields = ["s"] + ["1"] * 84
     fields[8] = " 7"      # requestmode, an int with a space
     fields[9] = "inf"     # adprice, not a double
@@ -55,6 +57,7 @@ def test_parse_failures_count_bad_numbers(spark):
 
 
 def test_dictionary_keeps_greatest_name_per_id(spark):
+    # Made-up dictionary lines, some deliberately short or with doubled separators.
     lines = ["1 Beta x x a1", "2 Alpha x x a1", "3 Short x", "4\tTabbed\tx\tx\ta2\t \t",
              "5  Doubled x x a3", ""]
     got = {(r.appid, r.dict_appname) for r in lookups.parse_app_dict(lines_df(spark, lines)).collect()}
@@ -159,6 +162,7 @@ def _responses(spark, bodies):
 
 
 def test_geocoder_documents(spark):
+    # Made-up answers: valid, status 0, no regeocode, a trailing comma, empty, no POIs.
     bodies = [json.dumps(SAMPLE_DOC), '{"status": 0, "regeocode": {}}', '{"status":"1"}',
               '{"status":"1","regeocode":{"pois":[[],]}}', "", '{"status": 1, "regeocode": {"pois": []}}']
     docs = _responses(spark, bodies)
@@ -293,6 +297,7 @@ def test_report_line_format(spark):
 
 
 def test_profile_text_round_trip(spark):
+    # Made-up tags; the stored text gets two deliberately malformed items.
     weights = spark.createDataFrame(
         [("u", "b,(x)", 2), ("u", "APPz", 1), ("u", "APPa", 3), ("u", "K😀x", 1), ("u", "Ka", 4),
          ("v", "LC09", 1)], "user_id string, tag string, weight long")
