@@ -33,3 +33,12 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(q.funnel_by_region(spark, sf001))
     schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "keywords" not in schema and "title" not in schema
+
+
+def test_reports_shuffle_once(spark, sf001):
+    for fn in (q.funnel_by_region, q.funnel_by_carrier, q.funnel_by_network,
+               q.funnel_by_device_type, q.funnel_by_os, q.funnel_by_media_type,
+               q.funnel_by_channel, q.daily_funnel_reports, q.funnel_by_app_raw_names):
+        plan = _plan(fn(spark, sf001))
+        assert plan.count("Exchange hashpartitioning") == 1, fn.__name__
+        assert "BroadcastExchange" not in plan and "SortMergeJoin" not in plan, fn.__name__
