@@ -8,7 +8,7 @@ number that does not parse reads as 0, so the typed log holds no NULLs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.numbers import jvm_double, jvm_int, valid_double, valid_int
@@ -45,10 +45,16 @@ def typed_log(lines: DataFrame) -> DataFrame:
     return type_log_fields(split_log_lines(lines))
 
 
+def field_count() -> Column:
+    """Fields of a raw line: its commas plus one, counted without splitting."""
+    line = F.col("line")
+    return (F.length(line) - F.length(F.replace(line, F.lit(FIELD_SEPARATOR), F.lit(""))) + 1).cast("int")
+
+
 def short_log_lines(lines: DataFrame) -> DataFrame:
     """``[line, n_fields]`` for lines with fewer than 85 fields (commas + 1)."""
-    n = F.size(_fields()).cast("int")
-    return lines.select(F.col("line"), n.alias("n_fields")).filter(F.col("n_fields") < N_FIELDS)
+    return (lines.select(F.col("line"), field_count().alias("n_fields"))
+            .filter(F.col("n_fields") < N_FIELDS))
 
 
 def ingest_parse_failures(lines: DataFrame) -> DataFrame:
