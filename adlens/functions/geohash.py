@@ -27,22 +27,28 @@ def _bits(precision: int) -> tuple[int, int]:
     return (total + 1) // 2, total // 2
 
 
-def quantise_sql(expr: str, low: float, span: float, bits: int) -> str:
-    """SQL text: the cell index of ``expr`` among ``2^bits`` steps over [low, low+span].
+def estimate_sql(expr: str, low: float, span: float, bits: int) -> str:
+    """SQL text: the arithmetic cell index of ``expr`` among ``2^bits`` steps
+    over [low, low+span]; may be one off next to a cell edge."""
+    steps = 1 << bits
+    return (f"least(greatest(CAST(floor((({expr}) - ({low!r}D)) / {span!r}D * {float(steps)!r}D)"
+            f" AS BIGINT), 0L), {steps - 1}L)")
+
+
+def correct_sql(expr: str, estimate: str, low: float, span: float, bits: int) -> str:
+    """SQL text: ``estimate`` corrected by comparing ``expr`` with the cell's edges.
 
-    The arithmetic estimate can be off by one next to a cell edge, because
-    ``expr - low`` is rounded.  Cell edges are exact binary fractions, so the
-    estimate is corrected by comparing ``expr`` with its cell's edges, which
-    gives the same cell as bisection for every double.
+    ``expr - low`` is rounded, so the estimate can pick a neighbouring cell
+    for a point on or within rounding distance of an edge.  Cell edges are
+    exact binary fractions, so comparing against them gives the same cell as
+    bisection for every double.
     """
     steps = 1 << bits
     width = span / steps
-    k = (f"least(greatest(CAST(floor((({expr}) - ({low!r}D)) / {span!r}D * {float(steps)!r}D)"
-         f" AS BIGINT), 0L), {steps - 1}L)")
-    lower = f"({low!r}D + {k} * {width!r}D)"
-    upper = f"({low!r}D + ({k} + 1L) * {width!r}D)"
-    return (f"least(greatest(CASE WHEN ({expr}) < {lower} THEN {k} - 1L "
-            f"WHEN ({expr}) >= {upper} THEN {k} + 1L ELSE {k} END, 0L), {steps - 1}L)")
+    lower = f"({low!r}D + {estimate} * {width!r}D)"
+    upper = f"({low!r}D + ({estimate} + 1L) * {width!r}D)"
+    return (f"least(greatest(CASE WHEN ({expr}) < {lower} THEN {estimate} - 1L "
+            f"WHEN ({expr}) >= {upper} THEN {estimate} + 1L ELSE {estimate} END, 0L), {steps - 1}L)")
 
 
 def digits_sql(x: str, y: str, precision: int) -> str:
@@ -71,13 +77,16 @@ def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "geohash",
     valid = F.col(lon).isNotNull() & F.col(lat).isNotNull()
     if keep is not None:
         valid = valid & F.coalesce(keep, F.lit(False))
-    staged = df.select(
+    estimated = df.select(
         "*",
-        F.when(valid, F.expr(quantise_sql(ident(lon), -180.0, 360.0, lon_bits))).alias(x),
-        F.when(valid, F.expr(quantise_sql(ident(lat), -90.0, 180.0, lat_bits))).alias(y),
+        F.when(valid, F.expr(estimate_sql(ident(lon), -180.0, 360.0, lon_bits))).alias(x),
+        F.when(valid, F.expr(estimate_sql(ident(lat), -90.0, 180.0, lat_bits))).alias(y),
     )
+    corrected = (estimated
+                 .withColumn(x, F.expr(correct_sql(ident(lon), x, -180.0, 360.0, lon_bits)))
+                 .withColumn(y, F.expr(correct_sql(ident(lat), y, -90.0, 180.0, lat_bits))))
     digits = F.expr(f"CASE WHEN {x} IS NOT NULL THEN {digits_sql(x, y, precision)} END")
-    return staged.withColumn(out, digits).drop(x, y)
+    return corrected.withColumn(out, digits).drop(x, y)
 
 
 def _digits_column(x: Column, y: Column, precision: int) -> Column:
@@ -95,7 +104,7 @@ def _digits_column(x: Column, y: Column, precision: int) -> Column:
 
 
 def _quantise_column(value: Column, low: float, span: float, bits: int) -> Column:
-    """Column form of :func:`quantise_sql`."""
+    """Column form of :func:`estimate_sql` followed by :func:`correct_sql`."""
     steps = 1 << bits
     width = span / steps
     k = F.least(F.greatest(
