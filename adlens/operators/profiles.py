@@ -10,7 +10,7 @@ heavy devices are combined map-side like any other key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.text import literal
@@ -191,10 +191,19 @@ def merge_profiles(store: DataFrame, new_rows: DataFrame, day: str) -> DataFrame
     Other users keep their row for that day, other days are untouched, and
     nothing is summed across days.  Running the merge again on its own
     output with the same new rows changes nothing.
+
+    The new rows are read once: stored and new rows of the day are unioned
+    with a source marker, and per user the rows of the newest source are
+    kept.  A user's window holds only their stored copies plus one new row.
     """
-    fresh = new_rows.filter(F.col("day") == day).select("user_id", "day", "tags_text")
-    other_days = store.filter(~F.coalesce(F.col("day") == day, F.lit(False)))
-    kept = (store.filter(F.col("day") == day)
-            .join(fresh.select("user_id"), "user_id", "left_anti")
+    fresh = (new_rows.filter(F.col("day") == day)
+             .select("user_id", "day", "tags_text", F.lit(1).alias("__source")))
+    on_day = F.coalesce(F.col("day") == day, F.lit(False))
+    other_days = store.filter(~on_day).select("user_id", "day", "tags_text")
+    stored = store.filter(on_day).select("user_id", "day", "tags_text", F.lit(0).alias("__source"))
+    newest = F.max("__source").over(Window.partitionBy("user_id"))
+    kept = (stored.unionByName(fresh)
+            .withColumn("__newest", newest)
+            .filter(F.col("__source") == F.col("__newest"))
             .select("user_id", "day", "tags_text"))
-    return other_days.select("user_id", "day", "tags_text").unionByName(kept).unionByName(fresh)
+    return other_days.unionByName(kept)

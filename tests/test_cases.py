@@ -380,3 +380,17 @@ def test_with_user_id_adds_a_column(spark):
     log = make_log(spark, [{"sessionid": "a", "mac": "aa:bb"}, {"sessionid": "b"}])
     got = {r.sessionid: r.user_id for r in with_user_id(log).collect()}
     assert got == {"a": "MCaa:bb", "b": "其他"}
+
+
+def test_merge_keeps_copies_of_absent_users(spark):
+    day = "2026-03-14"
+    schema = "user_id string, day string, tags_text string"
+    store = spark.createDataFrame([("a", day, "(x,1)"), ("a", day, "(x,1)"), ("b", day, "(y,1)"),
+                                   ("b", day, "(y,1)"), ("a", "2026-03-13", "(o,1)")], schema)
+    new = spark.createDataFrame([("a", day, "(z,2)")], schema)
+    merged = sorted(map(tuple, profiles.merge_profiles(store, new, day).collect()))
+    assert merged == [("a", "2026-03-13", "(o,1)"), ("a", day, "(z,2)"),
+                      ("b", day, "(y,1)"), ("b", day, "(y,1)")]
+    again = sorted(map(tuple, profiles.merge_profiles(
+        spark.createDataFrame(merged, schema), new, day).collect()))
+    assert again == merged
