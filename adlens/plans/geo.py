@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import geo, poi, responses
+from adlens.plans.workspace import materialize
 from adlens.sinks.writers import write_area_cache
 from adlens.sources.readers import (
     read_ad_log, read_area_cache, read_geo_responses, spread_narrow_input,
@@ -40,3 +41,21 @@ def poi_type_counts_job(spark: SparkSession, responses_path: str, sep: str = "|"
     smallest counts first.  Bad documents are skipped."""
     answers = spread_narrow_input(read_geo_responses(spark, responses_path), "doc_id")
     return poi.poi_type_counts(responses.flatten_pois(answers), sep)
+
+
+def running_poi_counts_job(spark: SparkSession, responses_path: str, by: str = "area",
+                           sep: str = "|") -> DataFrame:
+    """Running point totals in ``doc_id`` order, per business area (``by="area"``)
+    or per type label (``by="type"``).
+
+    The running totals take two passes over the per-document counts (block
+    totals, then offsets), so the answers are parsed and flattened once into
+    a staged table that both passes read.
+    """
+    answers = spread_narrow_input(read_geo_responses(spark, responses_path), "doc_id")
+    pois = materialize(responses.flatten_pois(answers), "pois")
+    if by == "area":
+        return poi.running_poi_area_counts(pois)
+    if by == "type":
+        return poi.running_poi_type_counts(pois, sep)
+    raise ValueError(f"unknown grouping {by!r}; use 'area' or 'type'")

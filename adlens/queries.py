@@ -358,12 +358,12 @@ def poi_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_poi_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running point totals per business area in ``doc_id`` order."""
-    return poi.running_poi_area_counts(responses.flatten_pois(_answers(spark, data_dir)))
+    return geo_jobs.running_poi_counts_job(spark, table(data_dir, "geo_responses"), "area")
 
 
 def running_poi_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running type-label totals in ``doc_id`` order."""
-    return poi.running_poi_type_counts(responses.flatten_pois(_answers(spark, data_dir)))
+    return geo_jobs.running_poi_counts_job(spark, table(data_dir, "geo_responses"), "type")
 
 
 # Streaming -------------------------------------------------------------------
