@@ -185,7 +185,8 @@ def tag_audience_sizes(weights: DataFrame) -> DataFrame:
                                       F.sum("weight").cast("long").alias("total_weight"))
 
 
-def merge_profiles(store: DataFrame, new_rows: DataFrame, day: str) -> DataFrame:
+def merge_profiles(store: DataFrame, new_rows: DataFrame, day: str,
+                   mark_new: bool = False) -> DataFrame:
     """The store after replacing ``day``'s value of every user in ``new_rows``.
 
     Other users keep their row for that day, other days are untouched, and
@@ -195,6 +196,7 @@ def merge_profiles(store: DataFrame, new_rows: DataFrame, day: str) -> DataFrame
     The new rows are read once: stored and new rows of the day are unioned
     with a source marker, and per user the rows of the newest source are
     kept.  A user's window holds only their stored copies plus one new row.
+    With ``mark_new`` the result has a boolean ``is_new`` column.
     """
     fresh = (new_rows.filter(F.col("day") == day)
              .select("user_id", "day", "tags_text", F.lit(1).alias("__source")))
@@ -204,6 +206,9 @@ def merge_profiles(store: DataFrame, new_rows: DataFrame, day: str) -> DataFrame
     newest = F.max("__source").over(Window.partitionBy("user_id"))
     kept = (stored.unionByName(fresh)
             .withColumn("__newest", newest)
-            .filter(F.col("__source") == F.col("__newest"))
-            .select("user_id", "day", "tags_text"))
-    return other_days.unionByName(kept)
+            .filter(F.col("__source") == F.col("__newest")))
+    if not mark_new:
+        return other_days.unionByName(kept.select("user_id", "day", "tags_text"))
+    return (other_days.withColumn("is_new", F.lit(False))
+            .unionByName(kept.select("user_id", "day", "tags_text",
+                                     (F.col("__source") == 1).alias("is_new"))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.operators import geo, profiles
 from adlens.plans.workspace import materialize
@@ -24,12 +25,12 @@ def build_user_profiles(spark: SparkSession, log_path: str, dict_path: str,
 
     ``day`` labels the output and filters nothing.  The log is scanned once:
     its tags are summed per user into a staged table, from which both the
-    profiles and the day's cells for the cache update are derived.  Only ``day``'s rows of
-    the users present are replaced; every other stored row is kept, and a
-    rerun gives the same store.  When ``new_cache_path`` is given, cells
-    newly resolved from the geocoder answers are added to the area cache as
-    a new snapshot there.  Returns the day's profiles
-    ``[user_id, day, tags_text]``.
+    profiles and the day's cells for the cache update are derived.  Only
+    ``day``'s rows of the users present are replaced; every other stored row
+    is kept, and a rerun gives the same store.  When ``new_cache_path`` is
+    given, cells newly resolved from the geocoder answers are added to the
+    area cache as a new snapshot there.  Returns the day's profiles
+    ``[user_id, day, tags_text]``, read from the staged merge.
     """
     log = spread_narrow_input(read_ad_log(spark, log_path), "sessionid")
     cache = read_area_cache(spark, cache_path)
@@ -40,8 +41,8 @@ def build_user_profiles(spark: SparkSession, log_path: str, dict_path: str,
     weights = profiles.resolve_tag_entries(
         entries, read_app_dict(spark, dict_path), stopwords,
         geo.cell_areas_from_answers(cache, answered))
-    day_profiles = materialize(profiles.format_profiles(weights, day), "day_profiles")
-    upsert_profiles(spark, day_profiles, store_path, day)
+    staged = upsert_profiles(spark, profiles.format_profiles(weights, day), store_path, day)
+    day_profiles = staged.filter(F.col("is_new")).select("user_id", "day", "tags_text")
     if new_cache_path is not None:
         resolved = geo.resolve_cells(profiles.entry_cells(entries), cache, answered)
         write_area_cache(geo.update_area_cache(cache, resolved), new_cache_path)

@@ -64,22 +64,24 @@ def _stored_profiles(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def upsert_profiles(spark: SparkSession, new_rows: DataFrame, path: str, day: str) -> None:
+def upsert_profiles(spark: SparkSession, new_rows: DataFrame, path: str, day: str) -> DataFrame:
     """Store ``new_rows`` (``[user_id, day, tags_text]`` for ``day``) in the
     profile store at ``path``, partitioned by ``day``.
 
     Only ``day``'s partition is rewritten: it keeps the stored rows of users
     absent from ``new_rows`` and takes the new value of every present user.
     The merged partition is written completely to a staging table in the
-    shared folder before it replaces the old one.  Assumes a single writer per store.
-    The store is created if absent; a rerun with the same rows changes nothing.
+    shared folder before it replaces the old one.  Assumes a single writer per
+    store.  The store is created if absent; a rerun with the same rows changes
+    nothing.  Returns the staged partition ``[user_id, day, tags_text, is_new]``.
     """
     fresh = new_rows.filter(F.col("day") == day).select("user_id", "day", "tags_text")
     stored = _stored_profiles(spark, path)
     if stored is None:
-        merged = fresh
+        merged = fresh.withColumn("is_new", F.lit(True))
     else:
-        merged = merge_profiles(stored.filter(F.col("day") == day), fresh, day)
-    staged = materialize(merged.select("user_id", "tags_text", "day"), "profile_merge")
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        merged = merge_profiles(stored.filter(F.col("day") == day), fresh, day, mark_new=True)
+    staged = materialize(merged.select("user_id", "tags_text", "day", "is_new"), "profile_merge")
+    (staged.drop("is_new").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
+    return staged.select("user_id", "day", "tags_text", "is_new")
