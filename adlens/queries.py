@@ -55,7 +55,8 @@ def _cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geocoder answers, spread over the cores: each one is parsed as JSON."""
-    return spread_narrow_input(read_geo_responses(spark, table(data_dir, "geo_responses")), "doc_id")
+    answers = read_geo_responses(spark, table(data_dir, "geo_responses"))
+    return spread_narrow_input(answers, "doc_id")
 
 
 def _cell_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,7 @@ def export_region_funnel_parquet(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def funnel_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exclusive-rule app funnel with dictionary fallback; the rows are also rendered as text lines."""
+    """Exclusive-rule app funnel with dictionary fallback, also stored as text lines."""
     return reports.app_report_job(spark, table(data_dir, "app_dict_lines"),
                                   table(data_dir, "ad_log"), fresh_dir(spark, "app_report"))
 
@@ -159,7 +160,7 @@ def ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def short_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines with fewer than 85 fields, with their field count, stored in a quarantine folder."""
+    """Raw lines with fewer than 85 fields and their field count, stored apart."""
     out = fresh_dir(spark, "short_lines")
     lines = read_lines(spark, table(data_dir, "raw_ad_lines"))
     write_short_lines(ingest.short_log_lines(lines), out)
@@ -203,7 +204,8 @@ def slot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """App name (``APP``) tag of every event, with dictionary fallback."""
-    return tags.family_tags(_log(spark, data_dir, spread=True), "app", app_dict=_dict(spark, data_dir))
+    return tags.family_tags(_log(spark, data_dir, spread=True), "app",
+                            app_dict=_dict(spark, data_dir))
 
 
 def device_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +269,7 @@ def _seeded_store(spark: SparkSession, data_dir: str) -> str:
 
 
 def build_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily profile job over a store seeded from the stored history; returns the day's profiles."""
+    """The daily profile job on a store seeded from the history; the day's profiles."""
     store = _seeded_store(spark, data_dir)
     return build_profiles_job(
         spark, table(data_dir, "ad_log"), table(data_dir, "app_dict_lines"),
