@@ -1,6 +1,7 @@
 """Structured Streaming versions of the region reports and user tag weights."""
 
 from adlens.streaming.jobs import (
+    compact_stream_result,
     read_funnel_result,
     read_region_counts_result,
     read_tag_weights_result,
@@ -10,6 +11,7 @@ from adlens.streaming.jobs import (
 )
 
 __all__ = [
+    "compact_stream_result",
     "read_funnel_result", "read_region_counts_result", "read_tag_weights_result",
     "stream_funnel_by_region", "stream_region_counts", "stream_user_tag_weights",
 ]
