@@ -150,3 +150,23 @@ def test_user_id_matches_python(spark, id_rows):
                 expected = prefix + v
                 break
         assert got[str(i)] == expected
+
+
+tag_text = st.text(alphabet="ab,()K😀 ", min_size=1, max_size=6).filter(lambda t: "),(" not in t)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.dictionaries(tag_text, st.integers(1, 10**6), min_size=1, max_size=30))
+def test_profile_text_round_trips(spark, weights):
+    """Profile text parses back to the same (tag, weight) pairs; tags may hold
+    commas and parentheses, but not the item separator '),('."""
+    from adlens.operators import profiles
+
+    rows = [("u", t, w) for t, w in weights.items()]
+    df = spark.createDataFrame(rows, "user_id string, tag string, weight long")
+    text = profiles.format_profiles(df, "d")
+    parsed = {(r.tag, r.weight) for r in profiles.parse_profiles(text).collect()}
+    assert parsed == set(weights.items())
+    stored = text.collect()[0].tags_text
+    order = [t for t in sorted(weights, key=lambda t: t.encode("utf-8"))]
+    assert stored == ",".join(f"({t},{weights[t]})" for t in order)
