@@ -30,3 +30,20 @@ def test_poi_counts(spark, sf001, tmp_path):
     main(["poi-counts", f"{sf001}/geo_responses.parquet", out])
     assert spark.read.parquet(f"{out}/by_area").count() > 0
     assert spark.read.parquet(f"{out}/by_type").count() > 0
+
+
+def test_profiles_command(spark, sf001, tmp_path):
+    from adlens.sources.readers import read_area_cache, read_profile_store
+
+    store, cache = str(tmp_path / "store"), str(tmp_path / "cache")
+    main(["profiles", f"{sf001}/ad_log.parquet", f"{sf001}/app_dict_lines.parquet",
+          f"{sf001}/stopword_lines.parquet", f"{sf001}/area_cache.parquet",
+          f"{sf001}/geo_responses.parquet", store, "--day", "2026-03-14", "--new-cache", cache])
+    stored = read_profile_store(spark, store)
+    assert stored.select("day").distinct().collect()[0].day == "2026-03-14"
+    from adlens.operators.users import event_user_ids
+
+    users = event_user_ids(read_ad_log(spark, f"{sf001}/ad_log.parquet")).select("user_id").distinct()
+    assert stored.count() == users.count()
+    assert read_area_cache(spark, cache).count() >= read_area_cache(
+        spark, f"{sf001}/area_cache.parquet").count()
