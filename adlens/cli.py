@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen job."""
     args = _parser().parse_args(argv)
     spark = _session()
     if args.job == "ingest":

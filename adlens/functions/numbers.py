@@ -25,18 +25,22 @@ _DOUBLE_TRIM = r"\A[\x00-\x20]+|[fFdD]?[\x00-\x20]*\z"
 
 
 def valid_int_sql(expr: str) -> str:
+    """SQL text of :func:`valid_int`."""
     return f"coalesce(({expr}) rlike r'{INT_PATTERN}' AND try_cast({expr} AS INT) IS NOT NULL, false)"
 
 
 def jvm_int_sql(expr: str) -> str:
+    """SQL text of :func:`jvm_int`."""
     return f"coalesce(CASE WHEN ({expr}) rlike r'{INT_PATTERN}' THEN try_cast({expr} AS INT) END, 0)"
 
 
 def valid_double_sql(expr: str) -> str:
+    """SQL text of :func:`valid_double`."""
     return f"coalesce(({expr}) rlike r'{DOUBLE_PATTERN}', false)"
 
 
 def jvm_double_sql(expr: str) -> str:
+    """SQL text of :func:`jvm_double`."""
     core = f"regexp_replace({expr}, r'{_DOUBLE_TRIM}', '')"
     value = f"CASE WHEN endswith({core}, 'NaN') THEN double('NaN') ELSE try_cast({core} AS DOUBLE) END"
     return f"coalesce(CASE WHEN ({expr}) rlike r'{DOUBLE_PATTERN}' THEN {value} END, 0.0D)"

@@ -45,6 +45,7 @@ def not_blank(c: Column | str) -> Column:
 
 
 def is_blank(c: Column | str) -> Column:
+    """True when ``c`` is NULL, empty or only white space."""
     return ~not_blank(c)
 
 
@@ -55,4 +56,5 @@ def split_literal(c: Column | str, sep: str) -> Column:
 
 
 def split_literal_sql(expr: str, sep: str) -> str:
+    """SQL text of :func:`split_literal`."""
     return f"split({expr}, {literal(re.escape(sep))}, -1)"

@@ -80,6 +80,7 @@ def exclusive_measures() -> list[tuple[str, Column]]:
 
 
 def measures_for(rules: str) -> list[tuple[str, Column]]:
+    """The per-event measure columns of the ``standard`` or ``exclusive`` rules."""
     if rules == "standard":
         return standard_measures()
     if rules == "exclusive":
@@ -142,26 +143,32 @@ def region_counts(log: DataFrame) -> DataFrame:
 
 
 def funnel_by_region(log: DataFrame) -> DataFrame:
+    """Standard funnel per province and city."""
     return funnel_report(log, ["provincename", "cityname"])
 
 
 def funnel_by_carrier(log: DataFrame) -> DataFrame:
+    """Standard funnel per carrier name."""
     return funnel_report(log, ["ispname"])
 
 
 def funnel_by_network(log: DataFrame) -> DataFrame:
+    """Standard funnel per network type name."""
     return funnel_report(log, ["networkmannername"])
 
 
 def funnel_by_device_type(log: DataFrame) -> DataFrame:
+    """Standard funnel per device type code."""
     return funnel_report(log, ["devicetype"])
 
 
 def funnel_by_os(log: DataFrame) -> DataFrame:
+    """Standard funnel per operating-system code."""
     return funnel_report(log, ["client"])
 
 
 def funnel_by_media_type(log: DataFrame) -> DataFrame:
+    """Standard funnel per media type code."""
     return funnel_report(log, ["mediatype"])
 
 

@@ -66,6 +66,7 @@ _EMPTY_TEXTS = "CAST(array() AS ARRAY<STRING>)"
 
 
 def slot_rule_sql() -> str:
+    """SQL text of :func:`slot_rule`."""
     t = "coalesce(adspacetype, 0)"
     lc = (f"CASE WHEN {t} > 9 THEN concat('LC', CAST({t} AS STRING)) "
           f"ELSE concat('LC0', CAST({t} AS STRING)) END")
@@ -74,15 +75,18 @@ def slot_rule_sql() -> str:
 
 
 def app_rule_sql(name_col: str = APP_NAME_COL) -> str:
+    """SQL text of :func:`app_rule`."""
     text = f"concat('APP', {ident(name_col)})"
     return f"array({tag_sql(text)})"
 
 
 def area_rule_sql(areas_col: str = AREAS_COL) -> str:
+    """SQL text of :func:`area_rule`."""
     return f"transform(coalesce({ident(areas_col)}, {_EMPTY_TEXTS}), a -> {tag_sql('a')})"
 
 
 def device_rule_sql() -> str:
+    """SQL text of :func:`device_rule`."""
     return "array(" + ", ".join([
         tag_sql(_code_sql("client", OS_CODES, OS_OTHER)),
         tag_sql(_code_sql("networkmannername", NETWORK_CODES, NETWORK_OTHER)),
@@ -91,6 +95,7 @@ def device_rule_sql() -> str:
 
 
 def channel_rule_sql() -> str:
+    """SQL text of :func:`channel_rule`."""
     text = "concat('CN', CAST(coalesce(adplatformproviderid, 0) AS STRING))"
     return f"array({tag_sql(text)})"
 
@@ -106,10 +111,12 @@ KEYWORD_TAG = "concat('K', p)"
 
 
 def keyword_rule_sql() -> str:
+    """SQL text of :func:`keyword_rule`."""
     return f"transform({keyword_pieces_sql()}, p -> {tag_sql(KEYWORD_TAG)})"
 
 
 def location_rule_sql() -> str:
+    """SQL text of :func:`location_rule`."""
     return _optional_sql(
         (not_blank_sql("provincename"), "concat('ZP', provincename)"),
         (not_blank_sql("cityname"), "concat('ZC', cityname)"),
@@ -162,6 +169,7 @@ def standard_rules_sql() -> dict[str, str]:
 
 
 def standard_rules() -> dict[str, Column]:
+    """The seven standard rules as Columns, by family."""
     return {
         "slot": slot_rule(), "app": app_rule(), "area": area_rule(), "device": device_rule(),
         "channel": channel_rule(), "keyword": keyword_rule(), "location": location_rule(),

@@ -26,6 +26,7 @@ def user_id_column() -> Column:
 
 
 def with_user_id(log: DataFrame) -> DataFrame:
+    """The log plus its ``user_id`` column."""
     return log.withColumn("user_id", user_id_column())
 
 
