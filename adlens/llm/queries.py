@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm.line_dedup import drop_common_lines
 from adlens.llm.quality import quality_rules
+from adlens.llm.simhash import near_duplicates
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,3 +24,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     judged = quality_rules(_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
     return judged.select(F.col("row.doc_id").alias("doc_id"), *[c for c in judged.columns if c != "row"])
+
+
+def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that ten or more documents share."""
+    cleaned = drop_common_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select(F.col("row.doc_id").alias("doc_id"), "n_lines", "n_dropped",
+                          F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    groups = near_duplicates(_table(spark, data_dir, "documents").select("doc_id", "text"), shingle=3, max_bits=3)
+    return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+                         F.col("component").alias("component_id"))
