@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.line_dedup import drop_common_lines
+from adlens.llm.mixing import mix
+from adlens.llm.packing import pack, shards_for, token_pieces
 from adlens.llm.quality import quality_rules
 from adlens.llm.simhash import near_duplicates
 
@@ -20,6 +22,35 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+TOKENIZER = "$TOKENIZER_DIR/word_bpe_49k.json"
+
+#: Wanted share of tokens by kind of document.
+MIX_TARGETS = {"clean": 0.95, "low": 0.02, "toxic": 0.03}
+
+
+def label_domains(labels: DataFrame) -> DataFrame:
+    """``[doc_id, domain]``: toxic, low (quality) or clean; unlabelled rows have none."""
+    domain = (F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low")
+              .when(F.col("quality") == 1, "clean"))
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domain probabilities, rate and number of copies of every document."""
+    mixed, model = mix(_table(spark, data_dir, "documents").select("doc_id", "text"),
+                       label_domains(_table(spark, data_dir, "labels")), MIX_TARGETS, keep="clean")
+    return mixed.select(F.col("row.doc_id").alias("doc_id"), F.col("m.tokens").cast("long").alias("tokens"),
+                        *[F.col("m.p")[i].alias(f"p_{d}") for i, d in enumerate(model.domains)], "rate", "copies")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = token_pieces(docs, TOKENIZER).select(
+        F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack(pieces, shards_for(docs), keys=("doc_id", "piece"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     judged = quality_rules(_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
