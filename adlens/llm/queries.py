@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm.attribution import section_tokens
 from adlens.llm.line_dedup import drop_common_lines
 from adlens.llm.mixing import mix
 from adlens.llm.packing import pack, shards_for, token_pieces
 from adlens.llm.quality import quality_rules
 from adlens.llm.simhash import near_duplicates
+from adlens.llm.top_k import top_k
+from adlens.llm.url_filter import UrlRule, filter_urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +26,14 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 TOKENIZER = "$TOKENIZER_DIR/word_bpe_49k.json"
+BYTE_RANKS = "$TOKENIZER_DIR/byte_bpe_50k.tiktoken"
+
+URL_RULES = (
+    UrlRule("net", "/", allow=False),
+    UrlRule("example.net", "/en/", allow=True),
+    UrlRule("example.com", "/de/", allow=False),
+    UrlRule("org", "/fr/", allow=True),
+)
 
 #: Wanted share of tokens by kind of document.
 MIX_TARGETS = {"clean": 0.95, "low": 0.02, "toxic": 0.03}
@@ -69,3 +80,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicates(_table(spark, data_dir, "documents").select("doc_id", "text"), shingle=3, max_bits=3)
     return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                          F.col("component").alias("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others, by
+    inner product of components rounded down to 64ths."""
+    finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf"))
+    whole = _table(spark, data_dir, "embeddings").where(F.forall("embedding", finite)).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
+    found = top_k(whole.where(F.col("vec_id") % 20 == 0), whole, k=20)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by url rules and, without one, by its host's links."""
+    judged = filter_urls(_table(spark, data_dir, "pages").select("page_id", "url", "html"), URL_RULES)
+    return judged.select(F.col("row.page_id").alias("page_id"), "host", "path", "rule",
+                         F.when(F.col("allowed"), "allow").otherwise("block").alias("verdict"), "trust", "distrust")
+
+
+def tokens_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every line of every document, each text encoded as a whole."""
+    counted = section_tokens(_table(spark, data_dir, "documents"), BYTE_RANKS, rule="first")
+    return counted.select(F.col("id").alias("doc_id"), F.col("section").alias("line"), "start", "end",
+                          F.col("tokens").cast("long").alias("tokens"))
