@@ -16,6 +16,7 @@ from adlens.llm.line_dedup import drop_common_lines
 from adlens.llm.mixing import mix
 from adlens.llm.packing import pack, shards_for, token_pieces
 from adlens.llm.quality import quality_rules
+from adlens.llm.repeats import drop_repeats
 from adlens.llm.simhash import near_duplicates
 from adlens.llm.top_k import top_k
 from adlens.llm.url_filter import UrlRule, filter_urls
@@ -104,3 +105,10 @@ def tokens_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = section_tokens(_table(spark, data_dir, "documents"), BYTE_RANKS, rule="first")
     return counted.select(F.col("id").alias("doc_id"), F.col("section").alias("line"), "start", "end",
                           F.col("tokens").cast("long").alias("tokens"))
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 200-byte strings that occur more than once."""
+    cleaned = drop_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), length=200)
+    return cleaned.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
+                          F.sha2("kept", 256).alias("kept_sha256"))

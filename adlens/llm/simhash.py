@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.components import connected_components
+from adlens.llm.groups import group_bounds, meet_in_parts, whole_groups
 from adlens.plans.workspace import materialize
 
 SEED = 42
@@ -99,35 +100,15 @@ def close_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     keys = F.array(*[F.struct(F.lit(i).alias("table"), F.col("fp").bitwiseAND(F.lit(signed(m)).cast("long")).alias("key"))
                      for i, m in _block_keys(max_bits)])
     rows = distinct.select("fp", F.inline(keys))
-    # A bucket over PART_SIZE is cut into parts, and every two parts meet in one group.
-    large = (rows.groupBy("table", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > PART_SIZE)
-             .select("table", "key", F.ceil(F.col("n") / (PART_SIZE / 2)).cast("int").alias("parts")))
-    own = F.pmod(F.xxhash64("fp"), F.col("parts")).cast("int")
-    meet = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
-                       lambda p: F.least(p, own) * F.col("parts") + F.greatest(p, own))
-    dealt = rows.join(large, ["table", "key"], "left").select(
-        "fp", "table", "key", F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(-1))).otherwise(meet)).alias("part"))
+    dealt = meet_in_parts(rows, ["table", "key"], "fp", PART_SIZE)
     group = ["table", "key", "part"]
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((4, 0), np.int64)  # rows of a group that may go on in the next batch
-
-        def of(rows: np.ndarray) -> pa.RecordBatch:
-            cuts = np.flatnonzero((rows[:3, 1:] != rows[:3, :-1]).any(0)) + 1
-            bounds = np.concatenate([[0], cuts, [rows.shape[1]]])
-            found = [spanning_links(rows[3, a:b].view(np.uint64), max_bits)
-                     for a, b in zip(bounds, bounds[1:]) if b - a > 1]
-            ends = [np.concatenate([np.empty(0, np.uint64), *[f[i] for f in found]]).view(np.int64) for i in (0, 1)]
-            return pa.RecordBatch.from_arrays([pa.array(e) for e in ends], ["a", "b"])
-
-        for batch in batches:
-            now = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in (*group, "fp")])
-            held = np.concatenate([held, now], axis=1)
-            if held.shape[1]:
-                whole = int(np.argmax((held[:3] == held[:3, -1:]).all(0)))  # start of the last group
-                yield of(held[:, :whole])
-                held = held[:, whole:]
-        yield of(held)
+        for rows in whole_groups(batches, group):
+            fps = rows.column("fp").to_numpy().view(np.uint64)
+            found = [spanning_links(fps[a:b], max_bits) for a, b in group_bounds(rows, group) if b - a > 1]
+            ends = [np.concatenate([fps[:0], *[f[i] for f in found]]).view(np.int64) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(e) for e in ends], ["a", "b"])
 
     return dealt.repartition(*group).sortWithinPartitions(*group).mapInArrow(links, "a long, b long")
 
