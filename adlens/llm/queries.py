@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.attribution import section_tokens
+from adlens.llm.class_lm import score_texts
 from adlens.llm.line_dedup import drop_common_lines
 from adlens.llm.mixing import mix
 from adlens.llm.packing import pack, shards_for, token_pieces
@@ -112,3 +113,9 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = drop_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), length=200)
     return cleaned.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
                           F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model that learnt from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return score_texts(_table(spark, data_dir, "documents"), held_out).withColumnRenamed("id", "doc_id")
