@@ -87,47 +87,3 @@ def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "geohash",
                  .withColumn(y, F.expr(correct_sql(ident(lat), y, -90.0, 180.0, lat_bits))))
     digits = F.expr(f"CASE WHEN {x} IS NOT NULL THEN {digits_sql(x, y, precision)} END")
     return corrected.withColumn(out, digits).drop(x, y)
-
-
-def _digits_column(x: Column, y: Column, precision: int) -> Column:
-    lon_bits, lat_bits = _bits(precision)
-    chars = []
-    for k in range(precision):
-        index = None
-        for j in range(5):
-            s = 5 * k + j
-            source, width = (x, lon_bits) if s % 2 == 0 else (y, lat_bits)
-            bit = F.shiftleft(F.shiftright(source, width - 1 - s // 2).bitwiseAND(1), 4 - j)
-            index = bit if index is None else index.bitwiseOR(bit)
-        chars.append(F.substring(F.lit(GEOHASH_ALPHABET), index.cast("int") + 1, 1))
-    return F.concat(*chars)
-
-
-def _quantise_column(value: Column, low: float, span: float, bits: int) -> Column:
-    """Column form of :func:`estimate_sql` followed by :func:`correct_sql`."""
-    steps = 1 << bits
-    width = span / steps
-    k = F.least(F.greatest(
-        F.floor((value - F.lit(low)) / F.lit(span) * F.lit(float(steps))).cast("long"),
-        F.lit(0)), F.lit(steps - 1))
-    corrected = (F.when(value < F.lit(low) + k * F.lit(width), k - 1)
-                 .when(value >= F.lit(low) + (k + 1) * F.lit(width), k + 1)
-                 .otherwise(k))
-    return F.least(F.greatest(corrected, F.lit(0)), F.lit(steps - 1))
-
-
-def geohash(lon: Column | str, lat: Column | str, precision: int = 6) -> Column:
-    """Geohash of (lon, lat) as one Column expression.
-
-    The quantised point is bound once through a lambda variable, so the
-    quantisation is not repeated per digit.  Prefer :func:`with_geohash` on
-    tables, which stays inside whole-stage code generation.
-    """
-    lon_c = F.col(lon) if isinstance(lon, str) else lon
-    lat_c = F.col(lat) if isinstance(lat, str) else lat
-    lon_bits, lat_bits = _bits(precision)
-
-    point = F.struct(_quantise_column(lon_c, -180.0, 360.0, lon_bits).alias("x"),
-                     _quantise_column(lat_c, -90.0, 180.0, lat_bits).alias("y"))
-    text = F.transform(F.array(point), lambda p: _digits_column(p["x"], p["y"], precision))
-    return F.when(lon_c.isNotNull() & lat_c.isNotNull(), text.getItem(0))

@@ -44,11 +44,6 @@ def not_blank(c: Column | str) -> Column:
     return F.coalesce(c.rlike(NON_WHITESPACE), F.lit(False))
 
 
-def is_blank(c: Column | str) -> Column:
-    """True when ``c`` is NULL, empty or only white space."""
-    return ~not_blank(c)
-
-
 def split_literal(c: Column | str, sep: str) -> Column:
     """Split at every occurrence of the literal ``sep``, keeping empty pieces."""
     col = F.col(c) if isinstance(c, str) else c

@@ -41,7 +41,8 @@ def funnel_by_app(log: DataFrame, app_dict: DataFrame | None, rules: str = "excl
     """
     pre = (log.select(*_app_keys(), *[v.alias(n) for n, v in measures_for(rules)])
            .groupBy(_OWN, _LOOKUP).agg(*sum_measures()))
-    named = lookup_app_names(pre, app_dict, default, _OWN, _LOOKUP, "app_name")
+    named = lookup_app_names(pre, app_dict, default, _OWN, _LOOKUP, "app_name",
+                             spread_on=[_OWN])
     return named.groupBy("app_name").agg(*sum_measures())
 
 
@@ -71,7 +72,8 @@ def approx_users_by_app(log: DataFrame, app_dict: DataFrame | None, lg_config_k:
     pre = (log.select(*_app_keys(), user_id_column().alias("user_id"))
            .groupBy(_OWN, _LOOKUP)
            .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("__sketch")))
-    named = lookup_app_names(pre, app_dict, default, _OWN, _LOOKUP, "app_name")
+    named = lookup_app_names(pre, app_dict, default, _OWN, _LOOKUP, "app_name",
+                             spread_on=[_OWN])
     return named.groupBy("app_name").agg(
         F.hll_sketch_estimate(F.hll_union_agg("__sketch")).cast("double").alias("users_est"))
 

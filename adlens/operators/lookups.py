@@ -47,7 +47,6 @@ def parse_stopwords(lines: DataFrame, distinct: bool = True) -> DataFrame:
 # starts with U+0000: geohashes use a fixed alphabet and keyword tags start
 # with "K", so neither can equal it, and app ids are printable text.
 _NO_MATCH_PREFIX = "\u0000nomatch-"
-NO_MATCH_BUCKETS = 4096
 
 
 def spread_null_key(key: Column, *spread_on: Column | str) -> Column:
@@ -59,8 +58,7 @@ def spread_null_key(key: Column, *spread_on: Column | str) -> Column:
     tasks even, and in a broadcast join it costs nothing.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in spread_on]
-    bucket = F.pmod(F.xxhash64(*cols), F.lit(NO_MATCH_BUCKETS)) if cols else F.lit(0)
-    return F.coalesce(key, F.concat(F.lit(_NO_MATCH_PREFIX), bucket.cast("string")))
+    return F.coalesce(key, F.concat(F.lit(_NO_MATCH_PREFIX), F.xxhash64(*cols).cast("string")))
 
 
 def own_app_name_sql(name: str = "appname") -> str:

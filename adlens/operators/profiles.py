@@ -10,6 +10,8 @@ heavy devices are combined map-side like any other key.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,13 +172,20 @@ def parse_profiles(history: DataFrame) -> DataFrame:
             .filter(F.col("weight").isNotNull()))
 
 
-def profiles_wide(history: DataFrame, days: list[str] | None = None) -> DataFrame:
-    """One row per user, one ``tags_text`` column per stored day (the
-    column-per-day layout).  ``days`` fixes the columns; by default every
-    stored day, in order."""
-    grouped = history.groupBy("user_id")
-    pivoted = grouped.pivot("day", sorted(days) if days is not None else None)
-    return pivoted.agg(F.first("tags_text"))
+def days_until(last: str, count: int) -> list[str]:
+    """The ``count`` days up to and including ``last``, as ``YYYY-MM-DD``."""
+    end = date.fromisoformat(last)
+    return [(end - timedelta(days=n)).isoformat() for n in reversed(range(count))]
+
+
+def profiles_wide(history: DataFrame, days: list[str]) -> DataFrame:
+    """One row per user, one ``tags_text`` column per day of ``days`` (the
+    column-per-day layout), NULL where the user has no profile for it.
+
+    The caller names the days, so the history is read once and any number of
+    days works.  A user without a profile on any of them still has a row.
+    """
+    return history.groupBy("user_id").pivot("day", sorted(days)).agg(F.first("tags_text"))
 
 
 def tag_audience_sizes(weights: DataFrame) -> DataFrame:
@@ -193,22 +202,14 @@ def merge_profiles(store: DataFrame, new_rows: DataFrame, day: str,
     nothing is summed across days.  Running the merge again on its own
     output with the same new rows changes nothing.
 
-    The new rows are read once: stored and new rows of the day are unioned
-    with a source marker, and per user the rows of the newest source are
-    kept.  A user's window holds only their stored copies plus one new row.
-    With ``mark_new`` the result has a boolean ``is_new`` column.
+    Stored rows of the day are anti-joined on the user id alone, so no profile
+    text is sorted or compared.  ``new_rows`` is read twice: stage it first if it is
+    costly.  With ``mark_new`` the result has a boolean ``is_new`` column.
     """
-    fresh = (new_rows.filter(F.col("day") == day)
-             .select("user_id", "day", "tags_text", F.lit(1).alias("__source")))
-    on_day = F.coalesce(F.col("day") == day, F.lit(False))
-    other_days = store.filter(~on_day).select("user_id", "day", "tags_text")
-    stored = store.filter(on_day).select("user_id", "day", "tags_text", F.lit(0).alias("__source"))
-    newest = F.max("__source").over(Window.partitionBy("user_id"))
-    kept = (stored.unionByName(fresh)
-            .withColumn("__newest", newest)
-            .filter(F.col("__source") == F.col("__newest")))
-    if not mark_new:
-        return other_days.unionByName(kept.select("user_id", "day", "tags_text"))
-    return (other_days.withColumn("is_new", F.lit(False))
-            .unionByName(kept.select("user_id", "day", "tags_text",
-                                     (F.col("__source") == 1).alias("is_new"))))
+    columns = ["user_id", "day", "tags_text"]
+    fresh = new_rows.filter(F.col("day") == day).select(*columns)
+    replaced = F.col("day").eqNullSafe(F.lit(day)) & F.col("user_id").eqNullSafe(F.col("__user"))
+    kept = store.select(*columns).join(fresh.select(F.col("user_id").alias("__user")), replaced, "left_anti")
+    if mark_new:
+        kept, fresh = kept.withColumn("is_new", F.lit(False)), fresh.withColumn("is_new", F.lit(True))
+    return kept.unionByName(fresh)

@@ -23,14 +23,24 @@ def _is_object(v: Column) -> Column:
 
 
 def _with_doc(responses: DataFrame) -> DataFrame:
-    """The responses with each body parsed once into ``__doc`` (NULL when malformed)."""
-    return with_computed_once(responses, {_DOC: F.try_parse_json(F.col("body"))})
+    """The responses with each body parsed once into ``__doc`` (NULL when malformed).
+
+    The parser stops after the first value and would accept text behind it.
+    As the first element of an array with a known end, a body must be exactly one value.
+    A repeated key is allowed, and its last value counts.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    framed = with_computed_once(responses, {"__framed": F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]'))), "$", "array<variant>")})
+    whole = (F.size("__framed") == 2) & (F.try_variant_get(F.get("__framed", 1), "$", "string") == "end")
+    return framed.withColumn(_DOC, F.when(whole, F.get("__framed", 0))).drop("__framed")
 
 
 def _usable(doc: Column) -> Column:
     """Non-zero ``status`` (number or numeric text) and an object ``regeocode``."""
-    status = F.coalesce(F.try_variant_get(doc, "$.status", "int"), F.lit(0))
-    return (status != 0) & _is_object(F.try_variant_get(doc, "$.regeocode", "variant"))
+    status = F.try_variant_get(doc, "$.status", "variant")
+    number = F.when(F.schema_of_variant(status) != "BOOLEAN", F.try_variant_get(status, "$", "bigint"))
+    return (F.coalesce(number, F.lit(0)) != 0) & _is_object(F.try_variant_get(doc, "$.regeocode", "variant"))
 
 
 def valid_geo_responses(responses: DataFrame) -> DataFrame:

@@ -168,14 +168,6 @@ def standard_rules_sql() -> dict[str, str]:
     }
 
 
-def standard_rules() -> dict[str, Column]:
-    """The seven standard rules as Columns, by family."""
-    return {
-        "slot": slot_rule(), "app": app_rule(), "area": area_rule(), "device": device_rule(),
-        "channel": channel_rule(), "keyword": keyword_rule(), "location": location_rule(),
-    }
-
-
 def _labelled(rule: Column | str, family: str) -> Column:
     """The rule's tags with their family; a rule given as SQL text is labelled
     in SQL, which builds the same expression with a single call."""
@@ -238,8 +230,9 @@ def drop_stopword_tags(tags: DataFrame, stopwords: DataFrame | None) -> DataFram
     if stopwords is None:
         return tags
     stop = stopwords.select(F.concat(F.lit("K"), F.col("word")).alias("__stop_tag"))
+    own = [c for c in ("sessionid", "user_id", "tag") if c in tags.columns]
     keyed = tags.withColumn("__kw_tag", spread_null_key(
-        F.when(F.col("family") == "keyword", F.col("tag")), "user_id", "tag"))
+        F.when(F.col("family") == "keyword", F.col("tag")), *own))
     return (keyed.join(stop, F.col("__kw_tag") == F.col("__stop_tag"), "left_anti")
             .drop("__kw_tag"))
 

@@ -8,7 +8,7 @@ from adlens.operators import geo, poi, responses
 from adlens.plans.workspace import materialize
 from adlens.sinks.writers import write_area_cache
 from adlens.sources.readers import (
-    read_ad_log, read_area_cache, read_geo_responses, spread_narrow_input,
+    read_ad_log, read_area_cache, read_geo_responses,
 )
 
 
@@ -23,7 +23,7 @@ def update_area_cache_job(spark: SparkSession, log_path: str, cache_path: str,
     """
     log = read_ad_log(spark, log_path)
     cache = read_area_cache(spark, cache_path)
-    answers = spread_narrow_input(read_geo_responses(spark, responses_path), "doc_id")
+    answers = read_geo_responses(spark, responses_path)
     updated = geo.update_area_cache(cache, geo.resolve_missing_cells(log, cache, answers))
     write_area_cache(updated, new_cache_path)
     return read_area_cache(spark, new_cache_path)
@@ -32,14 +32,14 @@ def update_area_cache_job(spark: SparkSession, log_path: str, cache_path: str,
 def poi_area_counts_job(spark: SparkSession, responses_path: str) -> DataFrame:
     """Points of interest per business area over the answers at
     ``responses_path``, smallest counts first.  Bad documents are skipped."""
-    answers = spread_narrow_input(read_geo_responses(spark, responses_path), "doc_id")
+    answers = read_geo_responses(spark, responses_path)
     return poi.poi_area_counts(responses.flatten_pois(answers))
 
 
 def poi_type_counts_job(spark: SparkSession, responses_path: str, sep: str = "|") -> DataFrame:
     """Point-of-interest type labels over the answers at ``responses_path``,
     smallest counts first.  Bad documents are skipped."""
-    answers = spread_narrow_input(read_geo_responses(spark, responses_path), "doc_id")
+    answers = read_geo_responses(spark, responses_path)
     return poi.poi_type_counts(responses.flatten_pois(answers), sep)
 
 
@@ -52,7 +52,7 @@ def running_poi_counts_job(spark: SparkSession, responses_path: str, by: str = "
     totals, then offsets), so the answers are parsed and flattened once into
     a staged table that both passes read.
     """
-    answers = spread_narrow_input(read_geo_responses(spark, responses_path), "doc_id")
+    answers = read_geo_responses(spark, responses_path)
     pois = materialize(responses.flatten_pois(answers), "pois")
     if by == "area":
         return poi.running_poi_area_counts(pois)

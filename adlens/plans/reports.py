@@ -71,8 +71,12 @@ def app_report_job(spark: SparkSession, dict_path: str, log_path: str,
 
 def app_report_lines_job(spark: SparkSession, dict_path: str, log_path: str,
                          out_path: str) -> DataFrame:
-    """Render the exclusive-rule app funnel as text lines and store them."""
-    lines = apps.report_lines(
-        apps.funnel_by_app(read_ad_log(spark, log_path), read_app_dict(spark, dict_path)))
+    """Render the exclusive-rule app funnel as text lines and store them.
+
+    Returns one row per app.  An app name may hold a line break, so the stored
+    text can have more lines than that.
+    """
+    lines = materialize(apps.report_lines(apps.funnel_by_app(
+        read_ad_log(spark, log_path), read_app_dict(spark, dict_path))), "app_report_lines")
     write_report_lines(lines, out_path)
-    return spark.read.text(out_path).withColumnRenamed("value", "line")
+    return lines

@@ -2,43 +2,38 @@
 
 Jobs that stage data before replacing a store, or that need a folder for
 streaming progress, use the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), which every executor can reach.  Each run takes a
-fresh sub-folder, so runs never overwrite each other.
+(``spark.checkpoint.dir``), which every executor can reach.  Each run has its own
+folder there, so runs never overwrite each other.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: One driver process is one run; all it stages lies in one folder, which can
+#: be removed as a whole once the run's results are no longer read.
+RUN_ID = uuid.uuid4().hex[:16]
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    On a cluster it must be configured (``spark.checkpoint.dir``), since only
-    the operator knows which folder every executor can reach; a missing
-    setting raises.  A local-mode session without one gets a new temporary
-    folder, which is shared by construction because driver and executors
-    are one process.
+    It must be configured (``spark.checkpoint.dir``), since only the operator
+    knows which folder every executor can reach.
     """
     sc = spark.sparkContext
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not conf:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder all executors share")
-        conf = tempfile.mkdtemp(prefix="adlens-")
-        spark.conf.set("spark.checkpoint.dir", conf)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(conf)
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
     return conf.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path under the shared folder for ``name``."""
-    return f"{shared_dir(spark)}/adlens/{name}-{uuid.uuid4().hex[:16]}"
+    """A new, unused folder path for ``name`` in this run's part of the shared folder."""
+    return f"{shared_dir(spark)}/adlens/run-{RUN_ID}/{name}-{uuid.uuid4().hex[:16]}"
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:

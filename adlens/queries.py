@@ -12,19 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import apps, geo, ingest, poi, profiles, responses, tags, users
+from adlens.operators import apps, audiences, geo, ingest, poi, profiles, responses, tags, users
 from adlens.plans import geo as geo_jobs
 from adlens.plans import ingest as ingest_jobs
 from adlens.plans import reports
 from adlens.plans.history import seed_profile_store
 from adlens.plans.profiles import DEFAULT_DAY
 from adlens.plans.profiles import build_user_profiles as build_profiles_job
-from adlens.plans.workspace import fresh_dir
+from adlens.plans.workspace import fresh_dir, materialize
 from adlens.sinks.writers import upsert_profiles as upsert_job
 from adlens.sinks.writers import write_short_lines
 from adlens.sources.readers import (
     read_ad_log, read_app_dict, read_area_cache, read_geo_responses, read_lines,
-    read_profile_history, read_profile_store, read_stopwords, spread_narrow_input,
+    read_profile_history, read_profile_store, read_stopwords,
 )
 from adlens.streaming import jobs as streams
 
@@ -34,10 +34,8 @@ def table(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _log(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    """The typed log; ``spread`` for jobs with heavy per-event work."""
-    log = read_ad_log(spark, table(data_dir, "ad_log"))
-    return spread_narrow_input(log, "sessionid") if spread else log
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_ad_log(spark, table(data_dir, "ad_log"))
 
 
 def _dict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +52,7 @@ def _cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The geocoder answers, spread over the cores: each one is parsed as JSON."""
-    answers = read_geo_responses(spark, table(data_dir, "geo_responses"))
-    return spread_narrow_input(answers, "doc_id")
+    return read_geo_responses(spark, table(data_dir, "geo_responses"))
 
 
 def _cell_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +165,7 @@ def short_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric column, how many kept raw lines hold a field that is not a valid number."""
-    lines = spread_narrow_input(read_lines(spark, table(data_dir, "raw_ad_lines")), "line")
+    lines = read_lines(spark, table(data_dir, "raw_ad_lines"))
     return ingest.ingest_parse_failures(lines)
 
 
@@ -194,50 +190,50 @@ def read_stopwords_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user id chosen for every event."""
-    return users.event_user_ids(_log(spark, data_dir, spread=True))
+    return users.event_user_ids(_log(spark, data_dir))
 
 
 def slot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slot type (``LC``) and slot name (``LN``) tags of every event."""
-    return tags.family_tags(_log(spark, data_dir, spread=True), "slot")
+    return tags.family_tags(_log(spark, data_dir), "slot")
 
 
 def app_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """App name (``APP``) tag of every event, with dictionary fallback."""
-    return tags.family_tags(_log(spark, data_dir, spread=True), "app",
+    return tags.family_tags(_log(spark, data_dir), "app",
                             app_dict=_dict(spark, data_dir))
 
 
 def device_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operating system, network and carrier code tags of every event."""
-    return tags.family_tags(_log(spark, data_dir, spread=True), "device")
+    return tags.family_tags(_log(spark, data_dir), "device")
 
 
 def channel_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad platform (``CN``) tag of every event."""
-    return tags.family_tags(_log(spark, data_dir, spread=True), "channel")
+    return tags.family_tags(_log(spark, data_dir), "channel")
 
 
 def keyword_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword (``K``) tags: 3 to 8 code points, stop words removed."""
-    return tags.family_tags(_log(spark, data_dir, spread=True), "keyword",
+    return tags.family_tags(_log(spark, data_dir), "keyword",
                             stopwords=_stopwords(spark, data_dir))
 
 
 def location_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Province (``ZP``) and city (``ZC``) tags of every event."""
-    return tags.family_tags(_log(spark, data_dir, spread=True), "location")
+    return tags.family_tags(_log(spark, data_dir), "location")
 
 
 def business_area_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business-area tags of in-box events from the cache, else from geocoder answers."""
-    return tags.family_tags(_log(spark, data_dir, spread=True), "area",
+    return tags.family_tags(_log(spark, data_dir), "area",
                             areas_by_cell=_cell_areas(spark, data_dir))
 
 
 def event_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag of every event with its rule family."""
-    return tags.event_tags(_log(spark, data_dir, spread=True), _dict(spark, data_dir),
+    return tags.event_tags(_log(spark, data_dir), _dict(spark, data_dir),
                            _stopwords(spark, data_dir), _cell_areas(spark, data_dir))
 
 
@@ -245,12 +241,12 @@ def apply_tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule runner with the rules that need no side table."""
     rules = {"slot": tags.slot_rule(), "device": tags.device_rule(),
              "channel": tags.channel_rule(), "location": tags.location_rule()}
-    return tags.apply_tag_rules(_log(spark, data_dir, spread=True), rules)
+    return tags.apply_tag_rules(_log(spark, data_dir), rules)
 
 
 def user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag weights summed per (user, tag) over the whole log."""
-    return profiles.user_tag_weights(_log(spark, data_dir, spread=True), _dict(spark, data_dir),
+    return profiles.user_tag_weights(_log(spark, data_dir), _dict(spark, data_dir),
                                      _stopwords(spark, data_dir), _cell_areas(spark, data_dir))
 
 
@@ -287,6 +283,28 @@ def upsert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_profile_store(spark, store)
 
 
+def multi_day_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's stored daily profiles summed into one lasting profile."""
+    return audiences.multi_day_profiles(parse_profile_history(spark, data_dir))
+
+
+def linked_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One tag profile per person, over all device ids that are logged together."""
+    persons = materialize(audiences.device_persons(_log(spark, data_dir)), "device_persons")
+    return audiences.linked_user_profiles(user_tag_weights(spark, data_dir), persons)
+
+
+def lookalike_audience(spark: SparkSession, data_dir: str, advertisersid: int | None = None) -> DataFrame:
+    """How closely each user who has not clicked resembles those who have."""
+    weights = materialize(user_tag_weights(spark, data_dir), "tag_weights")
+    return audiences.lookalike_audience(_log(spark, data_dir), weights, advertisersid)
+
+
+def attribute_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each effective click with the advertiser's impression that its user saw last."""
+    return audiences.attribute_clicks(_log(spark, data_dir))
+
+
 def parse_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored profile text read back as one row per (user, day, tag)."""
     return profiles.parse_profiles(read_profile_history(spark, table(data_dir, "profile_history")))
@@ -294,7 +312,8 @@ def parse_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_history_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profiles as one row per user and one column per day."""
-    return profiles.profiles_wide(read_profile_history(spark, table(data_dir, "profile_history")))
+    history = read_profile_history(spark, table(data_dir, "profile_history"))
+    return profiles.profiles_wide(history, profiles.days_until(DEFAULT_DAY, 8))
 
 
 # Geo and points of interest ----------------------------------------------------
@@ -316,17 +335,17 @@ def response_business_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_geo_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-box events with their coordinates and precision-6 geohash."""
-    return geo.event_geo_cells(_log(spark, data_dir, spread=True))
+    return geo.event_geo_cells(_log(spark, data_dir))
 
 
 def events_with_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-box events with their cell's cached areas (NULL when not cached)."""
-    return geo.events_with_areas(_log(spark, data_dir, spread=True), _cache(spark, data_dir))
+    return geo.events_with_areas(_log(spark, data_dir), _cache(spark, data_dir))
 
 
 def resolve_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncached event cells with the areas of their lowest-``doc_id`` answer, else NULL."""
-    return geo.resolve_missing_cells(_log(spark, data_dir, spread=True), _cache(spark, data_dir),
+    return geo.resolve_missing_cells(_log(spark, data_dir), _cache(spark, data_dir),
                                      _answers(spark, data_dir))
 
 
@@ -339,7 +358,7 @@ def update_area_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_cache_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the cache and the answers cover the day's in-box events and cells."""
-    return geo.cell_cache_coverage(_log(spark, data_dir, spread=True), _cache(spark, data_dir),
+    return geo.cell_cache_coverage(_log(spark, data_dir), _cache(spark, data_dir),
                                    _answers(spark, data_dir))
 
 
@@ -372,8 +391,9 @@ def running_poi_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_stream(start, spark: SparkSession, data_dir: str, name: str, **kwargs) -> str:
     out = fresh_dir(spark, f"{name}-result")
-    query = start(spark, data_dir.rstrip("/"), out, fresh_dir(spark, f"{name}-progress"),
-                  file_glob="ad_log.parquet", available_now=True, **kwargs)
+    # A pattern, not a path: a stream then takes one file as well as a folder of part files.
+    query = start(spark, f"{data_dir.rstrip('/')}/ad_log.parque[t]", out,
+                  fresh_dir(spark, f"{name}-progress"), available_now=True, **kwargs)
     query.awaitTermination()
     return out
 

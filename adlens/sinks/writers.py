@@ -75,7 +75,7 @@ def upsert_profiles(spark: SparkSession, new_rows: DataFrame, path: str, day: st
     store.  The store is created if absent; a rerun with the same rows changes
     nothing.  Returns the staged partition ``[user_id, day, tags_text, is_new]``.
     """
-    fresh = new_rows.filter(F.col("day") == day).select("user_id", "day", "tags_text")
+    fresh = materialize(new_rows.filter(F.col("day") == day).select("user_id", "day", "tags_text"), "new_profiles")
     stored = _stored_profiles(spark, path)
     if stored is None:
         merged = fresh.withColumn("is_new", F.lit(True))

@@ -11,11 +11,10 @@ from adlens.sources.readers import (
     read_raw_log,
     read_stopwords,
     register_ad_log,
-    spread_narrow_input,
 )
 
 __all__ = [
     "read_ad_log", "read_app_dict", "read_area_cache", "read_geo_responses",
     "read_lines", "read_profile_history", "read_profile_store", "read_raw_log", "read_stopwords",
-    "register_ad_log", "spread_narrow_input",
+    "register_ad_log",
 ]

@@ -15,22 +15,6 @@ from pyspark.sql import types as T
 from adlens.schema import AD_LOG_SCHEMA, PROFILE_STORE_SCHEMA
 
 
-def spread_narrow_input(df: DataFrame, key: str) -> DataFrame:
-    """Spread an input that was read as fewer partitions than the session has cores.
-
-    A single unsplittable file (one Parquet row group, a compressed text
-    file) is read by one task, and all per-row work up to the first shuffle
-    would run on one core.  Such an input is hash-partitioned on ``key`` (a
-    near-unique column) over the cores.  Inputs that already arrive in at
-    least that many partitions, as any large table does, are returned
-    unchanged and never shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def read_lines(spark: SparkSession, path: str, fmt: str = "auto", column: str = "line") -> DataFrame:
     """One ``line`` per input line.  ``fmt`` is ``text``, ``parquet`` or ``auto``
     (Parquet when the path ends in ``.parquet``); a Parquet input holds the
@@ -49,7 +33,7 @@ def read_raw_log(spark: SparkSession, path: str, fmt: str = "auto") -> DataFrame
 
 
 # The declared log schema plus the older name of the longitude column.
-_AD_LOG_READ_SCHEMA = T.StructType(AD_LOG_SCHEMA.fields + [T.StructField("long1", T.StringType())])
+AD_LOG_READ_SCHEMA = T.StructType(AD_LOG_SCHEMA.fields + [T.StructField("long1", T.StringType())])
 
 
 def read_ad_log(spark: SparkSession, path: str) -> DataFrame:
@@ -59,8 +43,12 @@ def read_ad_log(spark: SparkSession, path: str) -> DataFrame:
     it and columns are matched by name.  Older ingests wrote longitude as
     ``long1``; when ``long`` is absent its value is taken from ``long1``.
     """
-    df = spark.read.schema(_AD_LOG_READ_SCHEMA).parquet(path)
-    return df.withColumn("long", F.coalesce(F.col("long"), F.col("long1"))).drop("long1")
+    return with_longitude(spark.read.schema(AD_LOG_READ_SCHEMA).parquet(path))
+
+
+def with_longitude(log: DataFrame) -> DataFrame:
+    """A log read with :data:`AD_LOG_READ_SCHEMA` in the declared 85 columns."""
+    return log.withColumn("long", F.coalesce(F.col("long"), F.col("long1"))).drop("long1")
 
 
 def register_ad_log(spark: SparkSession, path: str, view: str = "log") -> DataFrame:
@@ -144,7 +132,8 @@ def read_profile_store(spark: SparkSession, path: str) -> DataFrame:
 
     The store is Parquet partitioned by ``day``; the explicit schema keeps
     ``day`` a string, so partition values such as ``2026-03-07`` are not
-    reinterpreted as dates.
+    reinterpreted as dates.  A ``day`` is never null; partition folders
+    cannot tell an empty one from null, so that is read as empty.
     """
     return (spark.read.schema(PROFILE_STORE_SCHEMA).parquet(path)
-            .select("user_id", "day", "tags_text"))
+            .select("user_id", F.coalesce("day", F.lit("")).alias("day"), "tags_text"))

@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from adlens.functions import geohash, jvm_double, jvm_int, with_geohash
+from adlens.functions import jvm_double, jvm_int, with_geohash
 from adlens.operators import apps, funnel, geo, ingest, lookups, poi, profiles, responses, tags
 from adlens.operators.users import event_user_ids
 from tests.conftest import lines_df, make_log
@@ -113,8 +113,7 @@ def test_geohash_vectors(spark):
            (90.0, 45.0, "y00000")]
     df = spark.createDataFrame([(a, b) for a, b, _ in pts], "lon double, lat double")
     table = [r.geohash for r in with_geohash(df, "lon", "lat").collect()]
-    column = [r[0] for r in df.select(geohash("lon", "lat")).collect()]
-    assert table == column == [g for _, _, g in pts]
+    assert table == [g for _, _, g in pts]
 
 
 def test_geohash_matches_bisection(spark):

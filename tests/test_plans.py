@@ -44,14 +44,7 @@ def test_reports_shuffle_once(spark, sf001):
         assert "BroadcastExchange" not in plan and "SortMergeJoin" not in plan, fn.__name__
 
 
-def test_spreading_only_touches_narrow_inputs(spark):
-    from adlens.sources import spread_narrow_input
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(1000).coalesce(1)
-    wide = spark.range(0, 1000, 1, cores * 2)
-    spread = spread_narrow_input(narrow, "id")
-    assert spread.rdd.getNumPartitions() == cores
-    assert "Exchange hashpartitioning" in _plan(spread)
-    assert spread_narrow_input(wide, "id") is wide
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+def test_nothing_is_shuffled_before_it_must_be(spark, sf001):
+    for fn in (q.event_user_ids, q.slot_tags, q.device_tags, q.location_tags, q.valid_geo_responses,
+               q.flatten_pois, q.event_geo_cells, q.short_log_lines):
+        assert "Exchange" not in _plan(fn(spark, sf001)), fn.__name__
