@@ -53,9 +53,7 @@ def count_in_sections(token_lengths: np.ndarray, starts: np.ndarray, ends: np.nd
     if rule == "share":
         at = np.arange(len(bounds), dtype=float)
         return np.interp(ends, bounds, at) - np.interp(starts, bounds, at)
-    if rule == "first":
-        return (np.searchsorted(bounds[:-1], ends) - np.searchsorted(bounds[:-1], starts)).astype(float)
-    raise ValueError(f"unknown rule {rule!r}")
+    return (np.searchsorted(bounds[:-1], ends) - np.searchsorted(bounds[:-1], starts)).astype(float)
 
 
 def section_tokens(docs: DataFrame, rank_file: str, rule: str = "first", id_col: str = "doc_id",
@@ -67,6 +65,8 @@ def section_tokens(docs: DataFrame, rank_file: str, rule: str = "first", id_col:
     characters, ``section`` counts from 0.  A null or empty text has one empty
     line; null or empty ``sections_col`` gives no row.  Repeated rows come back as often as they are.
     """
+    if rule not in ("first", "share"):
+        raise ValueError(f"unknown rule {rule!r}")
     spans = F.col(sections_col).cast("array<struct<start: long, end: long>>") if sections_col else F.lit(None)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
                        spans.alias("spans"))
