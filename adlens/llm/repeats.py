@@ -10,14 +10,14 @@ texts around equal anchors can match.
    A context that occurs twice is repeated from end to end.
 3. Other contexts are compared with those around the same anchor.  Their
    suffixes are put in order by *deep-shallow sorting*: multikey quicksort for
-   the first bytes, then blind tries for groups that still agree.  Suffixes
-   that stay together for ``r`` bytes form a node of that order; two of them
-   whose texts also agree for ``l`` bytes before the anchor repeat ``l + r``
-   bytes.
+   the first bytes, then blind tries for groups that still agree.  Two suffixes
+   that share ``r`` bytes, and whose texts also agree for ``l`` bytes before the
+   anchor, repeat ``l + r`` bytes.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -103,35 +103,34 @@ def _agree(a: bytes, b: bytes) -> int:
     return low
 
 
-def quicksort_nodes(strings: list[bytes], shallow: int = SHALLOW) -> Iterator[tuple[int, list[int]]]:
-    """``(depth, members)`` for groups of strings that share their first ``depth`` bytes.
+def suffix_order(strings: list[bytes], shallow: int = SHALLOW) -> list[int]:
+    """Positions of ``strings`` in byte order, by deep-shallow sorting.
 
-    Every two strings are together in a group of exactly the depth they
-    share.  Multikey quicksort splits the groups down to ``shallow``, then
-    blind tries take over.
+    Multikey quicksort splits groups of strings byte by byte, from where they
+    first differ down to depth ``shallow``; groups that still agree there are
+    ordered by a blind trie.
     """
-    todo = [(0, list(range(len(strings))))]
+    out: list[int] = []
+    start = _agree(min(strings), max(strings)) if strings else 0
+    todo = [(start, list(range(len(strings))))]
     while todo:
         depth, group = todo.pop()
-        while len(group) > 1:
-            if depth >= shallow:
-                yield from trie_nodes(strings, group)
-                break
+        if len(group) < 2:
+            out += group
+        elif depth >= shallow:
+            out += trie_order(strings, group)
+        else:
             byte = {i: strings[i][depth:depth + 1] for i in group}
             pivot = byte[group[len(group) // 2]]
             same = [i for i in group if byte[i] == pivot]
-            if len(same) < len(group):
-                yield depth, group
-                todo.append((depth, [i for i in group if byte[i] < pivot]))
-                todo.append((depth, [i for i in group if byte[i] > pivot]))
-            elif not pivot:  # all end here
-                yield depth, group
-                break
-            depth, group = depth + bool(pivot), same
+            todo.append((depth, [i for i in group if byte[i] > pivot]))
+            todo.append((depth + 1 if pivot else shallow, same))
+            todo.append((depth, [i for i in group if byte[i] < pivot]))
+    return out
 
 
-def trie_nodes(strings: list[bytes], group: list[int]) -> Iterator[tuple[int, list[int]]]:
-    """The groups of a blind trie over ``group``.
+def trie_order(strings: list[bytes], group: list[int]) -> list[int]:
+    """``group`` in byte order, by a blind trie.
 
     An inner node ``[depth, {byte: child}]`` knows only where its strings part.
     A new string follows its bytes down to any leaf, is compared once with that
@@ -155,19 +154,14 @@ def trie_nodes(strings: list[bytes], group: list[int]) -> Iterator[tuple[int, li
             node[1][s[shared:shared + 1]] = leaf(i)
         else:  # part the way to this node
             node[:] = [shared, {other[shared:shared + 1]: list(node), s[shared:shared + 1]: leaf(i)}]
-    path = [(root, False)]
-    below: dict[int, list[int]] = {}
+    out, path = [], [root]
     while path:
-        node, seen = path.pop()
-        if isinstance(node[1], list):
-            below[id(node)] = node[1]
-        elif not seen:
-            path += [(node, True), *[(child, False) for child in node[1].values()]]
-            continue
+        held = path.pop()[1]
+        if isinstance(held, list):
+            out += held
         else:
-            below[id(node)] = [i for child in node[1].values() for i in below.pop(id(child))]
-        if len(below[id(node)]) > 1:
-            yield node[0], below[id(node)]
+            path += [held[byte] for byte in sorted(held, reverse=True)]
+    return out
 
 
 def repeated_reach(before: list[bytes], after: list[bytes], length: int) -> np.ndarray:
@@ -175,17 +169,33 @@ def repeated_reach(before: list[bytes], after: list[bytes], length: int) -> np.n
 
     One row ``(before, after)`` per context, zeros if no ``length`` bytes over
     its anchor occur in another context of the list.
+
+    Neighbours in suffix order are joined into groups, those that share most
+    first.  A group keeps its contexts in the order of what lies before the
+    anchor, so the best match of a new member there is next to it.  The smaller
+    group always moves into the larger one, which keeps the work near linear.
     """
     reach = np.zeros((len(before), 2), np.int64)
     backward = [b[::-1] for b in before]
-    for depth, members in quicksort_nodes(after):
+    order = suffix_order(after)
+    shared = [_agree(after[i], after[j]) for i, j in zip(order, order[1:])]
+    group = {i: [i] for i in order}
+    for k in sorted(range(len(shared)), key=lambda k: -shared[k]):
+        depth = shared[k]
         if depth < GRAM:
-            continue
-        order = sorted(members, key=backward.__getitem__)
-        for i, j in zip(order, order[1:]):
-            shared = _agree(backward[i], backward[j])
-            if shared + depth >= length:
-                reach[[i, j]] = np.maximum(reach[[i, j]], (shared, depth))
+            break
+        large, small = group[order[k]], group[order[k + 1]]
+        if len(large) < len(small):
+            large, small = small, large
+        for i in small:
+            at = bisect(large, backward[i], key=backward.__getitem__)
+            for j in large[max(0, at - 1):at + 1]:
+                both = _agree(backward[i], backward[j])
+                if both + depth >= length:
+                    for x in (i, j):
+                        reach[x] = max(reach[x, 0], both), max(reach[x, 1], depth)
+            large.insert(at, i)
+            group[i] = large
     return reach
 
 
@@ -215,6 +225,11 @@ def drop_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", tex
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("doc"), text.cast("binary").alias("text"))
 
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for value in batch.column("text"):
+                yield pa.RecordBatch.from_arrays([pa.array(anchors(value.as_py(), length)[1].view(np.int64))], ["gram"])
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in range(0, batch.num_rows, 200):
@@ -228,7 +243,7 @@ def drop_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", tex
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["gram", "context", "doc", "at"])
 
     every = rows.select("doc", "text").mapInArrow(find, "gram long, context long, doc long, at int")
-    repeated = every.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    repeated = rows.select("text").mapInArrow(grams, "gram long").groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
     hits = materialize(every.join(repeated, "gram"), "anchors")
 
     contexts = hits.groupBy("gram", "context").agg(

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from adlens.llm import repeats
-from adlens.llm.repeats import _agree, anchors, drop_repeats, quicksort_nodes
+from adlens.llm.repeats import anchors, drop_repeats, suffix_order
 
 LENGTH = 60
 
@@ -60,15 +60,12 @@ def test_repeated_rows_and_empty_table(spark):
 
 
 @pytest.mark.parametrize("shallow", [0, 3, 100])
-def test_every_two_strings_meet_at_the_depth_they_share(shallow):
+def test_suffixes_come_in_byte_order(shallow):
     rng = random.Random(shallow)
-    strings = [bytes(rng.choice(b"ab") for _ in range(rng.randint(0, 9))) for _ in range(60)]
-    together: Counter = Counter()
-    for depth, members in quicksort_nodes(strings, shallow):
-        for i in members:
-            for j in members:
-                together[i, j] = max(together[i, j], depth)
-    assert all(together[i, j] == _agree(strings[i], strings[j]) for i in range(60) for j in range(60) if i != j)
+    for size in (0, 1, 2, 200):
+        strings = [b"ab" + bytes(rng.choice(b"ab") for _ in range(rng.randint(0, 9))) for _ in range(size)]
+        order = suffix_order(strings, shallow)
+        assert sorted(order) == list(range(size)) and [strings[i] for i in order] == sorted(strings)
 
 
 def test_long_texts_are_read_in_pieces():
