@@ -3,8 +3,10 @@
 Every vector stores its distances to a few dozen pivots.  By the triangle
 inequality the largest difference between a query's and a candidate's pivot
 distances is a lower bound on their own distance, and so gives an upper bound
-on their inner product.  A query takes candidates in the order of that bound
-and stops once no bound reaches its k-th best score, so the answer is exact.
+on their inner product.  A query scores candidates in growing steps, the best bounds
+first, and stops once no bound reaches its k-th best score, so the answer is
+exact.  If most candidates are still open after a step, the bounds tell little and
+all of them are scored at once.
 
 Queries and vectors meet block by block, in groups of bounded size.  Each
 group returns at most k rows per query, and the best of those are the result.
@@ -43,30 +45,45 @@ def best_of_block(query: np.ndarray, from_pivots: np.ndarray, vectors: np.ndarra
                   norms: np.ndarray, ids: np.ndarray, k: int, skip: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Positions and scores of the ``k`` best vectors; of equal scores the smaller ids.
 
-    ``skip`` is the id of the query itself, which is no candidate.
+    ``table`` has a row for each pivot.  ``skip`` is the id of the query
+    itself, which is no candidate.
     """
-    apart = np.abs(table - from_pivots).max(1) if table.shape[1] else np.zeros(len(table))
+    apart, one = np.zeros(len(ids), np.float32), np.empty(len(ids), np.float32)
+    for distances, own in zip(table, from_pivots.astype(np.float32)):
+        np.subtract(distances, own, out=one)
+        np.maximum(apart, np.abs(one, out=one), out=apart)
     own = float((query.astype(float) ** 2).sum())
-    bound = (own + norms - apart ** 2) / 2 + 1e-9 * (own + norms) + 1e-6  # a little slack for rounding
+    bound = (own + norms - apart.astype(float) ** 2) / 2 + 3e-6 * (own + norms) + 1e-6  # slack for rounding
     if skip is not None:
         bound[ids == skip] = -np.inf
     left = np.flatnonzero(bound > -np.inf)
-    at, scores = left[:0], np.empty(0, np.int64)
+    at, scores = left[:0], np.empty(0, vectors.dtype)
+    query = query.astype(vectors.dtype)
     step = max(256, k)
     while len(left):
         if len(at) >= k:
-            left = left[bound[left] >= scores[k - 1]]
-        if len(left) > step:
+            left = left[bound[left] >= scores[-1]]
+        if len(left) > step and (len(at) < k or 4 * len(left) <= len(ids)):
             order = np.argpartition(-bound[left], step - 1)
-            now, left = left[order[:step]], left[order[step:]]
+            now, left, step = left[order[:step]], left[order[step:]], 4 * step
         else:
             now, left = left, left[:0]
-        at = np.concatenate([at, now])
-        scores = np.concatenate([scores, vectors[now] @ query])
+        # Picking out rows costs more than scoring, so many rows are scored in place.
+        new = (vectors @ query)[now] if 4 * len(now) > len(ids) else vectors[now] @ query
+        at, scores = np.concatenate([at, now]), np.concatenate([scores, new])
+        if len(at) > k:
+            good = scores >= np.partition(scores, -k)[-k]
+            at, scores = at[good], scores[good]
         best = np.lexsort((ids[at], -scores))[:k]
         at, scores = at[best], scores[best]
-        step *= 4
-    return at, scores
+    return at, scores.astype(np.int64)
+
+
+def exact_type(norms: np.ndarray) -> type:
+    """The fastest number type in which all inner products of integer vectors are
+    exact: no partial sum exceeds the largest squared length."""
+    largest = norms.max(initial=0)
+    return np.float32 if largest < 1 << 24 else np.float64 if largest < 1 << 53 else np.int64
 
 
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20, pivots: int = 32, sample_rows: int = 2048,
@@ -109,9 +126,11 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20, pivots: int = 32,
         out = []
         if left.num_rows and right.num_rows:
             matrix = lambda t, c: t.column(c).combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1)
-            ids, vectors, distances = right.column("id").to_numpy(), matrix(right, "v"), matrix(right, "d")
-            norms = (vectors.astype(float) ** 2).sum(1)
-            for q, query, d in zip(left.column("id").to_pylist(), matrix(left, "v"), matrix(left, "d")):
+            ids, vectors = right.column("id").to_numpy(), matrix(right, "v")
+            distances = np.ascontiguousarray(matrix(right, "d").T, np.float32)
+            asked, norms = matrix(left, "v"), (vectors.astype(float) ** 2).sum(1)
+            vectors = vectors.astype(exact_type(np.append(norms, (asked.astype(float) ** 2).sum(1))))
+            for q, query, d in zip(left.column("id").to_pylist(), asked, matrix(left, "d")):
                 at, scores = best_of_block(query, d, vectors, distances, norms, ids, k, skip=q)
                 out.append((np.full(len(at), q), ids[at], scores))
         columns = [np.concatenate(c) for c in zip(*out)] or [np.empty(0, np.int64)] * 3
