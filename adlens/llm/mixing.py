@@ -8,17 +8,15 @@
    targets.  All rates start at one, so documents change only as far as the
    targets ask.
 
-Every gradient step is one aggregation over a small staged table.  A rate
-follows from the steps and the document's own numbers, so rates are never
-stored or joined to the texts.
+Documents are classified once and staged with their probabilities.  Every
+gradient step is one aggregation over those numbers, and a rate follows from the
+steps and the document's own numbers, so rates are never stored or joined.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -26,20 +24,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.functions.once import with_computed_once
 from adlens.plans.workspace import materialize
 
 SLOTS = 1 << 16
-_WORD = re.compile(r"\w+|[^\w\s]")
-
-
-@lru_cache(maxsize=1 << 18)
-def _slot(word: str) -> int:
-    return crc32(word.encode()) % SLOTS
+#: ASCII marks end words and are features of their own.
+_MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
+_UNMARK = bytes.maketrans(_MARKS, b" " * len(_MARKS))
 
 
 def word_slots(text: str | None) -> np.ndarray:
-    """The hashed slots of the different words and marks of a text, in lower case."""
-    return np.unique(np.fromiter(map(_slot, set(_WORD.findall((text or "").lower()))), np.int64))
+    """The hashed slots of the different words and marks of a text; A-Z count as lower case."""
+    body = (text or "").encode().lower()
+    held = set(body.translate(_UNMARK).split())
+    held.update(bytes([b]) for b in set(body).intersection(_MARKS))
+    return np.unique(np.fromiter(map(crc32, held), np.int64, len(held)) % SLOTS)
 
 
 @dataclass(frozen=True)
@@ -127,7 +126,7 @@ def rate(m: Column, steps: Sequence[Sequence[float]]) -> Column:
 
 
 def fit_rates(members: DataFrame, model: DomainModel, targets: Mapping[str, float],
-              tolerance: float = 1e-4, max_steps: int = 40) -> list[list[float]]:
+              tolerance: float = 1e-4, max_steps: int = 20) -> list[list[float]]:
     """Steps for :func:`rate` that bring the domains of ``members[m]`` to ``targets``.
 
     The targets are shares of all tokens; the total stays as it is.  Domains
@@ -135,32 +134,38 @@ def fit_rates(members: DataFrame, model: DomainModel, targets: Mapping[str, floa
 
     Changes of a rate count by the document's tokens, so long and short
     documents of one kind get the same rate.  The misfit is weighted by the
-    inverse of the token-weighted products of the domains, which makes a
-    gradient step of length one safe.
+    inverse of the token-weighted products of the domains, taken over the
+    documents whose rates can still move; that makes a gradient step of length
+    one fit, and a handful of steps enough.
     """
     m, n = F.col("m"), len(model.domains)
-    tokens = [m["tokens"] * m["p"][d] for d in range(n)]
-    products = [F.sum(tokens[i] * m["p"][j]) for i in range(n) for j in range(n)]
-    first = members.agg(*products, *[F.sum(t) for t in tokens]).first()
-    if first[0] is None:
-        return []
-    inverse = np.linalg.pinv(np.array(first[:n * n], float).reshape(n, n))
-    sums = np.array(first[n * n:], float)
+
+    def totals(steps: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens of each domain, and the products over rates above zero."""
+        tokens = [F.sum(F.col("r") * m["tokens"] * m["p"][d]) for d in range(n)]
+        products = [F.sum(F.when(F.col("r") > 0, m["tokens"] * m["p"][i] * m["p"][j]))
+                    for i in range(n) for j in range(n)]
+        row = with_computed_once(members.select("m"), {"r": rate(m, steps)}).agg(*tokens, *products).first()
+        return np.array([x or 0.0 for x in row[:n]]), np.array([x or 0.0 for x in row[n:]]).reshape(n, n)
+
+    sums, products = totals([])
     share = np.array([max(0.0, float(targets.get(d, 0.0))) for d in model.domains])
     if not share.sum() or not sums.sum():
         return []
     wanted = share / share.sum() * sums.sum()
     steps: list[list[float]] = []
     while np.abs(wanted - sums).max() > tolerance * wanted.sum() and len(steps) < max_steps:
-        steps.append((inverse @ (wanted - sums)).tolist())
-        sums = np.array(members.agg(*[F.sum(rate(m, steps) * t) for t in tokens]).first(), float)
+        steps.append((np.linalg.pinv(products) @ (wanted - sums)).tolist())
+        sums, products = totals(steps)
     return steps
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], id_col: str = "doc_id",
-        text_col: str = "text", domain_col: str = "domain", keep: str | None = None) -> tuple[DataFrame, DomainModel]:
+        text_col: str = "text", domain_col: str = "domain", keep: str | None = None,
+        columns: Sequence[str] | None = None) -> tuple[DataFrame, DomainModel]:
     """``[row, m, rate, copies]`` for every row of ``docs``, and the fitted model.
 
+    ``row`` holds ``columns``, or all columns of ``docs`` if none are named.
     ``m`` holds the row's tokens and its probabilities in the order of
     ``model.domains``.  ``copies`` is the rate rounded up or down by a hash of
     the id, so its expectation is the rate and a rerun agrees; a rate of one
@@ -168,11 +173,10 @@ def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], id_col
     domain ``keep`` appear at least once.  A null text counts as empty.
     """
     model = fit_domains(docs, labels, id_col, text_col, domain_col)
-    members = materialize(docs.select(membership(F.col(text_col), model).alias("m")), "members")
-    steps = fit_rates(members, model, targets)
     even = F.pmod(F.xxhash64(F.col(id_col), F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
-    rated = (docs.select(F.struct(*docs.columns).alias("row"), even.alias("u"), membership(F.col(text_col), model).alias("m"))
-             .withColumn("rate", rate(F.col("m"), steps)))
+    members = materialize(docs.select(F.struct(*(columns or docs.columns)).alias("row"), even.alias("u"),
+                                      membership(F.col(text_col), model).alias("m")), "members")
+    rated = members.withColumn("rate", rate(F.col("m"), fit_rates(members, model, targets)))
     copies = F.floor(F.col("rate") + F.col("u")).cast("int")
     if keep in model.domains:
         copies = F.greatest(copies, (F.col("m")["p"][model.domains.index(keep)] >= 0.5).cast("int"))

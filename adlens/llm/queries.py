@@ -51,7 +51,7 @@ def label_domains(labels: DataFrame) -> DataFrame:
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domain probabilities, rate and number of copies of every document."""
     mixed, model = mix(_table(spark, data_dir, "documents").select("doc_id", "text"),
-                       label_domains(_table(spark, data_dir, "labels")), MIX_TARGETS, keep="clean")
+                       label_domains(_table(spark, data_dir, "labels")), MIX_TARGETS, keep="clean", columns=["doc_id"])
     return mixed.select(F.col("row.doc_id").alias("doc_id"), F.col("m.tokens").cast("long").alias("tokens"),
                         *[F.col("m.p")[i].alias(f"p_{d}") for i, d in enumerate(model.domains)], "rate", "copies")
 
