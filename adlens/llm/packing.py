@@ -158,7 +158,8 @@ def pack(pieces: DataFrame, shards: int, capacity: int = 2048, keys: tuple[str,
     return rows.groupBy("shard").applyInArrow(place, schema).select("row.*", "sequence_id", "offset")
 
 
-def shards_for(docs: DataFrame, text_col: str = "text") -> int:
-    """As many shards as keep each at about :data:`SHARD_BYTES` of text."""
+def shards_for(docs: DataFrame, text_col: str = "text", shard_bytes: int = SHARD_BYTES) -> int:
+    """As many shards as keep each at about ``shard_bytes`` of text; use fewer
+    bytes if the pieces carry their ids."""
     total = docs.agg(F.sum(F.octet_length(F.col(text_col)).cast("long"))).first()[0] or 0
-    return max(1, -(-total // SHARD_BYTES))
+    return max(1, -(-total // shard_bytes))

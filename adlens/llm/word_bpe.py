@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import re
 import struct
+from functools import cached_property
 
 #: Words remembered by one task at most; then it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 _PLAIN = re.compile("[\x21-\x7eÀ-ÖØ-öø-ÿ]+")
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
@@ -37,17 +38,23 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.exact = Tokenizer.from_file(tokenizer_file)
-        byte = _byte_of_symbol()
-        special = {t.content for t in self.exact.get_added_tokens_decoder().values()}
-        ranks = {}
-        for token, i in self.exact.get_vocab().items():
+        self.file, byte, ranks = tokenizer_file, _byte_of_symbol(), {}
+        exact = Tokenizer.from_file(tokenizer_file)
+        special = {t.content for t in exact.get_added_tokens_decoder().values()}
+        for token, i in exact.get_vocab().items():
             if token not in special:
                 body = token.removesuffix("</w>")
                 ranks[bytes(byte[c] for c in body) + _END * (body != token)] = i
         self.merge = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks,
                                        special_tokens={})._core_bpe.encode_single_piece
 
+    @cached_property
+    def exact(self):
+        """The tokenizer itself; it takes much memory and many corpora never need it."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.file)
+
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
         if _PLAIN.fullmatch(text) and "<|" not in text:

@@ -49,7 +49,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every piece with its sequence and place in it."""
     pieces = token_pieces(docs, TOKENIZER).withColumnRenamed("id", "doc_id")
-    return pack(pieces, shards_for(docs), keys=("doc_id", "piece"))
+    return pack(pieces, shards_for(docs, shard_bytes=12 << 20), keys=("doc_id", "piece"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
