@@ -22,6 +22,7 @@ from adlens.llm.text import fold_ascii, let, lines, strip
 from adlens.plans.workspace import fresh_dir
 
 KEY = ["key", "key_check"]
+SALTS = 8
 
 
 def line_key(line: Column) -> Column:
@@ -107,7 +108,11 @@ def drop_lines(docs: DataFrame, common: DataFrame, id_col: str = "doc_id", text_
                        F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     each = (rows.select("id", "text_key", F.posexplode(lines(F.col("text"))).alias("pos", "line"))
             .select("id", "text_key", "pos", *_hashes(line_key(F.col("line")))))
-    hits = (each.join(common, KEY).groupBy(F.col("id").alias("hit_id"), F.col("text_key").alias("hit_key"))
+    # A line that a large part of all documents hold is dealt to SALTS tasks.  Common keys
+    # are at most one for every min_docs lines, so their copies stay few.
+    each = each.withColumn("salt", F.pmod("text_key", F.lit(SALTS)).cast("int"))
+    common = common.select(*KEY, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    hits = (each.join(common, [*KEY, "salt"]).groupBy(F.col("id").alias("hit_id"), F.col("text_key").alias("hit_key"))
             .agg(F.collect_set("pos").alias("dropped")))
     joined = rows.join(hits, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key")), "left")
     none = F.array().cast("array<int>")
