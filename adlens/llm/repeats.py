@@ -244,7 +244,8 @@ def drop_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", tex
 
     every = rows.select("doc", "text").mapInArrow(find, "gram long, context long, doc long, at int")
     repeated = rows.select("text").mapInArrow(grams, "gram long").groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    hits = materialize(every.join(repeated, "gram"), "anchors")
+    # Staged tables on the small side let Spark split a join task that holds a very common key.
+    hits = materialize(every.join(materialize(repeated, "repeated"), "gram"), "anchors")
 
     contexts = hits.groupBy("gram", "context").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "at")).alias("where"))
@@ -284,7 +285,7 @@ def drop_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", tex
     whole = contexts.where("n > 1").select("gram", "context", F.lit(length - GRAM).cast("long").alias("before"),
                                            F.lit(length).cast("long").alias("after"))
     reach = whole.union(partial).groupBy("gram", "context").agg(F.max("before").alias("before"), F.max("after").alias("after"))
-    spans = (hits.join(reach, ["gram", "context"]).groupBy("doc")
+    spans = (hits.join(materialize(reach, "reach"), ["gram", "context"]).groupBy("doc")
              .agg(F.collect_set(F.struct((F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("stop"))).alias("spans")))
     schema = T.StructType([rows.schema["id"], *T.StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long")])
 
