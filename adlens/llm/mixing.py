@@ -55,18 +55,34 @@ class DomainModel:
         return e / e.sum()
 
 
-def train(domains: Sequence[str], slots: Sequence[np.ndarray], steps: int = 100,
-          rate: float = 0.05, decay: float = 4e-3) -> DomainModel:
+def telling_slots(slot: np.ndarray, row: np.ndarray, y: np.ndarray, least_docs: int = 5,
+                  least_gain: float = 20.0) -> np.ndarray:
+    """Which slots say something about the domain, as one flag each.
+
+    The measure is the log-likelihood ratio between a slot's share of each
+    domain and its share of all documents.  It finds rare words that nearly
+    always mean one domain as well as frequent ones that lean to it; chance
+    alone reaches 20 for about one in 20,000 words with three domains.
+    """
+    held = np.stack([np.bincount(slot, of[row], SLOTS) for of in y.T], axis=1)
+    n, share = held.sum(1, keepdims=True), y.mean(0)
+    part = lambda seen, expected: seen * np.log(np.maximum(seen, 1e-12) / np.maximum(expected, 1e-12))
+    gain = 2 * (part(held, n * share) + part(y.sum(0) - held, (len(y) - n) * share)).sum(1)
+    return (n[:, 0] >= least_docs) & (gain >= least_gain)
+
+
+def train(domains: Sequence[str], slots: Sequence[np.ndarray], steps: int = 300,
+          rate: float = 0.05, decay: float = 1e-4) -> DomainModel:
     """Gradient descent on the log loss with a small weight decay.  Each weight
     has its own step size (Adagrad), so rare telling words are learnt too.
-    Words in fewer than one of 100 documents get no weight."""
+    Only :func:`telling_slots` get a weight."""
     names = tuple(sorted(set(domains)))
     sizes = np.array([len(s) for s in slots])
     slot = np.concatenate([np.asarray(s, np.int64) for s in slots])
     row = np.repeat(np.arange(len(slots)), sizes)
-    common = np.bincount(slot, minlength=SLOTS)[slot] >= len(slots) / 100
-    slot, row = slot[common], row[common]
     y = np.equal.outer(np.array(domains), np.array(names)).astype(float)
+    telling = telling_slots(slot, row, y)[slot]
+    slot, row = slot[telling], row[telling]
     w, past = np.zeros((SLOTS + 1, len(names))), np.full((SLOTS + 1, len(names)), 1e-12)
     for _ in range(steps):
         z = np.stack([np.bincount(row, v[slot], len(y)) for v in w.T], axis=1) + w[-1]

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from adlens.llm.mixing import fit_domains, mix
+from adlens.llm.mixing import fit_domains, mix, train, word_slots
 
 WORDS = {"sport": ["goal", "match", "team"], "law": ["court", "judge", "appeal"]}
 
@@ -33,6 +33,20 @@ def test_held_out_accuracy(tables):
     assert right > 0.9 * len(texts)
 
 
+def test_rare_words_of_one_domain_are_learnt():
+    """Each telling word is in under one of 100 made-up documents."""
+    rng = random.Random(5)
+    noise = lambda: " ".join(f"w{rng.randrange(300)}" for _ in range(40))
+    texts = [(d, f"{noise()} rare{i % 20}" if d == "law" else noise())
+             for i in range(2000) for d in ["law" if i % 10 == i // 200 else "sport"]]
+    model = train([d for d, _ in texts], [word_slots(t) for _, t in texts])
+    law = model.domains.index("law")
+    words = {t.split()[-1] for d, t in texts if d == "law"}
+    assert len(words) >= 10
+    assert all(model.probabilities(f"{noise()} {w}")[law] > 0.5 for w in words)
+    assert sum(model.probabilities(noise())[law] > 0.5 for _ in range(100)) == 0
+
+
 @pytest.mark.parametrize("law", [0.1, 0.5, 0.75])
 def test_expected_tokens_match_the_targets(tables, law):
     mixed, model = mix(*tables, {"law": law, "sport": 1 - law, "unknown": 5.0})
