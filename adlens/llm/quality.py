@@ -8,7 +8,8 @@ Two kinds of checks, all built from Spark expressions:
   words are compared with references for each language by Jensen-Shannon
   distance.  A document is judged by its nearest reference, so a wrong or
   missing language label does no harm.  Texts below a minimum length have no
-  stable shares and are not judged by them.
+  stable shares and are not judged by them.  Shares of common words vary less
+  the longer a text is, so their limit falls with its length.
 
 The references are the mean shares over all long enough documents of a
 language, so they follow the corpus.  They hold a few dozen numbers per
@@ -52,16 +53,21 @@ CHAR_CLASSES = {
 class QualityRules:
     """Limits of the rules.
 
-    ``max_char_distance`` and ``max_word_distance`` are Jensen-Shannon
+    ``max_char_distance`` and those of ``max_word_distance`` are Jensen-Shannon
     distances (square root of the divergence in bits, 0 to 1).
+
+    ``max_word_distance`` holds pairs of a number of words and the limit from
+    there on; texts shorter than the first are not judged by common words, and
+    longer ones without any common word are rejected.  References are taken
+    from texts of ``min_reference_words`` or more.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     min_chars_for_classes: int = 300
-    min_words_for_common: int = 150
+    min_reference_words: int = 150
     max_char_distance: float = 0.25
-    max_word_distance: float = 0.3
+    max_word_distance: Sequence[tuple[int, float]] = ((50, 0.334), (100, 0.32), (150, 0.24), (300, 0.2))
     common_words: Mapping[str, Sequence[str]] = field(default_factory=lambda: COMMON_WORDS)
 
     @property
@@ -153,7 +159,7 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules(),
     known = docs.where(F.col(lang_col).isin(list(rules.common_words)))
     m = F.col("m")
     fit = known.select(F.col(lang_col).alias("lang"), _once(_measures(F.col(text_col), rules, repeats=False))).where(
-        (m["chars"] >= rules.min_chars_for_classes) & (m["n_words"] >= rules.min_words_for_common))
+        (m["chars"] >= rules.min_chars_for_classes) & (m["n_words"] >= rules.min_reference_words))
     shares = [F.avg(c).alias(n) for n, c in _class_shares(m).items()]
     counts = F.map_from_entries(m["common"])
     common = [F.avg(F.coalesce(F.try_element_at(counts, F.lit(w)), F.lit(0.0)) / m["n_words"]).alias(f"w_{i}")
@@ -218,16 +224,22 @@ def judge_quality(docs: DataFrame, references: Mapping[str, Mapping[str, Mapping
             return F.lit(None).cast("double")
         return F.when(long_enough, F.array_min(F.array(*each)))
 
+    limit = F.lit(None).cast("double")
+    for least, most in sorted(rules.max_word_distance):
+        limit = F.when(F.col("n_words") >= least, F.lit(float(most))).otherwise(limit)
     judged = measured.select(
         "row", m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"),
         m["classes"]["symbol"].cast("long").alias("n_symbols"),
         m["n_dup_lines"].alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"),
         _base_failed(rules).alias("base_failed"),
         nearest(_char_distance, "classes", m["chars"] >= rules.min_chars_for_classes).alias("char_distance"),
-        nearest(_word_distance, "common", m["n_words"] >= rules.min_words_for_common).alias("word_distance"))
+        nearest(_word_distance, "common", m["n_words"] >= min((n for n, _ in rules.max_word_distance), default=1 << 62)
+                ).alias("word_distance"),
+        (F.size(m["common"]) > 0).alias("has_common"))
     near = lambda c, most: F.coalesce(F.col(c) <= most, F.lit(True))
     return judged.withColumn("kept", ~F.col("base_failed") & near("char_distance", rules.max_char_distance)
-                             & near("word_distance", rules.max_word_distance))
+                             & near("word_distance", limit)
+                             & (F.col("has_common") | F.col("word_distance").isNull())).drop("has_common")
 
 
 def quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(),

@@ -55,6 +55,18 @@ def test_prose_stays_and_junk_goes(spark):
     assert [r.row.doc_id for r in judged if not r.kept] == [60, 61]
 
 
+def test_word_limit_follows_the_length(spark):
+    """Made-up texts: short ones without common words, long ones with too few of them."""
+    rng = random.Random(8)
+    good = [prose(rng, rng.choice([60, 120, 400, 800])) for _ in range(80)]
+    rare = lambda n: [w for w in prose(rng, 4 * n).split() if len(w) > 4][:n]
+    few = rare(800)
+    few[::12] = ["the", "of", "and", "to"] * 16 + ["in"] * 3
+    texts = [*good, " ".join(rare(60)), " ".join(rare(120)), " ".join(few), " ".join(rare(40))]
+    judged = quality_rules(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string"))
+    assert sorted(r.row.doc_id for r in judged.collect() if not r.kept) == [80, 81, 82]
+
+
 def test_empty_table_has_no_reference(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert language_references(docs) == {} and quality_rules(docs).count() == 0
