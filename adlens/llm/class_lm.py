@@ -35,6 +35,8 @@ from adlens.plans.workspace import materialize
 
 #: Unit 0 ends every text; it also stands before the first word.
 END = 0
+#: Different words that a task counts before it passes them on.
+HELD_WORDS = 200_000
 
 
 class Units(dict):
@@ -63,18 +65,23 @@ def _words(text: pa.Scalar) -> list[bytes]:
 
 
 def frequent_words(texts: DataFrame, count: int) -> list[bytes]:
-    """About the ``count`` most frequent words of ``[text]`` (binary).
+    """The ``count`` most frequent words of ``[text]`` (binary); of equally frequent ones, the first by bytes.
 
-    Each run of texts reports words that make up 1/5,000 of it or more.
+    Every word is counted, so the answer doesn't depend on how texts are
+    partitioned.  A task passes its counts on whenever it holds ``HELD_WORDS``.
     """
+    def counts(seen: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
         for batch in batches:
-            for part in range(0, batch.num_rows, 2000):
-                seen = Counter(w for t in batch.column("text").slice(part, 2000) for w in _words(t))
-                least = seen.total() / 5000
-                found = [(w, n) for w, n in seen.items() if n >= least]
-                yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.binary()),
-                                                  pa.array([n for _, n in found], pa.int64())], ["word", "n"])
+            for t in batch.column("text"):
+                seen.update(_words(t))
+                if len(seen) >= HELD_WORDS:
+                    yield counts(seen)
+                    seen = Counter()
+        yield counts(seen)
 
     found = (texts.mapInArrow(report, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
              .orderBy(F.desc("n"), "word").limit(count).collect())

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adlens.llm.class_lm import exchange, score_texts
+from adlens.llm.class_lm import exchange, frequent_words, score_texts
 
 
 def made_texts() -> list[str | None]:
@@ -48,6 +48,14 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     assert score_texts(docs.where("false"), F.lit(False)).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_frequent_words_are_counted_over_all_texts(spark, parts):
+    texts = [" ".join(f"w{i}" for i in range(k, k + 100)) for k in range(0, 15_000, 100)]
+    texts += [" ".join(f"W{i}" for i in range(5))] * 2 + ["w7", "w3"]
+    docs = spark.createDataFrame([(t.encode(),) for t in texts], "text binary").repartition(parts)
+    assert frequent_words(docs, 6) == [b"w3", b"w0", b"w1", b"w2", b"w4", b"w7"]
+
+
 def test_exchange_finds_the_classes_of_an_alternating_text():
     rng = np.random.default_rng(1)
     pairs = np.zeros((41, 41))
