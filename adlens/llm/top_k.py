@@ -94,7 +94,9 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20, pivots: int = 32,
     Both tables hold ids and ``array<long>`` vectors whose products fit 64
     bits.  Of equal scores the smaller id comes first.  A vector with the query's own id
     is no candidate.  Null ids and null vectors, vectors that hold a null and those
-    of another length than most take no part.  Rows must not repeat an id.
+    of another length than most take no part.  Repeated query rows count once;
+    each repeated row of ``vectors`` is a candidate of its own and takes its own
+    rank.  One id must not stand for different vectors.
     Pivots come from the ``sample_rows`` vectors with the smallest id hashes.
     """
     spark = vectors.sparkSession
@@ -103,7 +105,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20, pivots: int = 32,
     sizes = pick(vectors).groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if sizes is None:
         return spark.createDataFrame([], "query_id long, rank int, id long, score long")
-    held, asked = pick(vectors).where(F.size("v") == sizes["n"]), pick(queries).where(F.size("v") == sizes["n"])
+    held, asked = pick(vectors).where(F.size("v") == sizes["n"]), pick(queries).where(F.size("v") == sizes["n"]).distinct()
     sample = held.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toPandas()["v"]
     chosen = choose_pivots(np.stack(sample), pivots)
 

@@ -28,6 +28,13 @@ def test_equals_all_pairs(spark, monkeypatch, blocks):
     assert got == expected
 
 
+def test_repeated_query_rows_count_once(spark):
+    table = spark.createDataFrame([(i, [i, 1]) for i in range(9)], "vec_id long, vector array<long>")
+    asked = table.where("vec_id = 0")
+    rows = top_k(asked.union(asked), table.union(table.where("vec_id = 1")), k=4).collect()
+    assert sorted(tuple(r) for r in rows) == [(0, 1, 1, 1), (0, 2, 1, 1), (0, 3, 2, 1), (0, 4, 3, 1)]
+
+
 def test_fewer_rows_than_k_and_empty_table(spark):
     table = spark.createDataFrame([(0, [1, 2]), (1, [3, 4])], "vec_id long, vector array<long>")
     assert [tuple(r) for r in top_k(table.where("vec_id = 0"), table).collect()] == [(0, 1, 1, 11)]
