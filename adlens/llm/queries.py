@@ -2,8 +2,8 @@
 
 Each function takes ``(spark, data_dir)``; ``data_dir`` holds one Parquet
 table per input: ``documents`` (doc_id, text, lang, source, n_chars),
-``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id, embedding) and
-``pages`` (page_id, url, html).
+``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id, embedding),
+``pages`` (page_id, url, html) and ``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm.attribution import section_tokens
 from adlens.llm.class_lm import score_texts
+from adlens.llm.decontamination import find_contamination
 from adlens.llm.line_dedup import drop_common_lines
 from adlens.llm.mixing import mix
 from adlens.llm.packing import pack, shards_for, token_pieces
@@ -119,3 +120,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model that learnt from four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return score_texts(_table(spark, data_dir, "documents"), held_out).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document shares with benchmark items, in runs of ten words or more."""
+    found = find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), columns=["doc_id"])
+    return found.select(F.col("row.doc_id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
