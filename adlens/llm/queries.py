@@ -8,7 +8,9 @@ table per input: ``documents`` (doc_id, text, lang, source, n_chars),
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.attribution import section_tokens
@@ -22,12 +24,17 @@ from adlens.llm.repeats import drop_repeats
 from adlens.llm.simhash import near_duplicates
 from adlens.llm.top_k import top_k
 from adlens.llm.url_filter import UrlRule, filter_urls
+from adlens.llm.vector_clusters import cluster_vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _finite(x: Column) -> Column:
+    return x.isNotNull() & (F.abs(x) < float("inf"))
+
+
 TOKENIZER = "$TOKENIZER_DIR/word_bpe_49k.json"
 BYTE_RANKS = "$TOKENIZER_DIR/byte_bpe_50k.tiktoken"
 
@@ -88,8 +95,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others, by
     inner product of components rounded down to 64ths."""
-    finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf"))
-    whole = _table(spark, data_dir, "embeddings").where(F.forall("embedding", finite)).select(
+    whole = _table(spark, data_dir, "embeddings").where(F.forall("embedding", _finite)).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
     found = top_k(whole.where(F.col("vec_id") % 20 == 0), whole, k=20)
     return found.withColumnRenamed("id", "vec_id")
@@ -128,3 +134,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("row.doc_id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty clusters of all 64-dimensional vectors, with components rounded down to 256ths."""
+    whole = _table(spark, data_dir, "embeddings").where((F.size("embedding") == 64) & F.forall("embedding", _finite)).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
+    order = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    assigned, centroids = cluster_vectors(whole, k=40, rounds=5, start_order=order, dimensions=64)
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    spread = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = spread.agg(F.sum("cluster_inertia").alias("inertia"))
+    per_cluster = F.broadcast(spread.crossJoin(total))  # one row per centroid and one in all: never more than k
+    return assigned.join(per_cluster, "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        F.get(F.split(F.lit(" ".join(digests)), " "), F.col("cluster")).alias("centroid_sha256"))
