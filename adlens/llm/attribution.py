@@ -14,6 +14,7 @@ Tokens that cross a section's end are dealt by an explicit rule:
 from __future__ import annotations
 
 import os
+import re
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,11 +27,13 @@ from pyspark.sql import types as T
 
 #: How the vocabulary's makers split text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The pattern needs stack space for every blank, so runs of this length are cut out first.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @lru_cache(maxsize=2)
 def _encoder(rank_file: str):
-    """An encoder and the byte length of each of its tokens."""
+    """An encoder, one that never splits text, and the byte length of each token."""
     import tiktoken
 
     with open(os.path.expandvars(rank_file), "rb") as lines:
@@ -38,7 +41,23 @@ def _encoder(rank_file: str):
     lengths = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         lengths[rank] = len(token)
-    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
+    encoders = [tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                for pattern in (SPLIT_PATTERN, r"(?s:.+)")]
+    return *encoders, lengths
+
+
+def encode(text: str, encoder, unsplit) -> list[int]:
+    """Token ids of ``text``, however long its runs of white space are.
+
+    Like the pattern, this leaves the last blank before a word to what follows.
+    """
+    ids, done = [], 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoder.encode_ordinary(text[done:run.start()])
+        ids += unsplit.encode_ordinary(text[run.start():end])
+        done = end
+    return ids + encoder.encode_ordinary(text[done:])
 
 
 def line_sections(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -73,14 +92,14 @@ def section_tokens(docs: DataFrame, rank_file: str, rule: str = "first", id_col:
     schema = T.StructType([rows.schema["id"], *T.StructType.fromDDL("section int, start long, end long, tokens double")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, lengths = _encoder(rank_file)
+        *encoders, lengths = _encoder(rank_file)
         for batch in batches:
             for part in range(0, batch.num_rows, 1000):
                 held = batch.slice(part, 1000)
                 parts = []
                 for i, value in enumerate(held.column("text")):
                     text = value.as_py()
-                    ids = np.array(encoder.encode_ordinary(text.decode()), np.int64)
+                    ids = np.array(encode(text.decode(), *encoders), np.int64)
                     # characters start at the bytes that do not continue one
                     chars = np.flatnonzero((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
                     if sections_col:

@@ -109,8 +109,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     shared = printed.select(*TEXT_KEY, F.inline("prints")).join(item_prints, "gram").select(
         *TEXT_KEY, "at", F.lit(run).alias("windows"), F.lit(window).alias("size"))
-    to_compare = shared.unionByName(_short_item_starts(docs, items, text_col, window)).groupBy(*TEXT_KEY).agg(
-        F.collect_set(F.struct("at", "windows", "size")).alias("near"))
+    # Stored, so that Spark knows how few texts are left and sends them to the documents where it can.
+    to_compare = materialize(shared.unionByName(_short_item_starts(docs, items, text_col, window)).groupBy(*TEXT_KEY).agg(
+        F.collect_set(F.struct("at", "windows", "size")).alias("near")), "near-windows")
     windows = F.array_distinct(F.flatten(F.transform("near", lambda c: F.transform(
         F.sequence(c["at"], c["at"] + c["windows"] - 1), lambda s: F.struct(s.alias("start"), c["size"].alias("size"))))))
     inside = lambda t: F.filter(windows, lambda w: w["start"] + w["size"] <= F.size(t))
@@ -127,7 +128,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         F.zip_with(first(F.col("p")), last(F.col("p")), lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end"))).alias("runs"))
     sources = (found.select(*TEXT_KEY, "size", *WINDOW_KEY).distinct().join(item_windows, ["size", *WINDOW_KEY])
                .groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_set("item")).alias("from_items")))
-    return printed.drop("prints").join(hits.join(sources, TEXT_KEY), TEXT_KEY, "left").select(
+    shares = materialize(hits.join(sources, TEXT_KEY), "contaminated-texts")
+    return printed.drop("prints").join(shares, TEXT_KEY, "left").select(
         "row", "n_words", F.coalesce("hit", F.lit(0)).alias("n_hit"),
         F.coalesce("runs", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"),
         F.coalesce("from_items", F.array().cast("array<string>")).alias("items"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import pytest
 
-from adlens.llm.attribution import _encoder, section_tokens
+from adlens.llm import attribution
+from adlens.llm.attribution import _encoder, encode, section_tokens
 
 RANKS = "$TOKENIZER_DIR/byte_bpe_50k.tiktoken"
 
@@ -50,6 +52,22 @@ def test_given_sections_keep_the_total(spark, rule):
     assert [r.tokens for r in rows if r.id == 3] == [0] and not [r for r in rows if r.id == 2]
 
 
+def test_cut_out_blanks_give_the_same_tokens(monkeypatch):
+    *encoders, _ = _encoder(os.path.expandvars(RANKS))
+    monkeypatch.setattr(attribution, "LONG_BLANK", re.compile(attribution.LONG_BLANK.pattern.replace("10000", "2")))
+    for blanks in ("  ", "   ", "\n\n", " \n\n ", "\n \n\n", "\u3000\xa0  ", "\r\n\r\n"):
+        for text in (blanks, f"a{blanks}", f"{blanks}b", f"a{blanks}b{blanks}1{blanks}!x", f"a'{blanks}'s{blanks}\x1c{blanks}é"):
+            assert encode(text, *encoders) == encoders[0].encode_ordinary(text)
+
+
+def test_very_long_blank_runs(spark):
+    n = 2_000_000
+    docs = spark.createDataFrame([(0, "a" + " " * n + "b"), (1, "\n" * n)], "doc_id long, text string")
+    rows = section_tokens(docs, RANKS, sections_col=None).groupBy("id").agg({"tokens": "sum", "end": "max"}).collect()
+    found = {r.id: (r["max(end)"], r["sum(tokens)"]) for r in rows}
+    assert found == {0: (n + 2, n + 1), 1: (n, n / 2)}
+
+
 def test_empty_table_and_unknown_rule(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert section_tokens(docs, RANKS).count() == 0
