@@ -10,8 +10,6 @@ heavy devices are combined map-side like any other key.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -172,10 +170,9 @@ def parse_profiles(history: DataFrame) -> DataFrame:
             .filter(F.col("weight").isNotNull()))
 
 
-def days_until(last: str, count: int) -> list[str]:
-    """The ``count`` days up to and including ``last``, as ``YYYY-MM-DD``."""
-    end = date.fromisoformat(last)
-    return [(end - timedelta(days=n)).isoformat() for n in reversed(range(count))]
+def stored_days(history: DataFrame) -> list[str]:
+    """Every day of ``history``, in order: one value per calendar day, read from that column alone."""
+    return [r["day"] for r in history.select("day").where(F.col("day").isNotNull()).distinct().orderBy("day").collect()]
 
 
 def profiles_wide(history: DataFrame, days: list[str]) -> DataFrame:

@@ -311,9 +311,9 @@ def parse_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_history_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored profiles as one row per user and one column per day."""
+    """The stored profiles as one row per user and one column per stored day."""
     history = read_profile_history(spark, table(data_dir, "profile_history"))
-    return profiles.profiles_wide(history, profiles.days_until(DEFAULT_DAY, 8))
+    return profiles.profiles_wide(history, profiles.stored_days(history))
 
 
 # Geo and points of interest ----------------------------------------------------
