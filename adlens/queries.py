@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import apps, audiences, geo, ingest, poi, profiles, responses, tags, users
+from adlens.operators import apps, audiences, bidding, credit, geo, ingest, nearest, poi, profiles, responses, tags, users
 from adlens.plans import geo as geo_jobs
 from adlens.plans import ingest as ingest_jobs
 from adlens.plans import reports
@@ -305,6 +305,21 @@ def attribute_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.attribute_clicks(_log(spark, data_dir))
 
 
+def channel_click_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit for clicks, shared among the channels whose impressions came before them."""
+    return credit.channel_click_credit(_log(spark, data_dir))
+
+
+def win_rate_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance to win an auction at each bid price, per channel."""
+    return bidding.win_rate_curve(_log(spark, data_dir))
+
+
+def predict_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected clicks per impression for every app, channel, slot, system, network and province."""
+    return bidding.predict_click_rates(_log(spark, data_dir))
+
+
 def parse_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored profile text read back as one row per (user, day, tag)."""
     return profiles.parse_profiles(read_profile_history(spark, table(data_dir, "profile_history")))
@@ -343,6 +358,11 @@ def events_with_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.events_with_areas(_log(spark, data_dir), _cache(spark, data_dir))
 
 
+def nearest_business_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-box events with the areas of the nearest point the geocoder named some for."""
+    return nearest.nearest_business_areas(_log(spark, data_dir), _answers(spark, data_dir))
+
+
 def resolve_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncached event cells with the areas of their lowest-``doc_id`` answer, else NULL."""
     return geo.resolve_missing_cells(_log(spark, data_dir), _cache(spark, data_dir),
@@ -416,3 +436,9 @@ def stream_user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
                       app_dict=_dict(spark, data_dir), stopwords=_stopwords(spark, data_dir),
                       areas_by_cell=_cell_areas(spark, data_dir))
     return streams.read_tag_weights_result(spark, out)
+
+
+def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits kept by a stream over the log, read after it has caught up."""
+    out = _run_stream(streams.stream_user_visits, spark, data_dir, "stream_user_visits")
+    return streams.read_visits_result(spark, out)

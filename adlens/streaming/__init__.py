@@ -1,17 +1,21 @@
-"""Structured Streaming versions of the region reports and user tag weights."""
+"""Structured Streaming versions of the region reports, user tag weights and visits."""
 
 from adlens.streaming.jobs import (
     compact_stream_result,
     read_funnel_result,
     read_region_counts_result,
     read_tag_weights_result,
+    read_visits_result,
     stream_funnel_by_region,
     stream_region_counts,
     stream_user_tag_weights,
+    stream_user_visits,
 )
 
 __all__ = [
     "compact_stream_result",
     "read_funnel_result", "read_region_counts_result", "read_tag_weights_result",
+    "read_visits_result",
     "stream_funnel_by_region", "stream_region_counts", "stream_user_tag_weights",
+    "stream_user_visits",
 ]
