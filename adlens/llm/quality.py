@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.text import SPACE_CHARS, let, lines, words
+from adlens.plans.workspace import materialize
 
 WINDOW = 8
 
@@ -156,10 +157,20 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules(),
     fixed size.  Documents too short to have stable shares are left out; a
     language with no other document gets no reference.
     """
-    known = docs.where(F.col(lang_col).isin(list(rules.common_words)))
+    return _references(_measured(docs, rules, text_col, lang_col, [], repeats=False), rules)
+
+
+def _measured(docs: DataFrame, rules: QualityRules, text_col: str, lang_col: str, columns: Sequence[str],
+              repeats: bool = True) -> DataFrame:
+    """``[row, lang, m]``: the wanted columns, the language and all measures of each document."""
+    row = F.struct(*columns) if columns else F.lit(None)
+    return docs.select(row.alias("row"), F.col(lang_col).alias("lang"), _once(_measures(F.col(text_col), rules, repeats)))
+
+
+def _references(measured: DataFrame, rules: QualityRules) -> dict[str, dict[str, dict[str, float]]]:
     m = F.col("m")
-    fit = known.select(F.col(lang_col).alias("lang"), _once(_measures(F.col(text_col), rules, repeats=False))).where(
-        (m["chars"] >= rules.min_chars_for_classes) & (m["n_words"] >= rules.min_reference_words))
+    fit = measured.where(F.col("lang").isin(list(rules.common_words)) & (m["chars"] >= rules.min_chars_for_classes)
+                         & (m["n_words"] >= rules.min_reference_words))
     shares = [F.avg(c).alias(n) for n, c in _class_shares(m).items()]
     counts = F.map_from_entries(m["common"])
     common = [F.avg(F.coalesce(F.try_element_at(counts, F.lit(w)), F.lit(0.0)) / m["n_words"]).alias(f"w_{i}")
@@ -206,7 +217,7 @@ def _word_distance(m: Column, reference: Mapping[str, float]) -> Column:
 
 
 def judge_quality(docs: DataFrame, references: Mapping[str, Mapping[str, Mapping[str, float]]],
-                  rules: QualityRules = QualityRules(), text_col: str = "text") -> DataFrame:
+                  rules: QualityRules = QualityRules(), text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``[row, n_words, ..., base_failed, char_distance, word_distance, kept]``.
 
     ``row`` is the whole input row, so its column names can't clash.  A null
@@ -214,9 +225,11 @@ def judge_quality(docs: DataFrame, references: Mapping[str, Mapping[str, Mapping
     null where the text is too short for it or no reference exists, and then
     decides nothing.  Repeated rows are judged alike.
     """
+    return _judged(_measured(docs, rules, text_col, lang_col, docs.columns), references, rules)
+
+
+def _judged(measured: DataFrame, references: Mapping[str, Mapping[str, Mapping[str, float]]], rules: QualityRules) -> DataFrame:
     m = F.col("m")
-    measured = docs.select(F.struct(*docs.columns).alias("row"),
-                           _once(_measures(F.col(text_col), rules, repeats=True)))
 
     def nearest(distance, share: str, long_enough: Column) -> Column:
         each = [distance(m, ref[share]) for _, ref in sorted(references.items())]
@@ -233,8 +246,8 @@ def judge_quality(docs: DataFrame, references: Mapping[str, Mapping[str, Mapping
         m["n_dup_lines"].alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"),
         _base_failed(rules).alias("base_failed"),
         nearest(_char_distance, "classes", m["chars"] >= rules.min_chars_for_classes).alias("char_distance"),
-        nearest(_word_distance, "common", m["n_words"] >= min((n for n, _ in rules.max_word_distance), default=1 << 62)
-                ).alias("word_distance"),
+        nearest(_word_distance, "common", F.col("lang").isin(list(references))
+                & (m["n_words"] >= min((n for n, _ in rules.max_word_distance), default=1 << 62))).alias("word_distance"),
         (F.size(m["common"]) > 0).alias("has_common"))
     near = lambda c, most: F.coalesce(F.col(c) <= most, F.lit(True))
     return judged.withColumn("kept", ~F.col("base_failed") & near("char_distance", rules.max_char_distance)
@@ -242,7 +255,12 @@ def judge_quality(docs: DataFrame, references: Mapping[str, Mapping[str, Mapping
                              & (F.col("has_common") | F.col("word_distance").isNull())).drop("has_common")
 
 
-def quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(),
-                  text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Fit the references on ``docs`` and judge every one of its rows by them."""
-    return judge_quality(docs, language_references(docs, rules, text_col, lang_col), rules, text_col)
+def quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), text_col: str = "text",
+                  lang_col: str = "lang", columns: Sequence[str] | None = None) -> DataFrame:
+    """Fit the references on ``docs`` and judge every one of its rows by them.
+
+    Texts are measured once; references and verdicts both come from the stored measures.
+    ``row`` holds only ``columns``, if given.
+    """
+    measured = materialize(_measured(docs, rules, text_col, lang_col, columns or docs.columns), "text-measures")
+    return _judged(measured, _references(measured, rules), rules)

@@ -74,7 +74,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
-    judged = quality_rules(_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
+    judged = quality_rules(_table(spark, data_dir, "documents"), columns=["doc_id"])
     return judged.select(F.col("row.doc_id").alias("doc_id"), *[c for c in judged.columns if c != "row"])
 
 

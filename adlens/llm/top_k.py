@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from adlens.plans.workspace import materialize
 
 VECTOR_BLOCK, QUERY_BLOCK = 16_384, 2_048
+#: Relative error of the difference of two distances in 32 bits.
+ROUNDING = np.float32(2 ** -22)
 
 
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
@@ -48,10 +50,12 @@ def best_of_block(query: np.ndarray, from_pivots: np.ndarray, vectors: np.ndarra
     ``table`` has a row for each pivot.  ``skip`` is the id of the query
     itself, which is no candidate.
     """
-    apart, one = np.zeros(len(ids), np.float32), np.empty(len(ids), np.float32)
+    apart, one, error = np.zeros(len(ids), np.float32), np.empty(len(ids), np.float32), np.empty(len(ids), np.float32)
     for distances, own in zip(table, from_pivots.astype(np.float32)):
+        # Both distances were rounded in proportion to their size, so a far pivot says less.
+        np.multiply(np.add(distances, own, out=error), ROUNDING, out=error)
         np.subtract(distances, own, out=one)
-        np.maximum(apart, np.abs(one, out=one), out=apart)
+        np.maximum(apart, np.subtract(np.abs(one, out=one), error, out=one), out=apart)
     own = float((query.astype(float) ** 2).sum())
     bound = (own + norms - apart.astype(float) ** 2) / 2 + 3e-6 * (own + norms) + 1e-6  # slack for rounding
     if skip is not None:

@@ -55,6 +55,26 @@ def test_prose_stays_and_junk_goes(spark):
     assert [r.row.doc_id for r in judged if not r.kept] == [60, 61]
 
 
+# Made-up sentences of ordinary words in languages that have no reference.
+OTHERS = {
+    "it": "il gatto dorme sulla sedia mentre fuori piove e la nonna prepara una torta di mele per tutti i bambini",
+    "pl": "kot śpi na krześle a na dworze pada deszcz i babcia piecze szarlotkę dla wszystkich dzieci z całej ulicy",
+    "ru": "кот спит на стуле а на улице идёт дождь и бабушка печёт яблочный пирог для всех детей нашего двора",
+}
+
+
+@pytest.mark.parametrize("in_corpus", [False, True])
+def test_prose_in_other_languages_stays(spark, in_corpus):
+    rng = random.Random(9)
+    rows = [(i, prose(rng, 300), "en") for i in range(40)]
+    for lang, sentence in OTHERS.items():
+        own = sentence.split()
+        texts = [". ".join(" ".join(rng.sample(own, 10)) for _ in range(n // 10)) for n in (60, 120, 200, 400)]
+        rows += [(100 + len(rows), t, label) for t in texts * (5 if in_corpus else 1) for label in (lang, None)]
+    judged = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert [r.row.lang for r in judged if not r.kept] == []
+
+
 def test_word_limit_follows_the_length(spark):
     """Made-up texts: short ones without common words, long ones with too few of them."""
     rng = random.Random(8)

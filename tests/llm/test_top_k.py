@@ -28,6 +28,20 @@ def test_equals_all_pairs(spark, monkeypatch, blocks):
     assert got == expected
 
 
+def test_exact_beside_a_far_outlier():
+    rng = np.random.default_rng(5)
+    vectors = np.vstack([rng.integers(0, 2000, (40, 8))[rng.integers(0, 40, 4000)] + rng.integers(-9, 10, (4000, 8)),
+                         np.full((1, 8), -10**8)])
+    ids, pivots = np.arange(len(vectors)), module.choose_pivots(vectors[-600:], 8)
+    distances = module.pivot_distances(vectors, pivots)
+    table, norms = np.ascontiguousarray(distances.T, np.float32), (vectors.astype(float) ** 2).sum(1)
+    for q in range(0, 4000, 40):
+        scores = vectors @ vectors[q]
+        wanted = np.lexsort((ids, -scores))[:20]
+        at, found = module.best_of_block(vectors[q], distances[q], vectors, table, norms, ids, 20)
+        assert at.tolist() == wanted.tolist() and found.tolist() == scores[wanted].tolist()
+
+
 def test_repeated_query_rows_count_once(spark):
     table = spark.createDataFrame([(i, [i, 1]) for i in range(9)], "vec_id long, vector array<long>")
     asked = table.where("vec_id = 0")
