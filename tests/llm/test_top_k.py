@@ -29,13 +29,13 @@ def test_equals_all_pairs(spark, monkeypatch, blocks):
 
 
 def test_exact_beside_a_far_outlier():
+    """Along a line the bounds are tight, so rounding errors would show."""
     rng = np.random.default_rng(5)
-    vectors = np.vstack([rng.integers(0, 2000, (40, 8))[rng.integers(0, 40, 4000)] + rng.integers(-9, 10, (4000, 8)),
-                         np.full((1, 8), -10**8)])
+    vectors = np.vstack([np.stack([rng.integers(-2000, 2000, 4000), rng.integers(-2, 3, 4000)], 1), [[-10**8, 0]]])
     ids, pivots = np.arange(len(vectors)), module.choose_pivots(vectors[-600:], 8)
     distances = module.pivot_distances(vectors, pivots)
     table, norms = np.ascontiguousarray(distances.T, np.float32), (vectors.astype(float) ** 2).sum(1)
-    for q in range(0, 4000, 40):
+    for q in range(0, 4000, 20):
         scores = vectors @ vectors[q]
         wanted = np.lexsort((ids, -scores))[:20]
         at, found = module.best_of_block(vectors[q], distances[q], vectors, table, norms, ids, 20)
