@@ -4,104 +4,155 @@ Exchange clustering puts words into classes so that classes predict each other
 well; a word's probability is that of its class after the last word's class
 times that of the word within its class.
 
-The corpus decides what is learnt, in passes that each read all texts:
-
-1. *Frequent words* are found; every other word is grouped by its last letters.
-   Frequent words and endings are the units that get clustered.
-2. Unit pairs are counted.  There are at most ``(words + endings + 1) ** 2`` of
-   them, so this table has a fixed size and is clustered in one place.
-3. Frequent words and classes are scored text by text.  All other words are
-   dealt by hash, so that each one's count meets all its uses.
-
-Within an ending, words seen in training share ``1 - u`` by their counts, and
-``u`` goes to unseen words; ``u`` is the share of words seen once (Good-Turing).
+Texts are first encoded in chunks: each chunk lists its different words once and
+holds the texts as positions in that list.  All later steps read these numbers, and only
+the short word lists meet the table of all words.
+
+1. *Seeds*: the most frequent words, and all others grouped by their last letters, are
+   clustered by exchange.  Their pair counts have a fixed size, so this happens in one place.
+2. *All words* seen ``min_count`` times or more, however many the corpus has, are then
+   exchanged one by one, in tasks: each goes to the class that best predicts it and its
+   neighbours, from the counts of the classes before and after it.  Rarer words keep the class of
+   their ending.
+3. Every chunk gets the final class and count of its words, and texts are scored.
+
+Within a class, words seen in training share ``1 - u`` by their counts, and ``u`` goes to
+unseen words; ``u`` is the share of words seen once (Good-Turing).
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adlens.llm.groups import group_bounds, whole_groups
 from adlens.plans.workspace import materialize
 
-#: Unit 0 ends every text; it also stands before the first word.
+#: Position 0 of every word list, written as an empty word, ends each text.
 END = 0
-#: Different words that a task counts before it passes them on.
-HELD_WORDS = 200_000
+#: Tokens after which a chunk is closed, at the next end of a text.
+CHUNK_TOKENS = 500_000
 
 
-class Units(dict):
-    """Maps a lower-case UTF-8 word to its unit: its own or that of its ending."""
+def _single(columns: dict[str, object], schema: T.StructType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array([c]) for c in columns.values()], schema.names)
 
-    def __init__(self, frequent: Sequence[bytes], endings: int, remembered: int = 300_000):
-        super().__init__()
-        self.own = {w: i + 1 for i, w in enumerate(frequent)}
-        self.first_ending, self.endings, self.remembered = len(frequent) + 1, endings, remembered
-        self.update(self.own)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > self.remembered + len(self.own):
-            self.clear()
-            self.update(self.own)
-        self[word] = unit = self.first_ending + crc32(word[-3:]) % self.endings
-        return unit
+def encode_texts(rows: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
+    """``[chunk, ids, held_out, lengths, tokens, words]`` from ``[id, held_out, text]`` (binary).
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        """Units of a text, with the end before and after."""
-        return np.array([END, *[self[w] for w in words], END], np.int64)
+    ``words`` lists the different lower-case words of a chunk, joined by spaces;
+    ``tokens`` are 32-bit positions in it, one end before the first text and one after each.
+    """
+    schema = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("ids", T.ArrayType(rows.schema["id"].dataType)),
+                           *T.StructType.fromDDL("held_out array<boolean>, lengths array<int>, tokens binary, words string")])
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        taken, lengths, tokens, known = [], [], array("i", [END]), {b"": END}
 
-def _words(text: pa.Scalar) -> list[bytes]:
-    return (text.as_py() or b"").lower().split()
+        def chunk() -> pa.RecordBatch:
+            texts = pa.Table.from_batches(taken).combine_chunks()
+            listed = lambda values: pa.ListArray.from_arrays([0, len(lengths)], values)
+            held = lambda c: listed(pa.concat_arrays(texts.column(c).chunks))
+            return _single({"chunk": number, "ids": held("id"), "held_out": held("held_out"),
+                            "lengths": listed(pa.array(lengths, pa.int32())), "tokens": tokens.tobytes(),
+                            "words": b" ".join(known).decode()}, schema)
 
+        for batch in batches:
+            start = 0
+            for i, text in enumerate(batch.column("text")):
+                words = text.as_py().lower().split()
+                tokens.extend([known.setdefault(w, len(known)) for w in words])
+                tokens.append(END)
+                lengths.append(len(words) + 1)
+                if len(tokens) > chunk_tokens:
+                    taken.append(batch.slice(start, i + 1 - start).select(["id", "held_out"]))
+                    yield chunk()
+                    number, start = number + 1, i + 1
+                    taken, lengths, tokens, known = [], [], array("i", [END]), {b"": END}
+            if start < batch.num_rows:
+                taken.append(batch.slice(start).select(["id", "held_out"]))
+        if lengths:
+            yield chunk()
 
-def frequent_words(texts: DataFrame, count: int) -> list[bytes]:
-    """The ``count`` most frequent words of ``[text]`` (binary); of equally frequent ones, the first by bytes.
+    return rows.mapInArrow(encode, schema)
 
-    Every word is counted, so the answer doesn't depend on how texts are
-    partitioned.  A task passes its counts on whenever it holds ``HELD_WORDS``.
-    """
-    def counts(seen: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
-        for batch in batches:
-            for t in batch.column("text"):
-                seen.update(_words(t))
-                if len(seen) >= HELD_WORDS:
-                    yield counts(seen)
-                    seen = Counter()
-        yield counts(seen)
+class Chunk:
+    """One row of encoded texts."""
+
+    def __init__(self, batch: pa.RecordBatch | pa.Table, row: int):
+        value = lambda c: batch.column(c)[row]
+        self.tokens = np.frombuffer(value("tokens").as_py(), np.int32)
+        self.lengths = value("lengths").values.to_numpy()
+        self.trained = np.repeat(~value("held_out").values.to_numpy(zero_copy_only=False).astype(bool), self.lengths)
+        self._words = value("words") if "words" in batch.schema.names else None
+
+    @cached_property
+    def words(self) -> list[str]:
+        return self._words.as_py().split(" ")
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every training token with the one before it."""
+        return self.tokens[:-1][self.trained], self.tokens[1:][self.trained]
+
+
+def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+    return (Chunk(batch, row) for batch in batches for row in range(batch.num_rows))
+
+
+def frequent_words(chunks: DataFrame, count: int) -> list[str]:
+    """The ``count`` most frequent training words; of equally frequent ones, the first by bytes."""
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for c in chunks_of(batches):
+            n = np.bincount(c.pairs()[1], minlength=len(c.words))
+            yield pa.RecordBatch.from_arrays([pa.array(c.words[1:], pa.string()), pa.array(n[1:])], ["word", "n"])
+
+    found = (chunks.select("held_out", "lengths", "tokens", "words").mapInArrow(counts, "word string, n long")
+             .groupBy("word").agg(F.sum("n").alias("n")).where("n > 0").orderBy(F.desc("n"), "word").limit(count).collect())
+    return [r["word"] for r in found]
 
-    found = (texts.mapInArrow(report, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "word").limit(count).collect())
-    return [bytes(r["word"]) for r in found]
 
+class Units:
+    """Numbers for the words clustered first: frequent words have their own, others that of their ending."""
 
-def count_pairs(texts: DataFrame, frequent: Sequence[bytes], endings: int) -> np.ndarray:
-    """How often each unit follows each other one, as a square matrix."""
-    size = len(frequent) + endings + 1
+    def __init__(self, frequent: Sequence[str], endings: int):
+        self.own = {"": END} | {w: i + 1 for i, w in enumerate(frequent)}
+        self.endings, self.size = endings, len(self.own) + endings
 
+    def of(self, words: list[str]) -> np.ndarray:
+        first = len(self.own)
+        return np.array([self.own[w] if w in self.own else first + crc32(w.encode()[-3:]) % self.endings for w in words], np.int64)
+
+
+def count_pairs(chunks: DataFrame, size: int, numbers) -> np.ndarray:
+    """How often each number follows each other one, as a square matrix.
+
+    ``numbers`` gives one below ``size`` to every word of a chunk.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, pairs = Units(frequent, endings), np.zeros(size * size, np.int64)
+        pairs = np.zeros(size * size, np.int64)
         for batch in batches:
-            for part in range(0, batch.num_rows, 2000):
-                read = [units.of(_words(t)) for t in batch.column("text").slice(part, 2000)]
-                pairs += np.bincount(np.concatenate([u[:-1] * size + u[1:] for u in read]), minlength=size * size)
+            for row in range(batch.num_rows):
+                c = Chunk(batch, row)
+                of = numbers(c, batch, row).astype(np.int64)
+                before, after = c.pairs()
+                pairs += np.bincount(of[before] * size + of[after], minlength=size * size)
         held = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(pairs[held])], ["pair", "n"])
 
-    counted = texts.mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    counted = chunks.mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(size * size)
     out[counted["pair"].to_numpy(np.int64)] = counted["n"]
     return out.reshape(size, size)
@@ -150,35 +201,103 @@ def exchange(pairs: np.ndarray, classes: int, passes: int = 6) -> np.ndarray:
     return of
 
 
+def transitions(table: np.ndarray) -> np.ndarray:
+    """Log10 probability of each class after each other one, from their pair counts."""
+    share = (table.sum(0) + 0.5) / (table.sum() + 0.5 * len(table))
+    return np.log10((table + len(table) * share) / (table.sum(1, keepdims=True) + len(table)))
+
+
 @dataclass(frozen=True)
-class ClassModel:
-    """Log10 probabilities of classes after classes and of units in their
-    classes, and how often each unit came in training."""
+class Seeds:
+    """Classes of frequent words and endings, and the pair counts of the classes."""
 
-    frequent: list[bytes]
-    endings: int
-    counts: np.ndarray
+    units: Units
     class_of: np.ndarray
-    follows: np.ndarray
-    within: np.ndarray
+    table: np.ndarray
 
+    def classes(self, words: list[str]) -> np.ndarray:
+        return self.class_of[self.units.of(words)]
 
-def fit(texts: DataFrame, words: int = 1000, endings: int = 400, classes: int = 40) -> ClassModel:
-    """Learn from ``[text]`` (binary)."""
-    frequent = frequent_words(texts, words)
-    pairs = count_pairs(texts, frequent, endings)
-    of = exchange(pairs, classes)
-    table = np.zeros((classes, classes))
+
+def cluster_seeds(chunks: DataFrame, words: int, endings: int, classes: int) -> Seeds:
+    units = Units(frequent_words(chunks, words), endings)
+    pairs = count_pairs(chunks.select("held_out", "lengths", "tokens", "words"), units.size, lambda c, *_: units.of(c.words))
+    of, table = exchange(pairs, classes), np.zeros((classes, classes))
     np.add.at(table, (of[:, None], of[None, :]), pairs)
-    share = (table.sum(0) + 0.5) / (table.sum() + 0.5 * classes)
-    follows = (table + classes * share) / (table.sum(1, keepdims=True) + classes)
-    counts = pairs.sum(0)
-    within = (counts + 0.5) / np.bincount(of, counts + 0.5, classes)[of]
-    return ClassModel(frequent, endings, counts, of, np.log10(follows), np.log10(within))
+    return Seeds(units, of, table)
+
+
+def classify_words(chunks: DataFrame, seeds: Seeds, min_count: int) -> DataFrame:
+    """``[word, n, class]`` for every training word.
+
+    Words seen ``min_count`` times or more are exchanged: with the classes of all
+    neighbours held fixed, each goes where it makes the corpus most likely.
+    """
+    k = len(seeds.table)
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per word its count and those of the classes after (0 to k - 1) and before it (from k)."""
+        for c in chunks_of(batches):
+            of, (before, after) = seeds.classes(c.words), c.pairs()
+            n = np.bincount(after, minlength=len(c.words))
+            fixed = np.isin(np.arange(len(n)), [i for i, w in enumerate(c.words) if w in seeds.units.own])
+            codes = np.concatenate([before.astype(np.int64) * 2 * k + of[after], after.astype(np.int64) * 2 * k + k + of[before]])
+            codes, times = np.unique(codes[~fixed[codes // (2 * k)]], return_counts=True)
+            ends = np.searchsorted(codes, np.arange(len(n) + 1) * 2 * k).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(ends, pa.array(v.astype(np.int32))) for v in (codes % (2 * k), times)]
+            used = pa.array(n > 0)
+            yield pa.RecordBatch.from_arrays([a.filter(used) for a in (pa.array(c.words, pa.string()), pa.array(n), *lists)],
+                                             ["word", "n", "codes", "times"])
+
+    follows = transitions(seeds.table) * np.log(10)
+    size = np.log(seeds.table.sum(0) + 1)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, ["key"]):
+            starts = np.array([a for a, _ in group_bounds(rows, ["key"])])
+            words = rows.column("word").take(pa.array(starts)).to_pylist()
+            n = np.add.reduceat(rows.column("n").to_numpy(), starts)
+            codes, times = (rows.column(c).combine_chunks() for c in ("codes", "times"))
+            group = np.repeat(np.searchsorted(starts, np.arange(rows.num_rows), "right") - 1, np.diff(codes.offsets.to_numpy()))
+            seen = np.bincount(group * 2 * k + codes.flatten().to_numpy(), times.flatten().to_numpy(), len(starts) * 2 * k)
+            after, before = np.hsplit(seen.reshape(-1, 2 * k), 2)
+            fit = after @ follows.T + before @ follows - n[:, None] * size
+            best, own = 1 + fit[:, 1:].argmax(1), seeds.classes(words)
+            exchanged = (n >= min_count) & np.array([w not in seeds.units.own for w in words])
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(n), pa.array(
+                np.where(exchanged, best, own).astype(np.int32))], ["word", "n", "class"])
+
+    counted = chunks.select("held_out", "lengths", "tokens", "words").mapInArrow(
+        neighbours, "word string, n long, codes array<int>, times array<int>").withColumn("key", F.xxhash64("word"))
+    return counted.repartition("key").sortWithinPartitions("key").mapInArrow(assign, "word string, n long, class int")
+
+
+def _with_word_data(chunks: DataFrame, words: DataFrame, seeds: Seeds) -> DataFrame:
+    """``chunks`` with the count and class of each listed word, in place of the words."""
+    schema = T.StructType([f for f in chunks.schema if f.name not in ("chunk", "words")] + list(
+        T.StructType.fromDDL("counts binary, classes binary")))
+    listed = chunks.select(F.col("chunk").alias("of_chunk"), F.posexplode(F.split("words", " ")).alias("pos", "word"))
+    found = listed.join(words, "word").select("of_chunk", "pos", "n", "class")
+
+    def attach(texts: pa.Table, found: pa.Table) -> pa.Table:
+        out = []
+        for row in range(texts.num_rows):
+            listed = texts.column("words")[row].as_py().split(" ")
+            counts, classes = np.zeros(len(listed), np.int64), np.zeros(len(listed), np.int32)
+            at = found.column("pos").to_numpy()
+            counts[at], classes[at] = found.column("n").to_numpy(), found.column("class").to_numpy()
+            unseen = np.flatnonzero(counts == 0)
+            classes[unseen] = seeds.classes([listed[i] for i in unseen])
+            out.append((counts.tobytes(), classes.tobytes()))
+        binary = [pa.array(c, pa.binary()) for c in zip(*out)] or [pa.array([], pa.binary())] * 2
+        return pa.table([*[texts.column(c) for c in schema.names[:-2]], *binary], schema.names)
+
+    return chunks.groupBy("chunk").cogroup(found.groupBy("of_chunk")).applyInArrow(attach, schema)
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                words: int = 1000, endings: int = 400, classes: int = 40) -> DataFrame:
+                words: int = 1000, endings: int = 400, classes: int = 40, min_count: int = 3,
+                chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
     """``[id, held_out, n_tokens, n_known, train_tokens, base_score, score]`` for every row.
 
     The model learns from the rows where ``held_out`` is not true.  Tokens are
@@ -187,66 +306,39 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     log10 probability of the text; ``base_score`` is that of single words with
     0.5 added to every count.  Repeated rows are scored alike.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
-                       F.xxhash64(F.col(id_col), text).alias("doc"), text.cast("binary").alias("text"))
-    model = fit(rows.where(~F.col("held_out")).select("text"), words, endings, classes)
-    first_ending = len(model.frequent) + 1
-    log_counts = np.log10(np.maximum(model.counts, 1))
-    log_half = np.log10(model.counts + 0.5)
-    schema = T.StructType([*rows.select("id", "held_out", "doc").schema, *T.StructType.fromDDL(
-        "n_tokens long, n_rare long, n_known long, base double, score double")])
-
-    def classes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = Units(model.frequent, model.endings)
-        for batch in batches:
-            out = []
-            for t in batch.column("text"):
-                u = units.of(_words(t))
-                c, u = model.class_of[u], u[1:]
-                own = u[u < first_ending]
-                out.append((len(u), len(u) - len(own), int((model.counts[own] > 0).sum()), log_half[own].sum(),
-                            model.follows[c[:-1], c[1:]].sum() + model.within[u].sum()))
-            if out:
-                yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("id", "held_out", "doc")],
-                                                  *map(pa.array, zip(*out))], schema.names)
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = Units(model.frequent, model.endings)
+    chunks = materialize(encode_texts(docs.select(
+        F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")), chunk_tokens), "encoded-texts")
+    seeds = cluster_seeds(chunks, words, endings, classes)
+    vocabulary = materialize(classify_words(chunks, seeds, min_count), "word-classes")
+    texts = materialize(_with_word_data(chunks, vocabulary, seeds), "classed-texts")
+
+    of = lambda batch, row, c, kind: np.frombuffer(batch.column(c)[row].as_py(), kind)
+    follows = transitions(count_pairs(texts.select("held_out", "lengths", "tokens", "classes"), classes,
+                                      lambda _, batch, row: of(batch, row, "classes", np.int32)))
+    sizes, once, different = np.zeros(classes), np.zeros(classes), 0
+    for c, n, single, rows in vocabulary.groupBy("class").agg(F.sum("n"), F.count_if(F.col("n") == 1), F.count(F.lit(1))).collect():
+        sizes[c], once[c], different = n, single, different + rows
+    unseen = np.clip(once / np.maximum(sizes, 1), 0.001, 0.99)
+    unseen[END] = 0  # ends have a class of their own
+    total = int(sizes.sum())
+    all_words = float(np.log10(total + 0.5 * (different + 1)))
+    share = np.log10((1 - unseen) / np.maximum(sizes, 1))
+    new = np.log10(np.maximum(unseen, 1e-3))
+    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), *T.StructType.fromDDL(
+        "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in range(0, batch.num_rows, 500):
-                held = batch.slice(part, 500)
-                found = []
-                for t, doc, out in zip(held.column("text"), held.column("doc").to_pylist(), held.column("held_out").to_pylist()):
-                    rare = [(w, u) for w in _words(t) if (u := units[w]) >= first_ending]
-                    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w, _ in rare], np.uint64).view(np.int64)
-                    found.append((hashes, np.full(len(rare), doc), np.full(len(rare), not out),
-                                  log_counts[np.array([u for _, u in rare], np.int64)].astype(np.float32)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
-                                                 ["word", "doc", "trained", "ending"])
-
-    scored = materialize(rows.mapInArrow(classes_of, schema), "text-scores")
-    uses = rows.select("doc", "held_out", "text").mapInArrow(rare_words, "word long, doc long, trained boolean, ending float")
-    seen = F.count_if("trained").over(Window.partitionBy("word"))
-    known = F.col("seen") > 0
-    rare = materialize(uses.withColumn("seen", seen).groupBy("doc").agg(
-        F.count(F.lit(1)).alias("uses"), F.count_if(known).alias("known"),
-        F.sum(F.log10(F.col("seen") + 0.5)).alias("half"),
-        F.sum(F.when(known, F.log10(F.greatest("seen", F.lit(1))) - F.col("ending")).otherwise(0.0)).alias("share"),
-        # each word's training uses add up to one
-        F.sum(F.when(F.col("trained"), 1 / F.greatest("seen", F.lit(1)).cast("double")).otherwise(0.0)).alias("words"),
-        F.count_if(F.col("trained") & (F.col("seen") == 1)).alias("once"), F.count_if("trained").alias("trained")), "rare-words")
-
-    total = rare.agg(*[F.sum(c).alias(c) for c in ("words", "once", "trained")]).first()
-    tokens = int(model.counts.sum())
-    vocabulary = int((model.counts[:first_ending] > 0).sum()) + round(total["words"] or 0)
-    unseen = min(0.99, max(0.001, (total["once"] or 0) / max(1, total["trained"] or 0)))
-    # Repeated rows share one sum over all their uses; each takes its part.
-    part = F.when(F.col("n_rare") == 0, 0.0).otherwise(F.col("n_rare") / F.col("uses"))
-    of = lambda c: F.coalesce(F.col(c) * part, F.lit(0.0))
-    return scored.join(rare, "doc", "left").select(
-        "id", "held_out", "n_tokens", (F.col("n_known") + F.round(of("known")).cast("long")).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + of("half") - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (vocabulary + 1)))).alias("base_score"),
-        (F.col("score") + of("share") + of("known") * float(np.log10(1 - unseen))
-         + (F.col("n_rare") - of("known")) * float(np.log10(unseen))).alias("score"))
+            for row in range(batch.num_rows):
+                c, counts, kinds = Chunk(batch, row), of(batch, row, "counts", np.int64), of(batch, row, "classes", np.int32)
+                before, here = c.tokens[:-1], c.tokens[1:]
+                emitted = np.where(counts > 0, np.log10(np.maximum(counts, 1)) + share[kinds], new[kinds])
+                per_text = lambda values: np.add.reduceat(values, np.cumsum(c.lengths) - c.lengths)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("ids")[row].values, batch.column("held_out")[row].values, pa.array(c.lengths.astype(np.int64)),
+                    pa.array(per_text((counts > 0).astype(np.int64)[here])), pa.array(np.full(len(c.lengths), total)),
+                    pa.array(per_text(np.log10(counts + 0.5)[here]) - c.lengths * all_words),
+                    pa.array(per_text(follows[kinds[before], kinds[here]] + emitted[here]))], schema.names)
+
+    return texts.mapInArrow(score, schema)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adlens.llm.class_lm import exchange, frequent_words, score_texts
+from adlens.llm.class_lm import classify_words, cluster_seeds, encode_texts, exchange, frequent_words, score_texts
 
 
 def made_texts() -> list[str | None]:
@@ -40,6 +40,51 @@ def test_base_score_counts_and_held_out_gain(spark):
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
 
 
+@pytest.mark.parametrize("chunk_tokens", [100, 10**6])
+def test_score_equals_a_walk_over_the_words(spark, chunk_tokens):
+    """The class of every word is taken from the model; all counts and chances are worked out anew."""
+    texts = made_texts()
+    rows = [(i, i % 5 == 2, (t or "").encode()) for i, t in enumerate(texts)]
+    chunks = encode_texts(spark.createDataFrame(rows, "id long, held_out boolean, text binary"), chunk_tokens)
+    seeds = cluster_seeds(chunks, 8, 20, 6)
+    learnt = {r["word"]: (r["n"], r["class"]) for r in classify_words(chunks, seeds, 3).collect()}
+    tokens = [["", *(t or "").lower().split(), ""] for t in texts]
+    seen = Counter(w for i, ws in enumerate(tokens) if i % 5 != 2 for w in ws[1:])
+    assert {w: n for w, (n, _) in learnt.items()} == seen
+    kind = lambda w: learnt[w][1] if w in learnt else int(seeds.classes([w])[0])
+
+    pairs = Counter((kind(a), kind(b)) for i, ws in enumerate(tokens) if i % 5 != 2 for a, b in zip(ws, ws[1:]))
+    size, once = Counter(), Counter()
+    for w, n in seen.items():
+        size[kind(w)] += n
+        once[kind(w)] += n == 1
+    before = Counter(a for a, _ in pairs.elements())
+    into = lambda c: (sum(n for (_, b), n in pairs.items() if b == c) + 0.5) / (pairs.total() + 3)
+    new = lambda c: min(0.99, max(0.001, once[c] / max(1, size[c]))) if c else 0
+    within = lambda w: (1 - new(kind(w))) * seen[w] / size[kind(w)] if seen[w] else new(kind(w))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.id: r.score for r in score_texts(docs, F.col("doc_id") % 5 == 2, words=8, endings=20, classes=6,
+                                              chunk_tokens=chunk_tokens).collect()}
+    for i, ws in enumerate(tokens):
+        chance = sum(math.log10((pairs[kind(a), kind(b)] + 6 * into(kind(b))) / (before[kind(a)] + 6) * within(b))
+                     for a, b in zip(ws, ws[1:]))
+        assert got[i] == pytest.approx(chance)
+
+
+def test_more_text_means_more_clustered_words(spark):
+    """Words that training holds often enough leave the class of their ending."""
+    rng = random.Random(3)
+    def moved(size: int) -> int:
+        # Made-up words: "a" words are always followed by "b" words, whatever their ending.
+        word = lambda kind: f"{kind}{rng.randrange(size):04}"
+        rows = [(i, False, " ".join(word("ab"[j % 2]) for j in range(40)).encode()) for i in range(size)]
+        chunks = encode_texts(spark.createDataFrame(rows, "id long, held_out boolean, text binary"))
+        seeds = cluster_seeds(chunks, 20, 5, 4)
+        found = classify_words(chunks, seeds, 3).collect()
+        return sum(r["class"] != seeds.classes([r["word"]])[0] for r in found)
+    assert 0 < moved(60) < moved(300)
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a"), (2, None)], "doc_id long, text string")
     rows = score_texts(docs, F.lit(None).cast("boolean"), words=2, endings=2, classes=3).collect()
@@ -52,8 +97,9 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
 def test_frequent_words_are_counted_over_all_texts(spark, parts):
     texts = [" ".join(f"w{i}" for i in range(k, k + 100)) for k in range(0, 15_000, 100)]
     texts += [" ".join(f"W{i}" for i in range(5))] * 2 + ["w7", "w3"]
-    docs = spark.createDataFrame([(t.encode(),) for t in texts], "text binary").repartition(parts)
-    assert frequent_words(docs, 6) == [b"w3", b"w0", b"w1", b"w2", b"w4", b"w7"]
+    rows = [(i, False, t.encode()) for i, t in enumerate(texts)] + [(-1, True, b"w9 w9 w9 w9")]
+    docs = spark.createDataFrame(rows, "id long, held_out boolean, text binary").repartition(parts)
+    assert frequent_words(encode_texts(docs, chunk_tokens=2000), 6) == ["w3", "w0", "w1", "w2", "w4", "w7"]
 
 
 def test_exchange_finds_the_classes_of_an_alternating_text():
