@@ -6,7 +6,7 @@ times that of the word within its class.
 
 Texts are first encoded in chunks: each chunk lists its different words once and
 holds the texts as positions in that list.  All later steps read these numbers, and only
-the short word lists meet the table of all words.
+the word lists are exchanged between tasks, dealt by a hash of the word.
 
 1. *Seeds*: the most frequent words, and all others grouped by their last letters, are
    clustered by exchange.  Their pair counts have a fixed size, so this happens in one place.
@@ -35,13 +35,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.llm.groups import group_bounds, whole_groups
 from adlens.plans.workspace import materialize
 
 #: Position 0 of every word list, written as an empty word, ends each text.
 END = 0
 #: Tokens after which a chunk is closed, at the next end of a text.
 CHUNK_TOKENS = 500_000
+#: Entries of word lists that meet in one task.
+BUCKET_WORDS = 1_000_000
 
 
 def _single(columns: dict[str, object], schema: T.StructType) -> pa.RecordBatch:
@@ -49,13 +50,13 @@ def _single(columns: dict[str, object], schema: T.StructType) -> pa.RecordBatch:
 
 
 def encode_texts(rows: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
-    """``[chunk, ids, held_out, lengths, tokens, words]`` from ``[id, held_out, text]`` (binary).
+    """``[chunk, ids, held_out, lengths, tokens, words, listed]`` from ``[id, held_out, text]`` (binary).
 
-    ``words`` lists the different lower-case words of a chunk, joined by spaces;
+    ``words`` lists the ``listed`` different lower-case words of a chunk, joined by spaces;
     ``tokens`` are 32-bit positions in it, one end before the first text and one after each.
     """
     schema = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("ids", T.ArrayType(rows.schema["id"].dataType)),
-                           *T.StructType.fromDDL("held_out array<boolean>, lengths array<int>, tokens binary, words string")])
+                           *T.StructType.fromDDL("held_out array<boolean>, lengths array<int>, tokens binary, words string, listed int")])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -67,7 +68,7 @@ def encode_texts(rows: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame
             held = lambda c: listed(pa.concat_arrays(texts.column(c).chunks))
             return _single({"chunk": number, "ids": held("id"), "held_out": held("held_out"),
                             "lengths": listed(pa.array(lengths, pa.int32())), "tokens": tokens.tobytes(),
-                            "words": b" ".join(known).decode()}, schema)
+                            "words": b" ".join(known).decode(), "listed": pa.array([len(known)], pa.int32())}, schema)
 
         for batch in batches:
             start = 0
@@ -113,15 +114,28 @@ def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
 
 
 def frequent_words(chunks: DataFrame, count: int) -> list[str]:
-    """The ``count`` most frequent training words; of equally frequent ones, the first by bytes."""
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for c in chunks_of(batches):
-            n = np.bincount(c.pairs()[1], minlength=len(c.words))
-            yield pa.RecordBatch.from_arrays([pa.array(c.words[1:], pa.string()), pa.array(n[1:])], ["word", "n"])
+    """The ``count`` most frequent training words; of equally frequent ones, the first by bytes.
 
-    found = (chunks.select("held_out", "lengths", "tokens", "words").mapInArrow(counts, "word string, n long")
-             .groupBy("word").agg(F.sum("n").alias("n")).where("n > 0").orderBy(F.desc("n"), "word").limit(count).collect())
-    return [r["word"] for r in found]
+    Few words need to be reported.  If the most frequent words of the single chunks add up
+    to ``t`` for the last place, a word in the result has ``t`` divided by the number of
+    chunks in at least one of them.  Only such words are then counted everywhere.
+    """
+    def totals(wanted) -> DataFrame:
+        def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for c in chunks_of(batches):
+                n = np.bincount(c.pairs()[1], minlength=len(c.words))
+                n[END] = 0
+                at = np.flatnonzero(wanted(c.words, n) & (n > 0))
+                yield pa.RecordBatch.from_arrays([pa.array([c.words[i] for i in at], pa.string()), pa.array(n[at])], ["word", "n"])
+
+        return (chunks.select("held_out", "lengths", "tokens", "words").mapInArrow(report, "word string, n long")
+                .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word"))
+
+    first = totals(lambda _, n: n >= np.partition(n, -count)[-count] if len(n) > count else n > 0).limit(count).collect()
+    least = first[-1]["n"] / max(1, chunks.count()) if len(first) == count else 0
+    possible = {r["word"] for r in totals(lambda _, n: n >= least).select("word").collect()} if least > 1 else None
+    found = totals(lambda words, n: np.array([w in possible for w in words]) if possible is not None else n > 0)
+    return [r["word"] for r in found.limit(count).collect()]
 
 
 class Units:
@@ -228,71 +242,93 @@ def cluster_seeds(chunks: DataFrame, words: int, endings: int, classes: int) ->
 
 
 def classify_words(chunks: DataFrame, seeds: Seeds, min_count: int) -> DataFrame:
-    """``[word, n, class]`` for every training word.
+    """``[chunk, places, counts, classes]``: for listed words of each chunk (32-bit places in
+    its list) the training count (64 bits) and the class (8 bits).  In rows without a chunk,
+    ``sizes``, ``once`` and ``words`` add up tokens, words seen once and different words by class.
 
     Words seen ``min_count`` times or more are exchanged: with the classes of all
     neighbours held fixed, each goes where it makes the corpus most likely.
     """
     k = len(seeds.table)
+    buckets = -(-(chunks.agg(F.sum("listed")).first()[0] or 1) // BUCKET_WORDS)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per word its count and those of the classes after (0 to k - 1) and before it (from k)."""
-        for c in chunks_of(batches):
-            of, (before, after) = seeds.classes(c.words), c.pairs()
-            n = np.bincount(after, minlength=len(c.words))
-            fixed = np.isin(np.arange(len(n)), [i for i, w in enumerate(c.words) if w in seeds.units.own])
-            codes = np.concatenate([before.astype(np.int64) * 2 * k + of[after], after.astype(np.int64) * 2 * k + k + of[before]])
-            codes, times = np.unique(codes[~fixed[codes // (2 * k)]], return_counts=True)
-            ends = np.searchsorted(codes, np.arange(len(n) + 1) * 2 * k).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(ends, pa.array(v.astype(np.int32))) for v in (codes % (2 * k), times)]
-            used = pa.array(n > 0)
-            yield pa.RecordBatch.from_arrays([a.filter(used) for a in (pa.array(c.words, pa.string()), pa.array(n), *lists)],
-                                             ["word", "n", "codes", "times"])
-
-    follows = transitions(seeds.table) * np.log(10)
-    size = np.log(seeds.table.sum(0) + 1)
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, ["key"]):
-            starts = np.array([a for a, _ in group_bounds(rows, ["key"])])
-            words = rows.column("word").take(pa.array(starts)).to_pylist()
-            n = np.add.reduceat(rows.column("n").to_numpy(), starts)
-            codes, times = (rows.column(c).combine_chunks() for c in ("codes", "times"))
-            group = np.repeat(np.searchsorted(starts, np.arange(rows.num_rows), "right") - 1, np.diff(codes.offsets.to_numpy()))
-            seen = np.bincount(group * 2 * k + codes.flatten().to_numpy(), times.flatten().to_numpy(), len(starts) * 2 * k)
-            after, before = np.hsplit(seen.reshape(-1, 2 * k), 2)
-            fit = after @ follows.T + before @ follows - n[:, None] * size
-            best, own = 1 + fit[:, 1:].argmax(1), seeds.classes(words)
-            exchanged = (n >= min_count) & np.array([w not in seeds.units.own for w in words])
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(n), pa.array(
-                np.where(exchanged, best, own).astype(np.int32))], ["word", "n", "class"])
-
-    counted = chunks.select("held_out", "lengths", "tokens", "words").mapInArrow(
-        neighbours, "word string, n long, codes array<int>, times array<int>").withColumn("key", F.xxhash64("word"))
-    return counted.repartition("key").sortWithinPartitions("key").mapInArrow(assign, "word string, n long, class int")
-
-
-def _with_word_data(chunks: DataFrame, words: DataFrame, seeds: Seeds) -> DataFrame:
+        """A chunk's words by bucket, each with its count and, one byte each, the classes
+        after (0 to k - 1) and before it (from k) at every use."""
+        for batch in batches:
+            for row in range(batch.num_rows):
+                c = Chunk(batch, row)
+                of, (before, after) = seeds.classes(c.words), c.pairs()
+                bucket = np.array([crc32(w.encode()) % buckets for w in c.words])
+                order = np.argsort(bucket, kind="stable").astype(np.int32)
+                rank = np.empty_like(order)
+                rank[order] = np.arange(len(order))
+                n = np.bincount(after, minlength=len(order)).astype(np.int32)[order]
+                free = np.array([w not in seeds.units.own for w in c.words])
+                owner, around = np.concatenate([before, after]), np.concatenate([of[after], k + of[before]]).astype(np.uint8)
+                owner, around = rank[owner[free[owner]]], around[free[owner]]
+                around = around[np.argsort(owner, kind="stable")]
+                edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                uses = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(order)))])[edges]
+                rows = [(b, batch.column("chunk")[row].as_py(), order[i:j].tobytes(), " ".join([c.words[x] for x in order[i:j]]),
+                         n[i:j].tobytes(), around[uses[b]:uses[b + 1]].tobytes())
+                        for b, (i, j) in enumerate(zip(edges, edges[1:])) if i < j]
+                yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], pa.schema(
+                    zip(names, (pa.int32(), pa.int64(), pa.binary(), pa.string(), pa.binary(), pa.binary()))))
+
+    names = ["bucket", "chunk", "places", "words", "n", "around"]
+    follows, size = transitions(seeds.table) * np.log(10), np.log(seeds.table.sum(0) + 1)
+
+    def assign(rows: pa.Table) -> pa.Table:
+        joined = lambda c, kind: np.frombuffer(b"".join(rows.column(c).to_pylist()), kind)
+        listed = [w for text in rows.column("words").to_pylist() for w in text.split(" ")]
+        entry = pa.array(listed, pa.string()).dictionary_encode()
+        of_entry, words = entry.indices.to_numpy(), entry.dictionary.to_pylist()
+        n = joined("n", np.int32)
+        total = np.bincount(of_entry, n, len(words)).astype(np.int64)
+        classes, free = seeds.classes(words), np.array([w not in seeds.units.own for w in words])
+        moving = free & (total >= min_count)
+        owner = np.repeat(of_entry, np.where(free[of_entry], 2 * n, 0))
+        used = moving[owner]
+        place = (np.cumsum(moving) - 1)[owner[used]]
+        seen = np.bincount(place * 2 * k + joined("around", np.uint8)[used], minlength=2 * k * moving.sum())
+        after, before = np.hsplit(seen.reshape(-1, 2 * k), 2)
+        fit = after @ follows.T + before @ follows - total[moving, None] * size
+        classes[moving] = 1 + fit[:, 1:].argmax(1)
+
+        ends = np.cumsum([len(p) // 4 for p in rows.column("places").to_pylist()])[:-1]
+        answers = [[x.tobytes() for x in np.split(values, ends)] for values in (total[of_entry], classes[of_entry].astype(np.uint8))]
+        by_class = [np.bincount(classes[total > 0], w[total > 0], k).astype(np.int64).tolist() for w in (total, total == 1, total > 0)]
+        return pa.table({"chunk": pa.array([*rows.column("chunk").to_pylist(), None], pa.int64()),
+                         "places": pa.array([*rows.column("places").to_pylist(), None], pa.binary()),
+                         **{c: pa.array([*a, None], pa.binary()) for c, a in zip(("counts", "classes"), answers)},
+                         **{c: pa.array([None] * rows.num_rows + [v], pa.list_(pa.int64()))
+                            for c, v in zip(("sizes", "once", "words"), by_class)}})
+
+    return (chunks.select("chunk", "held_out", "lengths", "tokens", "words")
+            .mapInArrow(neighbours, "bucket int, chunk long, places binary, words string, n binary, around binary")
+            .groupBy("bucket").applyInArrow(assign, "chunk long, places binary, counts binary, classes binary, "
+                                            "sizes array<long>, once array<long>, words array<long>"))
+
+
+def _with_word_data(chunks: DataFrame, answers: DataFrame) -> DataFrame:
     """``chunks`` with the count and class of each listed word, in place of the words."""
-    schema = T.StructType([f for f in chunks.schema if f.name not in ("chunk", "words")] + list(
+    texts = chunks.select("chunk", "ids", "held_out", "lengths", "tokens", "listed")
+    schema = T.StructType([f for f in texts.schema if f.name not in ("chunk", "listed")] + list(
         T.StructType.fromDDL("counts binary, classes binary")))
-    listed = chunks.select(F.col("chunk").alias("of_chunk"), F.posexplode(F.split("words", " ")).alias("pos", "word"))
-    found = listed.join(words, "word").select("of_chunk", "pos", "n", "class")
+    found = answers.where("chunk IS NOT NULL").select(F.col("chunk").alias("of_chunk"), "places", "counts", "classes")
 
     def attach(texts: pa.Table, found: pa.Table) -> pa.Table:
-        out = []
-        for row in range(texts.num_rows):
-            listed = texts.column("words")[row].as_py().split(" ")
-            counts, classes = np.zeros(len(listed), np.int64), np.zeros(len(listed), np.int32)
-            at = found.column("pos").to_numpy()
-            counts[at], classes[at] = found.column("n").to_numpy(), found.column("class").to_numpy()
-            unseen = np.flatnonzero(counts == 0)
-            classes[unseen] = seeds.classes([listed[i] for i in unseen])
-            out.append((counts.tobytes(), classes.tobytes()))
-        binary = [pa.array(c, pa.binary()) for c in zip(*out)] or [pa.array([], pa.binary())] * 2
-        return pa.table([*[texts.column(c) for c in schema.names[:-2]], *binary], schema.names)
+        listed = texts.column("listed")[0].as_py()
+        joined = lambda c, kind: np.frombuffer(b"".join(found.column(c).to_pylist()), kind)
+        columns = []
+        for c, kind in (("counts", np.int64), ("classes", np.uint8)):
+            values = np.zeros(listed, kind)
+            values[joined("places", np.int32)] = joined(c, kind)
+            columns.append(pa.array([values.tobytes()], pa.binary()))
+        return pa.table([*[texts.column(c) for c in schema.names[:-2]], *columns], schema.names)
 
-    return chunks.groupBy("chunk").cogroup(found.groupBy("of_chunk")).applyInArrow(attach, schema)
+    return texts.groupBy("chunk").cogroup(found.groupBy("of_chunk")).applyInArrow(attach, schema)
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -302,7 +338,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     The model learns from the rows where ``held_out`` is not true.  Tokens are
     the words in lower case (A-Z only) and one end for each text, so a null text
-    has one token.  ``n_known`` counts tokens that training holds.  ``score`` is the model's
+    has one token.  There are at most 128 classes.  ``n_known`` counts tokens that training holds.  ``score`` is the model's
     log10 probability of the text; ``base_score`` is that of single words with
     0.5 added to every count.  Repeated rows are scored alike.
     """
@@ -310,19 +346,19 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")), chunk_tokens), "encoded-texts")
     seeds = cluster_seeds(chunks, words, endings, classes)
-    vocabulary = materialize(classify_words(chunks, seeds, min_count), "word-classes")
-    texts = materialize(_with_word_data(chunks, vocabulary, seeds), "classed-texts")
+    answers = materialize(classify_words(chunks, seeds, min_count), "word-classes")
+    texts = materialize(_with_word_data(chunks, answers), "classed-texts")
 
     of = lambda batch, row, c, kind: np.frombuffer(batch.column(c)[row].as_py(), kind)
     follows = transitions(count_pairs(texts.select("held_out", "lengths", "tokens", "classes"), classes,
-                                      lambda _, batch, row: of(batch, row, "classes", np.int32)))
-    sizes, once, different = np.zeros(classes), np.zeros(classes), 0
-    for c, n, single, rows in vocabulary.groupBy("class").agg(F.sum("n"), F.count_if(F.col("n") == 1), F.count(F.lit(1))).collect():
-        sizes[c], once[c], different = n, single, different + rows
+                                      lambda _, batch, row: of(batch, row, "classes", np.uint8)))
+    by_class = answers.where("chunk IS NULL").select(F.posexplode(F.arrays_zip("sizes", "once", "words")).alias("class", "s")).groupBy(
+        "class").agg(F.sum("s.sizes"), F.sum("s.once"), F.sum("s.words")).orderBy("class").collect()
+    _, sizes, once, different = np.array(by_class or [[0] * 4] * classes, float).T
     unseen = np.clip(once / np.maximum(sizes, 1), 0.001, 0.99)
     unseen[END] = 0  # ends have a class of their own
     total = int(sizes.sum())
-    all_words = float(np.log10(total + 0.5 * (different + 1)))
+    all_words = float(np.log10(total + 0.5 * (different.sum() + 1)))
     share = np.log10((1 - unseen) / np.maximum(sizes, 1))
     new = np.log10(np.maximum(unseen, 1e-3))
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), *T.StructType.fromDDL(
@@ -331,7 +367,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                c, counts, kinds = Chunk(batch, row), of(batch, row, "counts", np.int64), of(batch, row, "classes", np.int32)
+                c, counts, kinds = Chunk(batch, row), of(batch, row, "counts", np.int64), of(batch, row, "classes", np.uint8)
                 before, here = c.tokens[:-1], c.tokens[1:]
                 emitted = np.where(counts > 0, np.log10(np.maximum(counts, 1)) + share[kinds], new[kinds])
                 per_text = lambda values: np.add.reduceat(values, np.cumsum(c.lengths) - c.lengths)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from adlens.llm import class_lm
 from adlens.llm.class_lm import classify_words, cluster_seeds, encode_texts, exchange, frequent_words, score_texts
 
 
@@ -40,18 +41,28 @@ def test_base_score_counts_and_held_out_gain(spark):
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
 
 
+def word_classes(chunks, seeds, min_count: int) -> dict[str, tuple[int, int]]:
+    """Training count and class of every word."""
+    lists = {r.chunk: r.words.split(" ") for r in chunks.collect()}
+    return {lists[r.chunk][place]: (int(n), int(kind))
+            for r in classify_words(chunks, seeds, min_count).where("chunk IS NOT NULL").collect()
+            for place, n, kind in zip(np.frombuffer(r.places, np.int32), np.frombuffer(r.counts, np.int64), r.classes)}
+
+
 @pytest.mark.parametrize("chunk_tokens", [100, 10**6])
-def test_score_equals_a_walk_over_the_words(spark, chunk_tokens):
+def test_score_equals_a_walk_over_the_words(spark, monkeypatch, chunk_tokens):
     """The class of every word is taken from the model; all counts and chances are worked out anew."""
+    monkeypatch.setattr(class_lm, "BUCKET_WORDS", 150)
     texts = made_texts()
     rows = [(i, i % 5 == 2, (t or "").encode()) for i, t in enumerate(texts)]
     chunks = encode_texts(spark.createDataFrame(rows, "id long, held_out boolean, text binary"), chunk_tokens)
     seeds = cluster_seeds(chunks, 8, 20, 6)
-    learnt = {r["word"]: (r["n"], r["class"]) for r in classify_words(chunks, seeds, 3).collect()}
+    learnt = word_classes(chunks, seeds, 3)
     tokens = [["", *(t or "").lower().split(), ""] for t in texts]
     seen = Counter(w for i, ws in enumerate(tokens) if i % 5 != 2 for w in ws[1:])
-    assert {w: n for w, (n, _) in learnt.items()} == seen
-    kind = lambda w: learnt[w][1] if w in learnt else int(seeds.classes([w])[0])
+    assert {w: n for w, (n, _) in learnt.items() if n} == seen
+    kind = lambda w: learnt[w][1]
+    assert all(kind(w) == seeds.classes([w])[0] for w, (n, _) in learnt.items() if n < 3)
 
     pairs = Counter((kind(a), kind(b)) for i, ws in enumerate(tokens) if i % 5 != 2 for a, b in zip(ws, ws[1:]))
     size, once = Counter(), Counter()
@@ -80,8 +91,7 @@ def test_more_text_means_more_clustered_words(spark):
         rows = [(i, False, " ".join(word("ab"[j % 2]) for j in range(40)).encode()) for i in range(size)]
         chunks = encode_texts(spark.createDataFrame(rows, "id long, held_out boolean, text binary"))
         seeds = cluster_seeds(chunks, 20, 5, 4)
-        found = classify_words(chunks, seeds, 3).collect()
-        return sum(r["class"] != seeds.classes([r["word"]])[0] for r in found)
+        return sum(kind != seeds.classes([w])[0] for w, (_, kind) in word_classes(chunks, seeds, 3).items())
     assert 0 < moved(60) < moved(300)
 
 
