@@ -116,9 +116,10 @@ def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
 def frequent_words(chunks: DataFrame, count: int) -> list[str]:
     """The ``count`` most frequent training words; of equally frequent ones, the first by bytes.
 
-    Few words need to be reported.  If the most frequent words of the single chunks add up
-    to ``t`` for the last place, a word in the result has ``t`` divided by the number of
-    chunks in at least one of them.  Only such words are then counted everywhere.
+    Few words need to be counted everywhere.  If the most frequent words of the single chunks
+    add up to ``t`` for the last place, a word in the result has ``t`` divided by the number of
+    chunks in at least one of them.  Their sums raise ``t``, and words that cannot reach it
+    even with the most they may have in the other chunks are dropped.
     """
     def totals(wanted) -> DataFrame:
         def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,11 +130,15 @@ def frequent_words(chunks: DataFrame, count: int) -> list[str]:
                 yield pa.RecordBatch.from_arrays([pa.array([c.words[i] for i in at], pa.string()), pa.array(n[at])], ["word", "n"])
 
         return (chunks.select("held_out", "lengths", "tokens", "words").mapInArrow(report, "word string, n long")
-                .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word"))
+                .groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("chunks")).orderBy(F.desc("n"), "word"))
 
     first = totals(lambda _, n: n >= np.partition(n, -count)[-count] if len(n) > count else n > 0).limit(count).collect()
-    least = first[-1]["n"] / max(1, chunks.count()) if len(first) == count else 0
-    possible = {r["word"] for r in totals(lambda _, n: n >= least).select("word").collect()} if least > 1 else None
+    number, possible = max(1, chunks.count()), None
+    least = first[-1]["n"] / number if len(first) == count else 0
+    if least > 1:
+        reported = materialize(totals(lambda _, n: n >= least), "frequent-words")
+        enough = reported.orderBy(F.desc("n")).limit(count).agg(F.min("n")).first()[0]
+        possible = {r["word"] for r in reported.where(F.col("n") + least * (number - F.col("chunks")) >= enough).collect()}
     found = totals(lambda words, n: np.array([w in possible for w in words]) if possible is not None else n > 0)
     return [r["word"] for r in found.limit(count).collect()]
 

@@ -112,6 +112,17 @@ def test_frequent_words_are_counted_over_all_texts(spark, parts):
     assert frequent_words(encode_texts(docs, chunk_tokens=2000), 6) == ["w3", "w0", "w1", "w2", "w4", "w7"]
 
 
+def test_frequent_words_of_uneven_chunks(spark):
+    """Made-up texts in which some words are common in one chunk only."""
+    rng = random.Random(1)
+    texts = [" ".join([f"c{rng.randrange(30)}" for _ in range(60)] + [f"only{i // 5}"] * rng.randrange(30)) for i in range(60)]
+    docs = spark.createDataFrame([(i, False, t.encode()) for i, t in enumerate(texts)], "id long, held_out boolean, text binary")
+    seen = Counter(w for t in texts for w in t.split())
+    wanted = sorted(seen, key=lambda w: (-seen[w], w))
+    for count in (3, 12, 33):
+        assert frequent_words(encode_texts(docs.coalesce(1), chunk_tokens=400), count) == wanted[:count]
+
+
 def test_exchange_finds_the_classes_of_an_alternating_text():
     rng = np.random.default_rng(1)
     pairs = np.zeros((41, 41))
