@@ -52,7 +52,8 @@ def _single(columns: dict[str, object], schema: T.StructType) -> pa.RecordBatch:
 def encode_texts(rows: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
     """``[chunk, ids, held_out, lengths, tokens, words, listed]`` from ``[id, held_out, text]`` (binary).
 
-    ``words`` lists the ``listed`` different lower-case words of a chunk, joined by spaces;
+    ``words`` lists the ``listed`` different lower-case words of a chunk in order of their
+    hash, joined by spaces;
     ``tokens`` are 32-bit positions in it, one end before the first text and one after each.
     """
     schema = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("ids", T.ArrayType(rows.schema["id"].dataType)),
@@ -66,9 +67,14 @@ def encode_texts(rows: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame
             texts = pa.Table.from_batches(taken).combine_chunks()
             listed = lambda values: pa.ListArray.from_arrays([0, len(lengths)], values)
             held = lambda c: listed(pa.concat_arrays(texts.column(c).chunks))
+            words = list(known)
+            order = np.argsort([-1, *map(crc32, words[1:])], kind="stable")
+            rank = np.empty(len(order), np.int32)
+            rank[order] = np.arange(len(order))
             return _single({"chunk": number, "ids": held("id"), "held_out": held("held_out"),
-                            "lengths": listed(pa.array(lengths, pa.int32())), "tokens": tokens.tobytes(),
-                            "words": b" ".join(known).decode(), "listed": pa.array([len(known)], pa.int32())}, schema)
+                            "lengths": listed(pa.array(lengths, pa.int32())), "tokens": rank[np.array(tokens)].tobytes(),
+                            "words": b" ".join([words[i] for i in order]).decode(),
+                            "listed": pa.array([len(words)], pa.int32())}, schema)
 
         for batch in batches:
             start = 0
@@ -155,8 +161,8 @@ class Units:
         return np.array([self.own[w] if w in self.own else first + crc32(w.encode()[-3:]) % self.endings for w in words], np.int64)
 
 
-def count_pairs(chunks: DataFrame, size: int, numbers) -> np.ndarray:
-    """How often each number follows each other one, as a square matrix.
+def count_pairs(chunks: DataFrame, size: int, numbers) -> DataFrame:
+    """``[pair, n]``: how often each number follows each other one; a pair is ``before * size + after``.
 
     ``numbers`` gives one below ``size`` to every word of a chunk.
     """
@@ -171,9 +177,13 @@ def count_pairs(chunks: DataFrame, size: int, numbers) -> np.ndarray:
         held = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(pairs[held])], ["pair", "n"])
 
-    counted = chunks.mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    return chunks.mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+def pair_matrix(counted: pa.Table, size: int) -> np.ndarray:
+    """Pair counts as a square matrix."""
     out = np.zeros(size * size)
-    out[counted["pair"].to_numpy(np.int64)] = counted["n"]
+    out[counted.column("pair").to_numpy()] = counted.column("n").to_numpy()
     return out.reshape(size, size)
 
 
@@ -241,14 +251,23 @@ class Seeds:
 def cluster_seeds(chunks: DataFrame, words: int, endings: int, classes: int) -> Seeds:
     units = Units(frequent_words(chunks, words), endings)
     pairs = count_pairs(chunks.select("held_out", "lengths", "tokens", "words"), units.size, lambda c, *_: units.of(c.words))
-    of, table = exchange(pairs, classes), np.zeros((classes, classes))
-    np.add.at(table, (of[:, None], of[None, :]), pairs)
-    return Seeds(units, of, table)
+
+    def cluster(counted: pa.Table) -> pa.Table:
+        pairs = pair_matrix(counted, units.size)
+        of, table = exchange(pairs, classes), np.zeros((classes, classes))
+        np.add.at(table, (of[:, None], of[None, :]), pairs)
+        return pa.table({"class_of": pa.array([of.tolist()], pa.list_(pa.int64())), "pairs": pa.array([table.ravel().tolist()])})
+
+    # There are at most units.size ** 2 pairs, whatever the corpus, so one task can hold them.
+    found = pairs.groupBy().applyInArrow(cluster, "class_of array<long>, pairs array<double>").first()
+    if found is None:
+        return Seeds(units, np.minimum(np.arange(units.size), 1), np.zeros((classes, classes)))
+    return Seeds(units, np.array(found["class_of"]), np.reshape(found["pairs"], (classes, classes)))
 
 
 def classify_words(chunks: DataFrame, seeds: Seeds, min_count: int) -> DataFrame:
-    """``[chunk, places, counts, classes]``: for listed words of each chunk (32-bit places in
-    its list) the training count (64 bits) and the class (8 bits).  In rows without a chunk,
+    """``[chunk, start, counts, classes]``: for the listed words of each chunk from ``start``
+    on the training count (64 bits) and the class (8 bits).  In rows without a chunk,
     ``sizes``, ``once`` and ``words`` add up tokens, words seen once and different words by class.
 
     Words seen ``min_count`` times or more are exchanged: with the classes of all
@@ -264,24 +283,22 @@ def classify_words(chunks: DataFrame, seeds: Seeds, min_count: int) -> DataFrame
             for row in range(batch.num_rows):
                 c = Chunk(batch, row)
                 of, (before, after) = seeds.classes(c.words), c.pairs()
-                bucket = np.array([crc32(w.encode()) % buckets for w in c.words])
-                order = np.argsort(bucket, kind="stable").astype(np.int32)
-                rank = np.empty_like(order)
-                rank[order] = np.arange(len(order))
-                n = np.bincount(after, minlength=len(order)).astype(np.int32)[order]
+                # Words are listed by hash, so each bucket is a stretch of the list.
+                bucket = np.array([0, *[crc32(w.encode()) * buckets >> 32 for w in c.words[1:]]])
+                n = np.bincount(after, minlength=len(of)).astype(np.int32)
                 free = np.array([w not in seeds.units.own for w in c.words])
                 owner, around = np.concatenate([before, after]), np.concatenate([of[after], k + of[before]]).astype(np.uint8)
-                owner, around = rank[owner[free[owner]]], around[free[owner]]
+                owner, around = owner[free[owner]], around[free[owner]]
                 around = around[np.argsort(owner, kind="stable")]
-                edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                uses = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(order)))])[edges]
-                rows = [(b, batch.column("chunk")[row].as_py(), order[i:j].tobytes(), " ".join([c.words[x] for x in order[i:j]]),
+                edges = np.searchsorted(bucket, np.arange(buckets + 1))
+                uses = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(of)))])[edges]
+                rows = [(b, batch.column("chunk")[row].as_py(), int(i), " ".join(c.words[i:j]),
                          n[i:j].tobytes(), around[uses[b]:uses[b + 1]].tobytes())
                         for b, (i, j) in enumerate(zip(edges, edges[1:])) if i < j]
                 yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], pa.schema(
-                    zip(names, (pa.int32(), pa.int64(), pa.binary(), pa.string(), pa.binary(), pa.binary()))))
+                    zip(names, (pa.int32(), pa.int64(), pa.int32(), pa.string(), pa.binary(), pa.binary()))))
 
-    names = ["bucket", "chunk", "places", "words", "n", "around"]
+    names = ["bucket", "chunk", "start", "words", "n", "around"]
     follows, size = transitions(seeds.table) * np.log(10), np.log(seeds.table.sum(0) + 1)
 
     def assign(rows: pa.Table) -> pa.Table:
@@ -301,36 +318,31 @@ def classify_words(chunks: DataFrame, seeds: Seeds, min_count: int) -> DataFrame
         fit = after @ follows.T + before @ follows - total[moving, None] * size
         classes[moving] = 1 + fit[:, 1:].argmax(1)
 
-        ends = np.cumsum([len(p) // 4 for p in rows.column("places").to_pylist()])[:-1]
+        ends = np.cumsum([len(x) // 4 for x in rows.column("n").to_pylist()])[:-1]
         answers = [[x.tobytes() for x in np.split(values, ends)] for values in (total[of_entry], classes[of_entry].astype(np.uint8))]
         by_class = [np.bincount(classes[total > 0], w[total > 0], k).astype(np.int64).tolist() for w in (total, total == 1, total > 0)]
         return pa.table({"chunk": pa.array([*rows.column("chunk").to_pylist(), None], pa.int64()),
-                         "places": pa.array([*rows.column("places").to_pylist(), None], pa.binary()),
+                         "start": pa.array([*rows.column("start").to_pylist(), None], pa.int32()),
                          **{c: pa.array([*a, None], pa.binary()) for c, a in zip(("counts", "classes"), answers)},
                          **{c: pa.array([None] * rows.num_rows + [v], pa.list_(pa.int64()))
                             for c, v in zip(("sizes", "once", "words"), by_class)}})
 
     return (chunks.select("chunk", "held_out", "lengths", "tokens", "words")
-            .mapInArrow(neighbours, "bucket int, chunk long, places binary, words string, n binary, around binary")
-            .groupBy("bucket").applyInArrow(assign, "chunk long, places binary, counts binary, classes binary, "
+            .mapInArrow(neighbours, "bucket int, chunk long, start int, words string, n binary, around binary")
+            .groupBy("bucket").applyInArrow(assign, "chunk long, start int, counts binary, classes binary, "
                                             "sizes array<long>, once array<long>, words array<long>"))
 
 
 def _with_word_data(chunks: DataFrame, answers: DataFrame) -> DataFrame:
     """``chunks`` with the count and class of each listed word, in place of the words."""
-    texts = chunks.select("chunk", "ids", "held_out", "lengths", "tokens", "listed")
-    schema = T.StructType([f for f in texts.schema if f.name not in ("chunk", "listed")] + list(
+    texts = chunks.select("chunk", "ids", "held_out", "lengths", "tokens")
+    schema = T.StructType([f for f in texts.schema if f.name != "chunk"] + list(
         T.StructType.fromDDL("counts binary, classes binary")))
-    found = answers.where("chunk IS NOT NULL").select(F.col("chunk").alias("of_chunk"), "places", "counts", "classes")
+    found = answers.where("chunk IS NOT NULL").select(F.col("chunk").alias("of_chunk"), "start", "counts", "classes")
 
     def attach(texts: pa.Table, found: pa.Table) -> pa.Table:
-        listed = texts.column("listed")[0].as_py()
-        joined = lambda c, kind: np.frombuffer(b"".join(found.column(c).to_pylist()), kind)
-        columns = []
-        for c, kind in (("counts", np.int64), ("classes", np.uint8)):
-            values = np.zeros(listed, kind)
-            values[joined("places", np.int32)] = joined(c, kind)
-            columns.append(pa.array([values.tobytes()], pa.binary()))
+        found = found.sort_by("start")
+        columns = [pa.array([b"".join(found.column(c).to_pylist())], pa.binary()) for c in ("counts", "classes")]
         return pa.table([*[texts.column(c) for c in schema.names[:-2]], *columns], schema.names)
 
     return texts.groupBy("chunk").cogroup(found.groupBy("of_chunk")).applyInArrow(attach, schema)
@@ -355,8 +367,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     texts = materialize(_with_word_data(chunks, answers), "classed-texts")
 
     of = lambda batch, row, c, kind: np.frombuffer(batch.column(c)[row].as_py(), kind)
-    follows = transitions(count_pairs(texts.select("held_out", "lengths", "tokens", "classes"), classes,
-                                      lambda _, batch, row: of(batch, row, "classes", np.uint8)))
+    follows = transitions(pair_matrix(count_pairs(texts.select("held_out", "lengths", "tokens", "classes"), classes,
+                                                  lambda _, batch, row: of(batch, row, "classes", np.uint8)).toArrow(), classes))
     by_class = answers.where("chunk IS NULL").select(F.posexplode(F.arrays_zip("sizes", "once", "words")).alias("class", "s")).groupBy(
         "class").agg(F.sum("s.sizes"), F.sum("s.once"), F.sum("s.words")).orderBy("class").collect()
     _, sizes, once, different = np.array(by_class or [[0] * 4] * classes, float).T

@@ -44,9 +44,9 @@ def test_base_score_counts_and_held_out_gain(spark):
 def word_classes(chunks, seeds, min_count: int) -> dict[str, tuple[int, int]]:
     """Training count and class of every word."""
     lists = {r.chunk: r.words.split(" ") for r in chunks.collect()}
-    return {lists[r.chunk][place]: (int(n), int(kind))
+    return {lists[r.chunk][r.start + i]: (int(n), int(kind))
             for r in classify_words(chunks, seeds, min_count).where("chunk IS NOT NULL").collect()
-            for place, n, kind in zip(np.frombuffer(r.places, np.int32), np.frombuffer(r.counts, np.int64), r.classes)}
+            for i, (n, kind) in enumerate(zip(np.frombuffer(r.counts, np.int64), r.classes))}
 
 
 @pytest.mark.parametrize("chunk_tokens", [100, 10**6])
