@@ -9,8 +9,8 @@ over the host graph:
 * *distrust* runs against them: a host that links to blocked hosts earns distrust.
 
 A host is linked to the hosts its pages link to and, more weakly, to its
-parent domain and subdomains, so hosts without links are judged by their
-relatives.  All steps are joins and sums over hosts.
+nearest parent domain and subdomains that have pages, so hosts without links
+are judged by their relatives.  All steps are joins and sums over hosts.
 """
 
 from __future__ import annotations
@@ -64,24 +64,29 @@ def longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column
     return found
 
 
-def host_edges(pages: DataFrame) -> DataFrame:
-    """``[src, dst, weight]`` from ``[host, html]``: links between hosts, counted,
-    and links of weight one between a host and its parent domain, both ways."""
+def page_links(pages: DataFrame) -> DataFrame:
+    """``[src, dst, weight]`` from ``[host, html]``: links to other hosts, counted."""
     urls = F.regexp_extract_all("html", F.lit(r"""(?i)\bhref\s*=\s*["']?((?:https?:)?//[^"'\s>]+)"""), 1)
-    linked = (pages.select(F.col("host").alias("src"), F.explode(urls).alias("url"))
-              .select("src", url_host(F.concat(F.lit(":"), F.regexp_replace("url", r"\A[^/]*:", ""))).alias("dst"))
-              .where((F.col("src") != "") & (F.col("dst") != "") & (F.col("src") != F.col("dst")))
-              .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    return (pages.select(F.col("host").alias("src"), F.explode(urls).alias("url"))
+            .select("src", url_host(F.concat(F.lit(":"), F.regexp_replace("url", r"\A[^/]*:", ""))).alias("dst"))
+            .where((F.col("src") != "") & (F.col("dst") != "") & (F.col("src") != F.col("dst")))
+            .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
+
+
+def family_links(hosts: DataFrame) -> DataFrame:
+    """``[src, dst, weight]`` from distinct ``[host]``: links of weight one, both
+    ways, between a host and the nearest domain above it that is a host too.
+
+    A suffix that many owners share, like ``co.uk``, has no pages and so
+    relates none of them.  Names over 253 characters, which no name server
+    accepts, have no relatives.
+    """
     labels = F.split("host", r"\.")
-    # a.b.example.org -> a.b.example.org, b.example.org, example.org
-    line = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
-                       lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    steps = F.transform(F.sequence(F.lit(1), F.size("line") - 1), lambda i: F.struct(
-        F.element_at("line", i).alias("src"), F.element_at("line", i + 1).alias("dst")))
-    up = (pages.select("host").where("host != ''").distinct().select(line.alias("line")).where(F.size("line") > 1)
-          .select(F.inline(steps)).distinct())
-    both = up.union(up.select("dst", "src")).withColumn("weight", F.lit(1.0))
-    return linked.union(both)
+    above = F.transform(F.sequence(F.lit(2), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    up = (hosts.where((F.length("host") <= 253) & F.contains("host", F.lit("."))).select(F.col("host").alias("src"), F.explode(above).alias("dst"))
+          .join(hosts.select(F.col("host").alias("dst")), "dst")
+          .groupBy("src").agg(F.max_by("dst", F.length("dst")).alias("dst")))
+    return up.union(up.select("dst", "src")).withColumn("weight", F.lit(1.0))
 
 
 def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 20) -> DataFrame:
@@ -127,7 +132,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], url_col: str = "url"
     sides = F.inline(F.array(*[F.struct(F.lit(s).alias("side"), (F.col(s) / float(total[s] or 1)).alias("seed"))
                                for s in ("trust", "distrust")]))
     seeds = hosts.select("host", sides).where("seed > 0").select("side", "host", "seed")
-    links = host_edges(pages.select(host.alias("host"), F.col(html_col).alias("html")))
+    links = page_links(pages.select(host.alias("host"), F.col(html_col).alias("html"))).union(family_links(hosts.select("host")))
     forward = links.select(F.lit("trust").alias("side"), "src", "dst", "weight")
     backward = links.select(F.lit("distrust").alias("side"), F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     scores = spread(materialize(forward.union(backward), "host-edges"), seeds)
