@@ -1,10 +1,14 @@
 """The nearest of many places for each of many points, without comparing them in pairs.
 
 Points and places are put on the globe in metres and sorted into boxes, and those
-into boxes 16 times as wide, and so on.  The search starts with the widest boxes of
-places and opens only those that can hold the nearest place of some point in
-a box of points: their least distance does not exceed the greatest distance to
-another box.  Only in the last, narrow boxes are points and places compared.
+into boxes 8 times as wide, and so on.  The search starts with the widest boxes on
+both sides and opens them together: of the boxes of places inside, a box of points keeps
+only those that can hold the nearest place of some point in it, because their least distance
+does not exceed the greatest distance to another box.  In the end points and places
+themselves are what the boxes hold.
+
+The narrowest boxes get narrower as places get denser, so the work for a point does not grow
+with the number of places around it.
 
 Distances through the globe and along its surface rise together, so straight lines
 decide which boxes to open, and no border of the map needs special care.
@@ -26,56 +30,71 @@ EARTH_RADIUS_M = 6_371_008.8
 SAME_DISTANCE_M = 0.001
 
 AXES = ("x", "y", "z")
-BOX = ["bx", "by", "bz"]
-#: A narrow box is 2 ** 8 m wide; each of the levels above is 2 ** 4 times as wide.
-_NARROW_BITS, _LEVEL_BITS, _LEVELS = 8, 4, 4
+#: Positions are counted in steps of 2 ** -6 m.  One box of 2 ** 30 steps holds the globe;
+#: boxes inside another are 2 ** 3 times narrower.
+_STEPS_PER_M, _GLOBE_BITS, _LEVEL_BITS = 64, 30, 3
+#: The narrowest boxes are 2 ** 15 steps (512 m) wide, or less where that leaves more places in one of them.
+_NARROW_BITS, _BOX_PLACES = 15, 64
 
 
 def _on_globe(points: DataFrame) -> DataFrame:
-    """``points`` (``lon_deg``, ``lat_deg``) with their position in metres and narrow box."""
+    """``points`` (``lon_deg``, ``lat_deg``) with their position in whole steps."""
     lon, lat = F.radians("lon_deg"), F.radians("lat_deg")
     position = dict(zip(AXES, (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))))
-    placed = points.withColumns({a: p * EARTH_RADIUS_M for a, p in position.items()})
-    return placed.withColumns({b: F.floor((F.col(a) + (1 << 23)) / (1 << _NARROW_BITS)).cast("int") for a, b in zip(AXES, BOX)})
+    return points.withColumns({a: F.floor(p * EARTH_RADIUS_M * _STEPS_PER_M).cast("int") + (1 << (_GLOBE_BITS - 1))
+                               for a, p in position.items()})
+
+
+def _box(bits: int) -> Column:
+    """The box of 2 ** ``bits`` steps around a position."""
+    return F.struct(*[F.shiftright(a, bits).alias(a) for a in AXES])
 
 
-def _boxes(points: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per box with the limits of what it holds."""
-    limits = [f(F.col(a)).alias(f"{a}_{n}") for a in AXES for f, n in ((F.min, "min"), (F.max, "max"))]
-    return points.groupBy(*keys).agg(*limits)
+def _narrow_bits(places: DataFrame) -> int:
+    """How narrow boxes must be for none to hold many places."""
+    for bits in range(_NARROW_BITS, 0, -_LEVEL_BITS):
+        fullest = places.groupBy(_box(bits).alias("box")).count().agg(F.max("count")).first()[0]
+        if (fullest or 0) <= _BOX_PLACES:
+            return bits
+    return 0
 
 
-def _wider(boxes: DataFrame, level: int) -> DataFrame:
-    """Boxes of places at ``level`` (0 is the narrowest), each with the ``up`` key of the box around it."""
-    at = [F.shiftright(b, _LEVEL_BITS * level).alias(b) for b in BOX]
-    limits = [f(f"{a}_{n}").alias(f"p{a}_{n}") for a in AXES for f, n in ((F.min, "min"), (F.max, "max"))]
-    return boxes.groupBy(*at).agg(*limits).select(
-        F.struct(*BOX).alias("inner"), F.struct(*[F.shiftright(b, _LEVEL_BITS).alias(b) for b in BOX]).alias("up"),
-        *[f"p{a}_{n}" for a in AXES for n in ("min", "max")])
+def _levels(positions: DataFrame, bits: int, name: str) -> list[DataFrame]:
+    """``[own, up, low, high]``: what is sorted into boxes, from single positions to the
+    widest boxes, with the box around it (``up``) and the limits of what it holds."""
+    limits = [F.struct(*[(F.col(a) + more).alias(a) for a in AXES]).alias(side) for side, more in (("low", 0), ("high", 1))]
+    levels = [positions.select(F.struct("lon_deg", "lat_deg").alias("own"), _box(bits).alias("up"), *limits)]
+    for _ in range(bits, _GLOBE_BITS, _LEVEL_BITS):
+        limits = [F.struct(*[f(f"{side}.{a}").alias(a) for a in AXES]).alias(side) for f, side in ((F.min, "low"), (F.max, "high"))]
+        around = F.struct(*[F.shiftright(F.col("up")[a], _LEVEL_BITS).alias(a) for a in AXES])
+        levels.append(materialize(levels[-1].groupBy("up").agg(*limits).select(
+            F.col("up").alias("own"), around.alias("up"), "low", "high"), name))
+    return levels
 
 
 def _reach(nearest: bool) -> Column:
-    """Least or greatest distance between a point's box and a place's box."""
+    """Least or greatest distance in steps between what ``low`` and ``high`` and what ``p_low`` and ``p_high`` limit."""
     def apart(a: str) -> Column:
-        one, other = F.col(f"{a}_min") - F.col(f"p{a}_max"), F.col(f"p{a}_min") - F.col(f"{a}_max")
-        return F.greatest(one, other, F.lit(0.0)) if nearest else F.greatest(-one, -other)
+        one, two = F.col("low")[a] - F.col("p_high")[a], F.col("p_low")[a] - F.col("high")[a]
+        return (F.greatest(one, two, F.lit(0)) if nearest else F.greatest(-one, -two)).cast("double")
     return F.sqrt(reduce(Column.__add__, [apart(a) * apart(a) for a in AXES]))
 
 
-def _near_boxes(points: DataFrame, places: DataFrame) -> DataFrame:
-    """``[bx, by, bz, inner]``: for each narrow box of points the narrow boxes that
-    hold the nearest place of every point in it."""
-    narrow = materialize(_boxes(places, BOX), "place-boxes")
-    levels = [materialize(_wider(narrow, level), "place-boxes") for level in range(_LEVELS)]
-    limits = [f"{a}_{n}" for a in AXES for n in ("min", "max")]
-    # One box holds the globe; inside it are at most 16 ** 3 of the widest, which is a small table.
-    found = _boxes(points, BOX).withColumn("inner", F.struct(*[F.lit(0).alias(b) for b in BOX]))
-    own = Window.partitionBy(*BOX)
-    for level in reversed(range(_LEVELS)):
-        found = found.select(*BOX, *limits, F.col("inner").alias("up")).join(levels[level], "up").drop("up")
-        found = (found.withColumn("enough", F.min(_reach(nearest=False)).over(own))
-                 .where(_reach(nearest=True) <= F.col("enough") + 10 * SAME_DISTANCE_M).drop("enough"))
-    return found.select(*BOX, "inner")
+def _near_pairs(points: DataFrame, places: DataFrame) -> DataFrame:
+    """``[own, near]``: each point with the places that are nearest or, to a few steps, equally near."""
+    bits = _narrow_bits(places)
+    globe, everywhere = (F.struct(*[F.lit(n).alias(a) for a in AXES]) for n in (0, 1 << _GLOBE_BITS))
+    found = points.sparkSession.range(1).select(
+        globe.alias("own"), globe.alias("near"), globe.alias("p_low"), everywhere.alias("p_high"))
+    can_hold = _reach(nearest=True) <= F.col("enough") + 1
+    for asked, held in reversed(list(zip(_levels(points, bits, "point-boxes"), _levels(places, bits, "place-boxes")))):
+        opened = asked.join(found.withColumnRenamed("own", "up"), "up").drop("up")
+        inside = held.select(F.col("up").alias("near"), F.col("own").alias("inner"), F.col("low").alias("p_low"), F.col("high").alias("p_high"))
+        # With the bound known first, only pairs that are near enough are exchanged and kept.
+        enough = opened.drop("p_low", "p_high").join(inside, "near").groupBy("own").agg(F.min(_reach(nearest=False)).alias("enough"))
+        found = materialize(opened.join(enough, "own").where(can_hold).drop("p_low", "p_high").join(inside, "near").where(can_hold)
+                            .select("own", F.col("inner").alias("near"), "p_low", "p_high"), "near-boxes")
+    return found
 
 
 def _surface_distance() -> Column:
@@ -95,11 +114,10 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     distinct = materialize(_on_globe(places.groupBy("lon_deg", "lat_deg").agg(
         F.min(F.struct("doc_id", "areas")).alias("place"))), "places")
     asked = materialize(_on_globe(points.select("lon_deg", "lat_deg").distinct()), "points")
-    near = materialize(_near_boxes(asked, distinct), "near-boxes")
-    held = distinct.select(F.struct(*BOX).alias("inner"), F.col("lon_deg").alias("p_lon"), F.col("lat_deg").alias("p_lat"), "place")
+    held = distinct.select(F.col("lon_deg").alias("p_lon"), F.col("lat_deg").alias("p_lat"), "place")
     point = ["lon_deg", "lat_deg"]
-    compared = asked.select(*point, *BOX).join(near, BOX).join(held, "inner").select(
-        *point, "place", _surface_distance().alias("distance_m"))
+    compared = _near_pairs(asked, distinct).select("own.*", F.col("near.lon_deg").alias("p_lon"), F.col("near.lat_deg").alias("p_lat")).join(
+        held, ["p_lon", "p_lat"]).select(*point, "place", _surface_distance().alias("distance_m"))
     least = F.min("distance_m").over(Window.partitionBy(*point))
     return (compared.withColumn("least", least).where(F.col("distance_m") <= F.col("least") + SAME_DISTANCE_M)
             .groupBy(*point).agg(F.min(F.struct("place", "distance_m")).alias("best"))

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from adlens import queries as q
-from adlens.operators.nearest import EARTH_RADIUS_M, nearest_business_areas, nearest_places
+from adlens.operators.nearest import EARTH_RADIUS_M, _near_pairs, _on_globe, nearest_business_areas, nearest_places
 from tests.conftest import sf_dir
 
 
@@ -45,6 +45,19 @@ def test_equals_all_pairs(spark):
     assert all(r.areas == [f"area {r.doc_id}"] for r in found)
 
 
+def test_crowded_places_add_no_pairs(spark):
+    """However many places surround a point, few are left to compare it with."""
+    rng = random.Random(6)
+    spot = lambda: (116.4 + rng.uniform(0, 0.002), 39.9 + rng.uniform(0, 0.002))
+    points, crowd = [spot() for _ in range(100)], [spot() for _ in range(3000)]
+    asked = spark.createDataFrame(points, "lon_deg double, lat_deg double")
+    for places in (crowd[:300], crowd):
+        held = spark.createDataFrame([(d, *at, ["area"]) for d, at in enumerate(places)],
+                                     "doc_id long, lon_deg double, lat_deg double, areas array<string>")
+        assert _near_pairs(_on_globe(asked), _on_globe(held)).count() < 1.5 * len(points)
+        assert_nearest(nearest_places(asked, held).collect(), points, dict(enumerate(places)))
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_events_of_the_log(spark, scale):
     folder = sf_dir(scale)
