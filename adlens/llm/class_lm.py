@@ -30,6 +30,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,8 @@ END = 0
 CHUNK_TOKENS = 500_000
 #: Entries of word lists that meet in one task.
 BUCKET_WORDS = 1_000_000
+#: Words whose fit to every class is worked out at once.
+BLOCK_WORDS = 10_000
 
 
 def _single(columns: dict[str, object], schema: T.StructType) -> pa.RecordBatch:
@@ -173,7 +176,7 @@ def count_pairs(chunks: DataFrame, size: int, numbers) -> DataFrame:
                 c = Chunk(batch, row)
                 of = numbers(c, batch, row).astype(np.int64)
                 before, after = c.pairs()
-                pairs += np.bincount(of[before] * size + of[after], minlength=size * size)
+                np.add.at(pairs, of[before] * size + of[after], 1)
         held = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(pairs[held])], ["pair", "n"])
 
@@ -302,23 +305,27 @@ def classify_words(chunks: DataFrame, seeds: Seeds, min_count: int) -> DataFrame
     follows, size = transitions(seeds.table) * np.log(10), np.log(seeds.table.sum(0) + 1)
 
     def assign(rows: pa.Table) -> pa.Table:
-        joined = lambda c, kind: np.frombuffer(b"".join(rows.column(c).to_pylist()), kind)
-        listed = [w for text in rows.column("words").to_pylist() for w in text.split(" ")]
-        entry = pa.array(listed, pa.string()).dictionary_encode()
+        entry = pc.list_flatten(pc.split_pattern(rows.column("words"), " ")).combine_chunks().dictionary_encode()
         of_entry, words = entry.indices.to_numpy(), entry.dictionary.to_pylist()
-        n = joined("n", np.int32)
-        total = np.bincount(of_entry, n, len(words)).astype(np.int64)
+        counts = [np.frombuffer(x.as_py(), np.int32) for x in rows.column("n")]
+        ends = np.cumsum([len(x) for x in counts])[:-1]
+        total = np.bincount(of_entry, np.concatenate(counts), len(words)).astype(np.int64)
         classes, free = seeds.classes(words), np.array([w not in seeds.units.own for w in words])
-        moving = free & (total >= min_count)
-        owner = np.repeat(of_entry, np.where(free[of_entry], 2 * n, 0))
-        used = moving[owner]
-        place = (np.cumsum(moving) - 1)[owner[used]]
-        seen = np.bincount(place * 2 * k + joined("around", np.uint8)[used], minlength=2 * k * moving.sum())
-        after, before = np.hsplit(seen.reshape(-1, 2 * k), 2)
-        fit = after @ follows.T + before @ follows - total[moving, None] * size
-        classes[moving] = 1 + fit[:, 1:].argmax(1)
-
-        ends = np.cumsum([len(x) // 4 for x in rows.column("n").to_pylist()])[:-1]
+        moving = np.flatnonzero(free & (total >= min_count))
+        place = np.full(len(words), -1)
+        place[moving] = np.arange(len(moving))
+        # Uses are added up chunk by chunk and words judged in blocks: both need much more room than the rows.
+        seen = np.zeros((len(moving), 2 * k), np.int32)
+        for here, n, around in zip(np.split(of_entry, ends), counts, rows.column("around")):
+            owner = np.repeat(place[here], np.where(free[here], 2 * n, 0))
+            used = owner >= 0
+            np.add.at(seen, (owner[used], np.frombuffer(around.as_py(), np.uint8)[used]), 1)
+        for start in range(0, len(moving), BLOCK_WORDS):
+            block = moving[start:start + BLOCK_WORDS]
+            after, before = np.hsplit(seen[start:start + BLOCK_WORDS], 2)
+            fit = after @ follows.T + before @ follows - total[block, None] * size
+            classes[block] = 1 + fit[:, 1:].argmax(1)
+
         answers = [[x.tobytes() for x in np.split(values, ends)] for values in (total[of_entry], classes[of_entry].astype(np.uint8))]
         by_class = [np.bincount(classes[total > 0], w[total > 0], k).astype(np.int64).tolist() for w in (total, total == 1, total > 0)]
         return pa.table({"chunk": pa.array([*rows.column("chunk").to_pylist(), None], pa.int64()),

@@ -53,6 +53,7 @@ def word_classes(chunks, seeds, min_count: int) -> dict[str, tuple[int, int]]:
 def test_score_equals_a_walk_over_the_words(spark, monkeypatch, chunk_tokens):
     """The class of every word is taken from the model; all counts and chances are worked out anew."""
     monkeypatch.setattr(class_lm, "BUCKET_WORDS", 150)
+    monkeypatch.setattr(class_lm, "BLOCK_WORDS", 10)
     texts = made_texts()
     rows = [(i, i % 5 == 2, (t or "").encode()) for i, t in enumerate(texts)]
     chunks = encode_texts(spark.createDataFrame(rows, "id long, held_out boolean, text binary"), chunk_tokens)
