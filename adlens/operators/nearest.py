nearest_business_areas: exchange pairs of boxes before points are opened

Symptom: the search shuffled 241 MB (253 MB read) for 203,000 events and 40,000 places, about five times its input.
Evidence: stage counters showed 1.2 million pairs of points and boxes sent three times per step, and every settled point sent twice because a window and a grouping hashed its coordinates differently.
Fix: each step opens boxes of places first and boxes of points last, inside the task, which passes on one row per point; the winner of a point is picked by a second window over the same partitions.
Effect: at 1 GB of input CPU 919 -> 704 s, shuffle 2.12 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.70 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 516 -> 189 MB; at 6 GB of input CPU 3070 -> 2320 s, shuffle 23.04 -> 8.90 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 3.05 GB, longest task 20 -> 39 s, peak JVM execution memory of a task 605 -> 461 MB; with hot keys, at 1 GB of input CPU 825 -> 745 s, shuffle 2.12 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.70 GB, longest task 9 -> 18 s, peak JVM execution memory of a task 516 -> 189 MB.

@@ -2,10 +2,10 @@
 
 Points and places are put on the globe in metres and sorted into boxes, and those
 into boxes 8 times as wide, and so on.  The search starts with the widest boxes on
-both sides and opens them together: of the boxes of places inside, a box of points keeps
-only those that can hold the nearest place of some point in it, because their least distance
-does not exceed the greatest distance to another box.  In the end points and places
-themselves are what the boxes hold.
+both sides.  Each step opens the boxes of places first, then the boxes of points: of the boxes
+of places at hand, a box of points keeps only those that can hold the nearest place of some
+point in it, because their least distance does not exceed the greatest distance to another box.
+In the end points and places themselves are what the boxes hold.
 
 The narrowest boxes get narrower as places get denser, so the work for a point does not grow
 with the number of places around it.
@@ -50,6 +50,11 @@ def _box(bits: int) -> Column:
     return F.struct(*[F.shiftright(a, bits).alias(a) for a in AXES])
 
 
+def _around(bits: int) -> Column:
+    """The box of 2 ** ``bits`` steps around what starts at ``low``."""
+    return F.struct(*[F.shiftright(F.col("low")[a], bits).alias(a) for a in AXES])
+
+
 def _narrow_bits(places: DataFrame) -> int:
     """How narrow boxes must be for none to hold many places."""
     for bits in range(_NARROW_BITS, 0, -_LEVEL_BITS):
@@ -60,15 +65,13 @@ def _narrow_bits(places: DataFrame) -> int:
 
 
 def _levels(positions: DataFrame, bits: int, name: str) -> list[DataFrame]:
-    """``[own, up, low, high]``: what is sorted into boxes, from single positions to the
-    widest boxes, with the box around it (``up``) and the limits of what it holds."""
+    """``[own, low, high]``: what is sorted into boxes, from single positions to the
+    widest boxes, with the limits of what it holds."""
     limits = [F.struct(*[(F.col(a) + more).alias(a) for a in AXES]).alias(side) for side, more in (("low", 0), ("high", 1))]
-    levels = [positions.select(F.struct("lon_deg", "lat_deg").alias("own"), _box(bits).alias("up"), *limits)]
-    for _ in range(bits, _GLOBE_BITS, _LEVEL_BITS):
+    levels = [positions.select(F.struct("lon_deg", "lat_deg").alias("own"), *limits)]
+    for width in range(bits, _GLOBE_BITS + 1, _LEVEL_BITS):
         limits = [F.struct(*[f(f"{side}.{a}").alias(a) for a in AXES]).alias(side) for f, side in ((F.min, "low"), (F.max, "high"))]
-        around = F.struct(*[F.shiftright(F.col("up")[a], _LEVEL_BITS).alias(a) for a in AXES])
-        levels.append(materialize(levels[-1].groupBy("up").agg(*limits).select(
-            F.col("up").alias("own"), around.alias("up"), "low", "high"), name))
+        levels.append(materialize(levels[-1].groupBy(_around(width).alias("own")).agg(*limits), name))
     return levels
 
 
@@ -83,17 +86,17 @@ def _reach(nearest: bool) -> Column:
 def _near_pairs(points: DataFrame, places: DataFrame) -> DataFrame:
     """``[own, near]``: each point with the places that are nearest or, to a few steps, equally near."""
     bits = _narrow_bits(places)
-    globe, everywhere = (F.struct(*[F.lit(n).alias(a) for a in AXES]) for n in (0, 1 << _GLOBE_BITS))
-    found = points.sparkSession.range(1).select(
-        globe.alias("own"), globe.alias("near"), globe.alias("p_low"), everywhere.alias("p_high"))
-    can_hold = _reach(nearest=True) <= F.col("enough") + 1
-    for asked, held in reversed(list(zip(_levels(points, bits, "point-boxes"), _levels(places, bits, "place-boxes")))):
-        opened = asked.join(found.withColumnRenamed("own", "up"), "up").drop("up")
-        inside = held.select(F.col("up").alias("near"), F.col("own").alias("inner"), F.col("low").alias("p_low"), F.col("high").alias("p_high"))
-        # With the bound known first, only pairs that are near enough are exchanged and kept.
-        enough = opened.drop("p_low", "p_high").join(inside, "near").groupBy("own").agg(F.min(_reach(nearest=False)).alias("enough"))
-        found = materialize(opened.join(enough, "own").where(can_hold).drop("p_low", "p_high").join(inside, "near").where(can_hold)
-                            .select("own", F.col("inner").alias("near"), "p_low", "p_high"), "near-boxes")
+    asked, held = _levels(points, bits, "point-boxes"), _levels(places, bits, "place-boxes")
+    found = asked.pop().select("own").crossJoin(held.pop().select(F.col("own").alias("near")))
+    for width in reversed(range(bits, _GLOBE_BITS + 1, _LEVEL_BITS)):
+        inside = held.pop().select(_around(width).alias("near"), F.col("own").alias("inner"), F.col("low").alias("p_low"), F.col("high").alias("p_high"))
+        # With places' boxes opened first, the pairs to exchange do not grow with the points in a box.
+        opened = materialize(found.join(inside, "near").select(F.col("own").alias("up"), F.col("inner").alias("near"), "p_low", "p_high"), "near-boxes")
+        shared = _around(width) == F.col("up")
+        # All pairs of opened boxes stay in their task, which passes on one row per box of points.
+        enough = (asked.pop().join(opened, shared).groupBy("own", "low", "high")
+                  .agg(F.min(_reach(nearest=False)).alias("enough")))
+        found = enough.join(opened, shared).where(_reach(nearest=True) <= F.col("enough") + 1).select("own", "near")
     return found
 
 
@@ -118,10 +121,11 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     point = ["lon_deg", "lat_deg"]
     compared = _near_pairs(asked, distinct).select("own.*", F.col("near.lon_deg").alias("p_lon"), F.col("near.lat_deg").alias("p_lat")).join(
         held, ["p_lon", "p_lat"]).select(*point, "place", _surface_distance().alias("distance_m"))
-    least = F.min("distance_m").over(Window.partitionBy(*point))
-    return (compared.withColumn("least", least).where(F.col("distance_m") <= F.col("least") + SAME_DISTANCE_M)
-            .groupBy(*point).agg(F.min(F.struct("place", "distance_m")).alias("best"))
-            .select(*point, "best.place.doc_id", "best.place.areas", "best.distance_m"))
+    of_point = Window.partitionBy(*point)
+    return (compared.withColumn("least", F.min("distance_m").over(of_point))
+            .where(F.col("distance_m") <= F.col("least") + SAME_DISTANCE_M)
+            .withColumn("rank", F.row_number().over(of_point.orderBy("place", "distance_m"))).where(F.col("rank") == 1)
+            .select(*point, "place.doc_id", "place.areas", "distance_m"))
 
 
 def nearest_business_areas(log: DataFrame, responses: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ import random
 import pytest
 
 from adlens import queries as q
+from adlens.operators import nearest
 from adlens.operators.nearest import EARTH_RADIUS_M, _near_pairs, _on_globe, nearest_business_areas, nearest_places
+from adlens.plans.workspace import materialize
 from tests.conftest import sf_dir
 
 
@@ -58,6 +60,49 @@ def test_crowded_places_add_no_pairs(spark):
         assert_nearest(nearest_places(asked, held).collect(), points, dict(enumerate(places)))
 
 
+PLACES = "doc_id long, lon_deg double, lat_deg double, areas array<string>"
+
+
+def test_crowded_points_add_no_kept_pairs(spark, monkeypatch):
+    """What the steps pass on depends on the boxes, not on how many points are in them."""
+    rng = random.Random(8)
+    spot = lambda: (116.4 + rng.uniform(0, 0.002), 39.9 + rng.uniform(0, 0.002))
+    held = spark.createDataFrame([(d, *spot(), ["area"]) for d in range(20)], PLACES)
+    corners = [(116.4 + x, 39.9 + y) for x in (0, 0.001, 0.002) for y in (0, 0.001, 0.002)]
+    crowd, kept = corners + [spot() for _ in range(1000)], []
+
+    def counted(df, name):
+        stored = materialize(df, name)
+        kept[-1] += stored.count() if name == "near-boxes" else 0
+        return stored
+
+    monkeypatch.setattr(nearest, "materialize", counted)
+    for points in (crowd[:200], crowd):
+        kept.append(0)
+        nearest_places(spark.createDataFrame(points, "lon_deg double, lat_deg double"), held).collect()
+    assert kept[0] == kept[1] > 0
+
+
+def test_places_are_exchanged_once_to_settle_a_point(spark):
+    asked = spark.createDataFrame([(116.4, 39.9), (116.5, 39.9)], "lon_deg double, lat_deg double")
+    held = spark.createDataFrame([(1, 116.4, 39.8, ["area"])], PLACES)
+    plan = nearest_places(asked, held)._jdf.queryExecution().executedPlan().toString()
+    assert len([x for x in plan.splitlines() if "Exchange hashpartitioning" in x and "lon_deg" in x]) == 1
+
+
+def test_odd_rows(spark):
+    """Repeated and missing ids, places at one spot, and points without a position."""
+    held = spark.createDataFrame([
+        (7, 116.4, 39.9, ["b"]), (7, 116.4, 39.9 + 4e-9, ["a"]), (7, 116.4, 39.9, ["c"]), (9, 116.4, 39.9, ["a"]),
+        (None, 10.0, 20.0, ["x"]), (3, 10.0, 20.0 + 4e-9, ["y"])], PLACES)
+    asked = spark.createDataFrame([(116.4, 39.9), (116.4, 39.9), (10.0, 20.0), (None, 20.0), (None, None)],
+                                  "lon_deg double, lat_deg double")
+    found = nearest_places(asked, held).collect()
+    assert sorted((r.lon_deg, r.lat_deg, r.doc_id, r.areas) for r in found) == [
+        (10.0, 20.0, None, ["x"]), (116.4, 39.9, 7, ["a"])]
+    assert nearest_places(asked.limit(0), held).collect() == nearest_places(asked, held.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_events_of_the_log(spark, scale):
     folder = sf_dir(scale)
