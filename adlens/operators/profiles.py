@@ -10,6 +10,8 @@ heavy devices are combined map-side like any other key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +74,19 @@ def tag_entries(log: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
             .agg(F.sum("weight").alias("weight")))
 
 
+def _lookup_tags(app_dict: DataFrame | None, areas_by_cell: DataFrame | None) -> DataFrame | None:
+    """``[__family, __key, __found]``: the tags of every app id and every cell in one table,
+    so that pending entries of both kinds are resolved by a single join."""
+    sides = []
+    if app_dict is not None:
+        sides.append(app_dict.select(F.lit("app").alias("__family"), F.col("appid").alias("__key"),
+                                     F.array(F.concat(F.lit("APP"), F.col("dict_appname"))).alias("__found")))
+    if areas_by_cell is not None:
+        sides.append(areas_by_cell.select(F.lit("area").alias("__family"), F.col("geohash").alias("__key"),
+                                          F.col("areas").alias("__found")))
+    return reduce(DataFrame.unionByName, sides) if sides else None
+
+
 def resolve_tag_entries(entries: DataFrame, app_dict: DataFrame | None,
                         stopwords: DataFrame | None,
                         areas_by_cell: DataFrame | None) -> DataFrame:
@@ -79,31 +94,18 @@ def resolve_tag_entries(entries: DataFrame, app_dict: DataFrame | None,
     take the dictionary name, pending area entries become one tag per area of
     their cell, keyword stop words are dropped, and weights are summed per
     (user, tag).  Every join sees aggregated rows, never the raw log."""
-    family, tag_col = F.col("family"), F.col("tag")
-    needs_app = (family == "app") & tag_col.isNull()
-    if app_dict is None:
-        resolved = (entries.withColumn("__app_name", F.lit(None).cast("string"))
-                    .withColumn("__app_hit", F.lit(False)))
-    else:
-        dict_side = app_dict.select(F.col("appid").alias("__app_key"),
-                                    F.col("dict_appname").alias("__app_name"),
-                                    F.lit(True).alias("__app_hit"))
-        key = spread_null_key(F.when(needs_app, F.col("app_key")), "user_id", "tag", "cell")
-        resolved = entries.withColumn("__app_key", key).join(dict_side, "__app_key", "left")
-    app_tag = F.concat(F.lit("APP"), F.when(F.coalesce(F.col("__app_hit"), F.lit(False)),
-                                            F.col("__app_name")).otherwise(F.lit(ANONYMOUS_USER)))
-    resolved = resolved.withColumn("tag", F.when(needs_app, app_tag).otherwise(tag_col))
-
-    empty = F.array().cast("array<string>")
-    if areas_by_cell is None:
-        area_list = empty
+    pending_app = (F.col("family") == "app") & F.col("tag").isNull()
+    looked_up = _lookup_tags(app_dict, areas_by_cell)
+    if looked_up is None:
+        found = entries.withColumn("__found", F.lit(None).cast("array<string>"))
     else:
-        cells = areas_by_cell.select(F.col("geohash").alias("__cell"), F.col("areas").alias("__areas"))
-        key = spread_null_key(F.when(family == "area", F.col("cell")), "user_id", "tag", "app_key")
-        resolved = resolved.withColumn("__cell", key).join(cells, "__cell", "left")
-        area_list = F.coalesce(F.col("__areas"), empty)
-    tag_list = F.when(family == "area", area_list).otherwise(F.array(F.col("tag")))
-    tags = resolved.select("user_id", "family", F.explode(tag_list).alias("tag"), "weight")
+        # The key is part of the condition only, so the rows that are exchanged do not carry it.
+        key = spread_null_key(F.when(pending_app, F.col("app_key")).when(F.col("family") == "area", F.col("cell")),
+                              "user_id", "tag", "app_key", "cell")
+        found = entries.join(looked_up, (F.col("family") == F.col("__family")) & (key == F.col("__key")), "left")
+    default = F.when(pending_app, F.lit(f"APP{ANONYMOUS_USER}")).otherwise(F.col("tag"))
+    tag_list = F.coalesce(F.col("__found"), F.when(F.col("family") != "area", F.array(default)))
+    tags = found.select("user_id", "family", F.explode(tag_list).alias("tag"), "weight")
     tags = drop_stopword_tags(tags, stopwords)
     return tags.groupBy("user_id", "tag").agg(F.sum("weight").cast("long").alias("weight"))
 

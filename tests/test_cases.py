@@ -220,6 +220,30 @@ def test_keyword_tags_and_weights(spark):
     assert kw == {("IMu1", "Kabc"): 2, ("IMu1", "Kabcdefgh"): 1, ("IMu2", "K abc"): 1}
 
 
+def test_weights_of_odd_lookups(spark):
+    """Missing, repeated and unknown ids and cells, with and without either side table."""
+    here, there = {"long": "116.4", "lat": "39.9"}, {"long": "121.5", "lat": "31.2"}
+    log = make_log(spark, [
+        {"imei": "u", "appname": "", "appid": "a1", **here}, {"imei": "u", "appname": None, "appid": "a1", **here},
+        {"imei": "u", "appname": "One", "appid": "a2", **there}, {"imei": "u", "appname": " ", "appid": None},
+        {"imei": "u", "appname": "", "appid": "wx4g0b", **there}])
+    cells = {(r.long, r.geohash) for r in geo.with_location(log).select("long", "geohash").collect()}
+    (one,), (two,) = ([c for x, c in cells if x == at["long"]] for at in (here, there))
+    app_dict = spark.createDataFrame([("a1", "One"), ("a2", "Two"), (None, "None"), (one, "Cell")],
+                                     "appid string, dict_appname string")
+    areas = spark.createDataFrame([(one, ["A", "B", "A"]), (one, ["APPOne"]), (two, None), (None, ["N"]), ("a1", ["X"])],
+                                  "geohash string, areas array<string>")
+
+    def weights(*sides):
+        rows = profiles.user_tag_weights(log, sides[0], None, sides[1]).collect()
+        return {r.tag: r.weight for r in rows if r.tag[:3] == "APP" or r.tag in ("A", "B", "N", "X")}
+
+    assert weights(app_dict, areas) == {"APPOne": 5, "APP其他": 2, "A": 4, "B": 2}
+    assert weights(app_dict, None) == {"APPOne": 3, "APP其他": 2}
+    assert weights(None, areas) == {"APPOne": 3, "APP其他": 4, "A": 4, "B": 2}
+    assert weights(None, None) == {"APPOne": 1, "APP其他": 4}
+
+
 def test_location_and_app_tags(spark):
     log = make_log(spark, [
         {"sessionid": "a", "provincename": "P省", "cityname": " ", "appid": "a1", "appname": ""},

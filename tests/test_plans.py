@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from adlens import queries as q
+from adlens.operators import profiles
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -48,3 +49,15 @@ def test_nothing_is_shuffled_before_it_must_be(spark, sf001):
     for fn in (q.event_user_ids, q.slot_tags, q.device_tags, q.location_tags, q.valid_geo_responses,
                q.flatten_pois, q.event_geo_cells, q.short_log_lines):
         assert "Exchange" not in _plan(fn(spark, sf001)), fn.__name__
+
+
+def test_apps_and_cells_are_looked_up_in_one_join(spark, sf001):
+    """With side tables too large to broadcast, the summed tags are sent to the lookups once."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(profiles.user_tag_weights(q._log(spark, sf001), q._dict(spark, sf001), None,
+                                               q._cache(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("SortMergeJoin") == 1
