@@ -32,6 +32,10 @@ from adlens.schema import ANONYMOUS_USER
 PROFILE_SLICE_CHARS = 3
 
 
+def _profile_slice() -> Column:
+    return F.substring("tag", 1, PROFILE_SLICE_CHARS)
+
+
 def _entry_sql(family: str, tag: str = "CAST(NULL AS STRING)", weight: str = "1L",
                app_key: str = "CAST(NULL AS STRING)", cell: str = "CAST(NULL AS STRING)") -> str:
     return (f"named_struct('family', {literal(family)}, 'tag', {tag}, "
@@ -107,7 +111,10 @@ def resolve_tag_entries(entries: DataFrame, app_dict: DataFrame | None,
     tag_list = F.coalesce(F.col("__found"), F.when(F.col("family") != "area", F.array(default)))
     tags = found.select("user_id", "family", F.explode(tag_list).alias("tag"), "weight")
     tags = drop_stopword_tags(tags, stopwords)
-    return tags.groupBy("user_id", "tag").agg(F.sum("weight").cast("long").alias("weight"))
+    # Entries are summed already, so hardly any could be combined before this exchange, and
+    # format_profiles needs a user's slices together: dealt out by slice, they are exchanged once for both.
+    return (tags.repartition("user_id", _profile_slice()).groupBy("user_id", "tag", _profile_slice())
+            .agg(F.sum("weight").cast("long").alias("weight")).select("user_id", "tag", "weight"))
 
 
 def entry_cells(entries: DataFrame) -> DataFrame:
@@ -140,7 +147,7 @@ def format_profiles(weights: DataFrame, day: str) -> DataFrame:
         return F.concat(F.lit("("), x["tag"], F.lit(","), x["weight"].cast("string"), F.lit(")"))
 
     slices = (weights
-              .withColumn("__slice", F.substring("tag", 1, PROFILE_SLICE_CHARS))
+              .withColumn("__slice", _profile_slice())
               .groupBy("user_id", "__slice")
               .agg(F.array_join(F.transform(
                   F.array_sort(F.collect_list(F.struct("tag", "weight"))), item), ",")

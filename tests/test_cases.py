@@ -244,6 +244,22 @@ def test_weights_of_odd_lookups(spark):
     assert weights(None, None) == {"APPOne": 1, "APP其他": 4}
 
 
+def test_profile_text_of_odd_tags(spark):
+    """Short, repeated and missing tags, characters beyond 16 bits, and events without a device id."""
+    here = {"long": "116.4", "lat": "39.9"}
+    log = make_log(spark, [{"imei": "u", "appid": "a1", **here}, {"imei": "u", "appid": "a1", **here},
+                           {"appid": "a2", "keywords": "😀😀😀|😀😀a|😀😀😀", **here}, {"appid": "a3"}])
+    cell = geo.with_location(log).first()["geohash"]
+    app_dict = spark.createDataFrame([("a1", None), ("a2", "")], "appid string, dict_appname string")
+    areas = spark.createDataFrame([(cell, ["", "b", "b,", "b", "CN0", "ｂ", "😀"])], "geohash string, areas array<string>")
+    weights = profiles.user_tag_weights(log, app_dict, None, areas)
+    found = {r.user_id: r.tags_text for r in profiles.format_profiles(weights, "2026-03-14").collect()}
+    assert found == {
+        "IMu": ",(,2),(CN0,4),(D00010004,2),(D00020005,2),(D00030004,2),(LC00,2),(b,4),(b,,2),(ｂ,2),(😀,2)",
+        "其他": "(,1),(APP,1),(APP其他,1),(CN0,3),(D00010004,2),(D00020005,2),(D00030004,2),"
+               "(K😀😀a,1),(K😀😀😀,2),(LC00,2),(b,2),(b,,1),(ｂ,1),(😀,1)"}
+
+
 def test_location_and_app_tags(spark):
     log = make_log(spark, [
         {"sessionid": "a", "provincename": "P省", "cityname": " ", "appid": "a1", "appname": ""},

@@ -61,3 +61,10 @@ def test_apps_and_cells_are_looked_up_in_one_join(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert plan.count("SortMergeJoin") == 1
+
+
+def test_sums_and_profile_texts_share_an_exchange(spark, sf001):
+    """Tags are exchanged to be summed, to be sorted by slice (the same one) and to join a user's slices."""
+    weights = profiles.user_tag_weights(q._log(spark, sf001), None, None, None)
+    assert _plan(weights).count("Exchange hashpartitioning") == 2
+    assert _plan(profiles.format_profiles(weights, "2026-03-14")).count("Exchange hashpartitioning") == 3
